@@ -1,0 +1,40 @@
+"""Handing store tables to a relational database, for tools that can only query one."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quadrangle.reports.parameters import DEFAULT_YEAR
+from quadrangle.sources.jdbc import Database, embedded_database
+from quadrangle.sources.scratch import materialize
+from quadrangle.sources.tables import Source, open_tables
+
+_TUITION_LISTING = """
+    SELECT t."tuition_id", i."instnm" AS "institution_name", i."control", i."region",
+        i."latitude", i."longitud", t."tuitionfee_in", t."costt4_a" AS "total_cost", t."year"
+    FROM tuition t LEFT JOIN institution i ON t."opeid" = i."opeid"
+    WHERE t."year" = {year:d}
+"""
+_OPEID_INDEX = 'CREATE INDEX institution_opeid ON institution ("opeid")'
+
+
+def jdbc_source_sink(
+    spark: SparkSession,
+    source: Source,
+    database: Database | None = None,
+    year: int = DEFAULT_YEAR,
+    batch_size: int = 100,
+) -> DataFrame:
+    """Write ``institution`` and ``tuition`` to a database, and read a year's listing back from it.
+
+    The two tables are replaced there. Without connection settings this is a trial run against an
+    embedded database that is gone afterwards.
+    """
+    tables = open_tables(spark, source)
+    if database is None:
+        with embedded_database(spark) as embedded:
+            return materialize(jdbc_source_sink(spark, tables, embedded, year, batch_size))
+
+    for table in ("institution", "tuition"):
+        database.write(tables[table], table, batch_size)
+    database.execute(spark, _OPEID_INDEX.replace('"', database.quote))
+    listing = _TUITION_LISTING.format(year=year).replace('"', database.quote)
+    return database.read(spark, listing, split_by="tuition_id")
