@@ -43,13 +43,13 @@ def join_facts(
     keys = list(on)
     if fits_broadcast(right):
         return left.join(right, keys, how)
-    left_pieces, right_pieces = _piece_count(left, keys), _piece_count(right, keys)
-    left, right = _split(left, right, left_pieces, row_keys[0], "_left_piece")
-    right, left = _split(right, left, right_pieces, row_keys[1], "_right_piece")
-    joined = left.join(right, [*keys, "_left_piece", "_right_piece"], how)
-    # A key that was cut on the right has partners, so a miss in one of its pieces is no result.
-    is_result = F.isnotnull(row_keys[1]) | (right_pieces == 1)
-    return joined.where(is_result).drop("_left_piece", "_right_piece")
+    rows, partners = _split(left, right, _piece_count(left, keys), row_keys[0], "_row")
+    partners, rows = _split(partners, rows, _piece_count(right, keys), row_keys[1], "_column")
+    matched = rows.join(partners, [*keys, "_row", "_column"]).drop("_row", "_column")
+    if how == "inner":
+        return matched
+    unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti", row_key=row_keys[0])
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _piece_count(rows: DataFrame, keys: Sequence[str]) -> Column:

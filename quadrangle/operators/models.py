@@ -1,6 +1,7 @@
 """Regression and clustering with Spark's ML library, for plain numeric columns."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,13 +9,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup
-from quadrangle.sources.scratch import materialize
+from quadrangle.operators.concurrency import side_by_side
+
+Point = tuple[float, ...]
 
 _POINTS_PER_TASK = 50_000
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 30
 # Iterations end once no center moves further than this, in standard deviations.
-_TOLERANCE = 0.005
+_TOLERANCE = 0.01
+# The share of points that may end up nearer to another cluster's mean than to their own.
+_UNSETTLED = 0.01
 
 
 def fit_linear(
@@ -38,36 +42,46 @@ def fit_linear(
 
 
 def k_means(
-    points: DataFrame, axes: Sequence[str], row_key: str, k: int, *, starts: int = 2, seed: int = 0
+    points: DataFrame, axes: Sequence[str], row_key: str, k: int, *, starts: int = 3, seed: int = 0
 ) -> DataFrame:
     """Add each standardized point's ``cluster``, from 0, and its ``distance`` to the cluster mean.
 
     There are ``k`` clusters, or one per distinct point if those are fewer. The best of ``starts``
-    runs is kept. ``points`` is read more than once.
+    runs is then settled: an empty cluster restarts at the worst-served point, and centers move
+    until nearly all points are nearest to their own mean. ``points`` is read many times.
     """
-    distinct = points.select(*axes).distinct().take(k + 1)
-    if len(distinct) > k:
+    coordinates = points.select(*axes)
+    centers = sorted(map(tuple, coordinates.distinct().take(k + 1)))
+    if not centers:
+        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
+    wanted = min(k, len(centers))
+    if len(centers) > k:
         centers = _fit_centers(points, axes, row_key, k, range(seed, seed + starts))
-    else:
-        centers = [tuple(point) for point in distinct]
-    gaps = [_squared_distance(axes, map(F.lit, center)) for center in sorted(centers)]
-    nearest = F.array_position("gaps", F.array_min("gaps")) - 1
-    assigned = points.withColumn("gaps", F.array(*gaps).cast("array<double>"))
-    assigned = assigned.withColumn("cluster", nearest.cast("int")).drop("gaps")
 
-    means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, axes)).alias("mean"))
-    distance = F.sqrt(_squared_distance(axes, (F.col("mean")[i] for i in range(len(axes)))))
-    with_means = lookup(assigned, materialize(means), "cluster", row_key=row_key)
-    return with_means.withColumn("distance", distance).drop("mean")
+    while True:
+        cluster = _nearest(_gaps(axes, centers))
+        means = [row[1:] for row in sorted(coordinates.groupBy(cluster).avg(*axes).collect())]
+        gaps = _gaps(axes, means)
+        if len(means) < wanted:
+            means.append(tuple(coordinates.orderBy(F.array_min(gaps).desc(), *axes).first()))
+        elif points.agg(F.avg((cluster != _nearest(gaps)).cast("int"))).first()[0] <= _UNSETTLED:
+            return points.withColumns({"cluster": cluster, "distance": F.sqrt(gaps[cluster])})
+        centers = means
+
+
+def _gaps(axes: Sequence[str], centers: Sequence[Point]) -> Column:
+    """A point's squared distance to each center."""
+    squares = (" + ".join(f"pow({a} - {at!r}D, 2)" for a, at in zip(axes, c)) for c in centers)
+    return F.expr(f"array({', '.join(squares)})")
 
 
-def _squared_distance(axes, center) -> Column:
-    return sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(axes, center))
+def _nearest(gaps: Column) -> Column:
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 
 def _fit_centers(
     points: DataFrame, axes: Sequence[str], row_key: str, k: int, seeds: range
-) -> list[tuple[float, ...]]:
+) -> list[Point]:
     # The starting centers are drawn per partition. A layout that depends only on the rows makes
     # them the same on every run.
     tasks = points.count() // _POINTS_PER_TASK + 1
@@ -76,6 +90,7 @@ def _fit_centers(
         .sortWithinPartitions(row_key)
         .select(array_to_vector(F.array(*axes)).alias("features"))
     )
-    runs = [KMeans(k=k, seed=s, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(vectors) for s in seeds]
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    return [tuple(center.tolist()) for center in best.clusterCenters()]
+    runs = [KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) for seed in seeds]
+    fitted = side_by_side(points.sparkSession, [partial(run.fit, vectors) for run in runs])
+    best = min(fitted, key=lambda model: round(model.summary.trainingCost, 6))
+    return sorted(tuple(center.tolist()) for center in best.clusterCenters())

@@ -18,7 +18,7 @@ from quadrangle.plans.appends import writable_columns
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.plans.scorecard_load import LoadResult
 from quadrangle.plans.upserts import DIRECTORY_BY_UNITID
-from quadrangle.schema import DIRECTORY, FACT_KEY, FACT_MEASURES, FACT_TABLES, MEASURES
+from quadrangle.schema import DIRECTORY, FACT_KEY, FACT_MEASURES, FACT_TABLES, MEASURES, id_column
 from quadrangle.sources.archives import arrivals_of, read_archive, unpack
 from quadrangle.sources.csv_files import CsvFiles, read_csv_files
 from quadrangle.sources.scratch import materialize
@@ -114,7 +114,11 @@ def append_directory_facts(
             "verdict", screening.verdict(F.when(~is_valid(), "invalid"))
         )
     )
-    routed = {table: judged.where(f"verdict = 'loadable' AND {table} <> ''") for table in wanted}
+    loaded = judged.where("verdict = 'loadable'")
+    routed = {
+        table: loaded.where(F.col(table) != "").select(id_column(table), *columns)
+        for table, columns in wanted.items()
+    }
     store.write(append=routed | {QUARANTINE: screening.quarantined(judged, DIRECTORY)}).publish()
 
     counts = judged.groupBy("file_path").agg(

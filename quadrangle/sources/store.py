@@ -15,19 +15,17 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrangle.operators.concurrency import side_by_side
 from quadrangle.schema import DELIVERY_TABLES, FACT_TABLES, STORE_TABLES, ddl
 from quadrangle.sources.folders import Folder, literal_path
 
 _WRITE_FOLDER = "/write="
-_CONCURRENT_WRITES = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -143,18 +141,14 @@ class Store(Mapping[str, DataFrame]):
         The writes run side by side. A table that does not exist yet takes the columns of its rows.
         """
         append, replace = append or {}, replace or {}
-        tables = dict(self.tables)
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = []
-            for name, rows in {**append, **replace}.items():
-                table = tables.get(name) or _new_table(name, rows)
-                folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
-                earlier = () if name in replace else table.folders
-                tables[name] = dataclasses.replace(table, folders=(*earlier, folder))
-                save = inheritable_thread_target(self.spark)(_save)
-                writes.append(pool.submit(save, table, rows, f"{self.location}/{folder}"))
-            for write in writes:
-                write.result()
+        tables, writes = dict(self.tables), []
+        for name, rows in {**append, **replace}.items():
+            table = tables.get(name) or _new_table(name, rows)
+            folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
+            earlier = () if name in replace else table.folders
+            tables[name] = dataclasses.replace(table, folders=(*earlier, folder))
+            writes.append(partial(_save, table, rows, f"{self.location}/{folder}"))
+        side_by_side(self.spark, writes)
         return dataclasses.replace(self, tables=tables)
 
     def publish(self, progress: Mapping[str, int] | None = None) -> "Store":
