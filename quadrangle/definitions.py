@@ -21,6 +21,11 @@ _SHARED = (
 )
 
 
+def has_definition(name: str) -> bool:
+    """True if SQL can state what the job of this name returns."""
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """The statement of this name, complete with the shared statements that it reads."""
     statement = _FILES[name].read_text()
