@@ -1,16 +1,21 @@
 """Typed records: the one place where extract cells are parsed and held against the cell rules."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions import cells
 from quadrangle.functions.file_years import file_year
+from quadrangle.functions.sql_text import array_of
 from quadrangle.operators.sizing import spread_if_small
-from quadrangle.schema import IDS, WHOLE_MEASURES, Extract
+from quadrangle.schema import WHOLE_MEASURES, Extract
 from quadrangle.sources.tables import Tables
 
+# Typing up to this many cells of a record costs less than moving the record to another core.
+_FEW_CELLS = 3
+
 
 def typed_records(
     records: DataFrame, extract: Extract, columns: Sequence[str] | None = None
@@ -18,41 +23,46 @@ def typed_records(
     """Give the cells in ``columns`` (by default all) their stored types, without a shuffle.
 
     Missing and unreadable cells become null, other cells of the extract are left out, and columns
-    that are no cells pass through. Two columns are added: ``year``, the file year, and
-    ``problems``, an array with the ``column_name``, the broken ``rule`` (``required``, ``type``,
-    ``length`` or ``domain``) and the ``cell`` as written, for every invalid cell.
+    that are no cells pass through. Two columns are added. ``year`` is the file year. ``problems``
+    maps the column of every invalid cell to the ``rule`` that it breaks (``required``, ``type``,
+    ``length`` or ``domain``) and the ``cell`` as written.
     """
     columns = extract.columns if columns is None else columns
     carried = [c for c in records.columns if c not in (*extract.columns, *columns)]
-    cleaned = [f"{cells.cleaned_text(c, extract.missing_markers)} AS cleaned_{c}" for c in columns]
-    values = [f"{cells.stored_value(c, f'cleaned_{c}')} AS {c}" for c in columns]
+    by_kind, cleaned = defaultdict(list), {}
+    for column in columns:
+        kind = cells.cell_kind(column)
+        cleaned[column] = f"{kind}_cells[{len(by_kind[kind])}]"
+        by_kind[kind].append(column)
+    arrays = [
+        f"{cells.cleaned_cells(members, kind, extract.missing_markers)} AS {kind}_cells"
+        for kind, members in by_kind.items()
+    ]
+    values = [f"{cells.stored_value(column, cell)} AS {column}" for column, cell in cleaned.items()]
     # Catalyst copies a projected expression into every filter on it. Behind a one-element
     # generator, each record is parsed once however often later steps look at its problems.
     return (
-        records.selectExpr("*", *cleaned)
-        .selectExpr(*carried, *values, f"{_problems(columns)} AS findings")
-        .withColumn("year", file_year(extract))
-        .withColumn("problems", F.explode(F.array("findings")))
-        .drop("findings")
+        records.selectExpr("*", *arrays)
+        .selectExpr(*carried, *values, f"{_problems(cleaned)} AS problems")
+        .withColumns({"problems": F.expr("explode(array(problems))"), "year": file_year(extract)})
     )
 
 
-def _problems(columns: Sequence[str]) -> str:
-    """The array of a record's invalid cells, which is only assembled if there is one."""
-    conditions, findings = [], []
-    for column in columns:
-        value = cells.stored_value(column, f"cleaned_{column}")
-        rules = {"type": f"{value} IS NULL AND cleaned_{column} IS NOT NULL"}
+def _problems(cleaned: Mapping[str, str]) -> str:
+    """The map of a record's invalid cells, which is only assembled if there is one."""
+    conditions, entries = [], []
+    for column, cell in cleaned.items():
+        value = cells.stored_value(column, cell)
+        rules = {"type": f"{value} IS NULL AND {cell} IS NOT NULL"}
         rules |= cells.value_rules(column, value)
         conditions += rules.values()
         branches = " ".join(
-            f"WHEN {broken} THEN "
-            f"named_struct('column_name', '{column}', 'rule', '{rule}', 'cell', {column})"
+            f"WHEN {broken} THEN ('{column}', named_struct('rule', '{rule}', 'cell', {column}))"
             for rule, broken in rules.items()
         )
-        findings.append(f"CASE {branches} END")
-    any_broken = f"array_contains(array({', '.join(conditions)}), true)"
-    return f"if({any_broken}, array_compact(array({', '.join(findings)})), array())"
+        entries.append(f"CASE {branches} END")
+    any_broken = f"array_contains({array_of(conditions)}, true)"
+    return f"map_from_entries(if({any_broken}, array_compact({array_of(entries)}), array()))"
 
 
 def read_records(
@@ -60,7 +70,7 @@ def read_records(
 ) -> DataFrame:
     """The typed records of the extract's ``<name>_rows`` table."""
     records = tables[f"{extract.name}_rows"]
-    if columns is None or len(columns) > len(IDS) + 1:
+    if columns is None or len(columns) > _FEW_CELLS:
         records = spread_if_small(records, "row_id")
     return typed_records(records, extract, columns)
 
@@ -82,9 +92,7 @@ def is_valid() -> Column:
 
 def is_unreadable(*columns: str) -> Column:
     """True if one of the cells holds text that cannot be read as its column's type."""
-    broken = "arrays_zip(problems.column_name, problems.rule)"
-    wanted = ", ".join(f"named_struct('column_name', '{c}', 'rule', 'type')" for c in columns)
-    return F.expr(f"size(problems) > 0 AND arrays_overlap({broken}, array({wanted}))")
+    return F.expr(" OR ".join(f"problems['{column}'].rule <=> 'type'" for column in columns))
 
 
 def is_missing(column: str) -> Column:
@@ -94,9 +102,9 @@ def is_missing(column: str) -> Column:
 
 def unreadable_count() -> Column:
     """The number of unreadable cells in the record."""
-    return F.expr("size(problems) - size(array_remove(problems.rule, 'type'))")
+    return F.expr("size(map_filter(problems, (name, problem) -> problem.rule = 'type'))")
 
 
 def offending_text(column: str) -> Column:
     """The cell as written if it is invalid, else null."""
-    return F.expr(f"map_from_arrays(problems.column_name, problems.cell)['{column}']")
+    return F.expr(f"problems['{column}'].cell")

@@ -28,18 +28,17 @@ def csv_scan_strict(spark: SparkSession, source: Source, target: str | None = No
     )
     report = target_store(spark, target).write(append={"refused_files": refused}).publish()
     log.info("Refused files are listed in the table refused_files at %s", report.location)
-    records = delivered.records(SCORECARD.columns, from_files=F.size(missing) == 0)
-    return records.drop("row_id", "landed_at")
+    return delivered.records(SCORECARD.columns, from_files=F.size(missing) == 0)
 
 
 def csv_scan_lenient(spark: SparkSession, source: Source) -> DataFrame:
-    """The records of all directory files, as text. Layouts differ by year; absent cells are null."""
+    """The records of all directory files as text, with null for the columns that a file lacks."""
     delivered = read_archive(open_tables(spark, source)["directory_files"])
-    return delivered.records(DIRECTORY.columns).drop("row_id", "landed_at")
+    return delivered.records(DIRECTORY.columns)
 
 
 def extract_manifest(spark: SparkSession, source: Source) -> DataFrame:
-    """Every delivered file with its year, encoding, size and header drift, to look at before a load."""
+    """Every delivered file with its year, encoding, size and header drift, ahead of a load."""
     tables = open_tables(spark, source)
     return stack(
         describe_files(read_archive(tables[f"{extract.name}_files"]), extract)

@@ -1,14 +1,25 @@
 """Which files and records a load takes. Batch loads, streams and previews all decide it here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, is_missing, is_valid, read_records, zero_filled
+from quadrangle.extracts.records import (
+    has,
+    is_missing,
+    is_valid,
+    read_records,
+    typed_records,
+    zero_filled,
+)
 from quadrangle.functions.file_years import file_year
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import first_per_key
-from quadrangle.schema import DESCRIPTIVE, DIRECTORY, IDS, SCORECARD, Extract
-from quadrangle.sources.csv_files import missing_columns
+from quadrangle.operators.sizing import fits_broadcast
+from quadrangle.schema import DESCRIPTIVE, FACT_KEY, IDS, SCORECARD, Extract
+from quadrangle.sources.csv_files import CsvFiles, missing_columns
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.tables import Tables
 
 # What can become of a scorecard record, in the order in which it is decided.
@@ -30,6 +41,12 @@ def refused_files(files: DataFrame) -> DataFrame:
     ).where(has("reason"))
 
 
+def accepted_file_records(delivered: CsvFiles) -> DataFrame:
+    """The typed records, numbered in load order, of the scorecard files that are not refused."""
+    cells = delivered.in_load_order().records(SCORECARD.columns, file_refusal().isNull())
+    return typed_records(cells, SCORECARD)
+
+
 def own_fault() -> Column:
     """The verdict on a typed scorecard record, as far as the record alone decides it."""
     return (
@@ -44,11 +61,19 @@ def verdict(fault: Column) -> Column:
     return F.coalesce(fault, F.when(F.col("opeid_known"), "loadable").otherwise("unknown_opeid"))
 
 
-def with_opeid_known(rows: DataFrame, institution: DataFrame, row_key: str = "row_id") -> DataFrame:
-    """Add ``opeid_known``: true if an institution holds the row's opeid."""
-    known = institution.where(has("opeid")).select("opeid", F.lit(True).alias("opeid_known"))
-    flagged = lookup(rows, known, "opeid", row_key=row_key)
-    return flagged.withColumn("opeid_known", F.isnotnull("opeid_known"))
+def with_opeid_known(rows: DataFrame, institution: DataFrame) -> DataFrame:
+    """Add ``opeid_known``: true if an institution holds the row's opeid.
+
+    Where ``institution`` is too large to broadcast, the opeids that it lacks usually are not, so
+    the rows are held against those and need no shuffle. ``rows`` is then read more than once.
+    """
+    stored = institution.where(has("opeid")).selectExpr("opeid", "true AS opeid_known")
+    if fits_broadcast(stored):
+        return rows.join(stored, "opeid", "left").na.fill({"opeid_known": False})
+    unknown = rows.select("opeid").distinct().join(stored, "opeid", "left_anti")
+    unknown = materialize(unknown).withColumn("opeid_known", F.lit(False))
+    flagged = lookup(rows, unknown, "opeid", row_key="row_id")
+    return flagged.withColumn("opeid_known", F.coalesce("opeid_known", has("opeid")))
 
 
 def with_verdict(records: DataFrame, institution: DataFrame) -> DataFrame:
@@ -62,6 +87,16 @@ def loadable(judged: DataFrame) -> DataFrame:
     return zero_filled(judged.where("verdict = 'loadable'"))
 
 
+def fact_records(records: DataFrame, institution: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``loadable``, for jobs that keep no account of the other records.
+
+    Only ``row_id``, the fact key and ``columns`` are kept, and the result is cheap to read again.
+    """
+    sound = records.where(own_fault().isNull()).select("row_id", *FACT_KEY, *columns)
+    judged = with_opeid_known(materialize(zero_filled(sound)), institution)
+    return judged.where("opeid_known").drop("opeid_known")
+
+
 def quarantined(judged: DataFrame, extract: Extract) -> DataFrame:
     """The judged records that are set aside, each with its ``reason`` and its invalid cells."""
     return judged.where("verdict NOT IN ('loadable', 'no_opeid')").selectExpr(
@@ -76,5 +111,5 @@ def scorecard_updates(tables: Tables) -> DataFrame:
 
 
 def directory_updates(records: DataFrame) -> DataFrame:
-    """The typed directory records that describe campuses: each file's first sound one per unitid."""
+    """The directory records that describe campuses: each file's first sound one per unitid."""
     return first_per_key(records.where(has(*IDS) & is_valid()), ["file_path", "unitid"])

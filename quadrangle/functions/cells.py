@@ -7,6 +7,7 @@ The functions take and return SQL text, which keeps a projection of 32 cells che
 
 from collections.abc import Iterable
 
+from quadrangle.functions.sql_text import array_of, let, sql_list
 from quadrangle.schema import COLUMN_TYPES, DOMAINS, IDS, MAX_LENGTHS, REQUIRED, WHOLE_MEASURES
 
 SENTINEL = -999
@@ -16,7 +17,8 @@ _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _NUMBER = rf"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++){_EXPONENT} *\z"
 _SENTINEL_DIGITS = rf"^ *-[0.]*9\.?9\.?9[0.]*{_EXPONENT} *\z"
 _INFINITY = r"^[+-]?(?i:inf|infinity)\z"
-# Nearly every number has one of these two forms and needs no rewriting.
+# Nearly every cell has one of these forms and needs no rewriting.
+_PLAIN_ID = r"^[0-9]{1,18}\z"
 _PLAIN_WHOLE = r"^-?[1-9][0-9]{0,17}\z"
 _PLAIN_FRACTION = r"^-?[0-9]{1,18}\.0*[1-9][0-9]*\z"
 
@@ -27,55 +29,63 @@ _NEGLIGIBLE_PLACES = 400
 _UNREADABLE = "'?'"
 
 
-def sql_list(texts: Iterable[str]) -> str:
-    """Texts without quotes in them as comma-separated SQL literals."""
-    return ", ".join(f"'{text}'" for text in texts)
+def cell_kind(column: str) -> str:
+    """How a column's cells are read: as an ``id``, as ``text``, or as any other ``number``."""
+    if column in IDS:
+        return "id"
+    return "text" if COLUMN_TYPES[column] == "string" else "number"
 
 
-def is_sentinel(column: str) -> str:
+def is_sentinel(cell: str, kind: str) -> str:
     """True for the number -999; outside the ids also when spelled ``-999.0`` or ``-9.99e2``."""
-    form = _INTEGER if column in IDS else _SENTINEL_DIGITS
-    return f"""(contains({column}, '-')
-        AND {column} RLIKE r'{form}'
-        AND try_cast({column} AS double) <=> {SENTINEL}D)"""
+    form = _INTEGER if kind == "id" else _SENTINEL_DIGITS
+    return f"""(contains({cell}, '-')
+        AND {cell} RLIKE r'{form}'
+        AND try_cast({cell} AS double) <=> {SENTINEL}D)"""
 
 
-def cleaned_text(column: str, markers: Iterable[str]) -> str:
-    """A cell ready for its cast: null if missing, ``?`` if it should be a number and is none."""
-    is_marker = f"{column} IS NULL OR {column} IN ({sql_list(markers)}, '{SENTINEL}')"
-    if COLUMN_TYPES[column] == "string":
-        return f"if({is_marker} OR {is_sentinel(column)}, NULL, {column})"
-    if column in IDS:
-        numbers = f"""
-            WHEN {is_sentinel(column)} THEN NULL
-            WHEN {column} RLIKE r'{_INTEGER}' THEN string(try_cast({column} AS bigint))"""
-    else:
-        numbers = f"""
-            WHEN {column} = '0'
-                OR {column} RLIKE r'{_PLAIN_WHOLE}'
-                OR {column} RLIKE r'{_PLAIN_FRACTION}' THEN {column}
-            WHEN {column} RLIKE r'{_NUMBER}' THEN {_plain_decimal(column)}"""
-    return f"""CASE
-        WHEN {is_marker} THEN NULL {numbers}
-        WHEN {column} NOT RLIKE r'{_INFINITY}' THEN {_UNREADABLE}
-    END"""
+def cleaned_cells(columns: Iterable[str], kind: str, markers: Iterable[str]) -> str:
+    """An array of cells of one kind, ready for their casts.
+
+    A cell is null if it is missing, and ``?`` if it should be a number and is none. One lambda
+    serves all columns, so the plan stays small however many there are.
+    """
+    no_number = f"WHEN cell NOT RLIKE r'{_INFINITY}' THEN {_UNREADABLE}"
+    readings = {
+        "text": f"WHEN NOT {is_sentinel('cell', kind)} THEN cell",
+        "id": f"""
+            WHEN cell RLIKE r'{_PLAIN_ID}' THEN cell
+            WHEN {is_sentinel("cell", kind)} THEN NULL
+            WHEN cell RLIKE r'{_INTEGER}' THEN string(try_cast(cell AS bigint))
+            {no_number}""",
+        "number": f"""
+            WHEN cell = '0' THEN cell
+            WHEN contains(cell, '.') AND cell RLIKE r'{_PLAIN_FRACTION}' THEN cell
+            WHEN cell RLIKE r'{_PLAIN_WHOLE}' THEN cell
+            WHEN cell RLIKE r'{_NUMBER}' THEN {_plain_decimal("cell")}
+            {no_number}""",
+    }
+    return f"""transform({array_of(columns)}, cell -> CASE
+        WHEN cell IS NULL OR cell IN ({sql_list(markers)}, '{SENTINEL}') THEN NULL
+        {readings[kind]}
+    END)"""
 
 
 def _plain_decimal(number: str) -> str:
     """A number without exponent, padding or needless zeros; null for -999 and beyond 64 bits.
 
     The number is taken apart into its sign, its significant digits and the place of the decimal
-    point among them. Each one-element ``transform`` only gives a value a name.
+    point among them.
     """
     digits = f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
     places = rf"length(regexp_extract({number}, r'\.([0-9]*)'))"
     exponent = f"double(regexp_extract({number} || 'e0', '[eE]([+-]?[0-9]+)'))"
-    parts = f"""transform(array({digits}), digits -> named_struct(
+    parts = f"""named_struct(
         'sign', regexp_extract({number}, '^ *(-?)'),
         'digits', trim(TRAILING '0' FROM digits),
         'point', int(greatest(-{_NEGLIGIBLE_PLACES}D,
-            least({_BIGINT_DIGITS + 1}D, length(digits) - {places} + {exponent})))))"""
-    return f"""transform({parts}, n -> CASE
+            least({_BIGINT_DIGITS + 1}D, length(digits) - {places} + {exponent}))))"""
+    rewritten = f"""CASE
         WHEN n.digits = '' THEN '0'
         WHEN n.point = 3 AND n.sign || n.digits = '{SENTINEL}' THEN NULL
         WHEN n.point > {_BIGINT_DIGITS} THEN NULL
@@ -84,12 +94,15 @@ def _plain_decimal(number: str) -> str:
         WHEN n.point >= length(n.digits) THEN n.sign || rpad(n.digits, n.point, '0')
         WHEN n.point > 0 THEN n.sign || overlay(n.digits, '.', n.point + 1, 0)
         ELSE concat(n.sign, '0.', repeat('0', -n.point), n.digits)
-    END)[0]"""
+    END"""
+    return let("n", let("digits", digits, parts), rewritten)
 
 
 def stored_value(column: str, cleaned: str) -> str:
     """A cleaned cell in its column's stored type; null if it does not fit."""
     kind = COLUMN_TYPES[column]
+    if kind == "string":
+        return cleaned
     if kind == "boolean":
         return f"CASE {cleaned} WHEN '1' THEN true WHEN '0' THEN false END"
     if column in WHOLE_MEASURES:

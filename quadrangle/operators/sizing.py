@@ -1,15 +1,27 @@
 """Size checks that choose between a plan for small inputs and one for any size."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
-def _settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    """A setting that is written like ``-1``, ``4096b`` or ``10MB``."""
+    number, unit = re.match(r"\s*(-?\d+)\s*([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
-    return _settings(spark).numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,7 +31,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if Spark will broadcast ``rows`` under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    threshold = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= threshold
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
@@ -29,6 +42,6 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _settings(spark).filesOpenCostInBytes():
+    if estimated_bytes(rows) >= cores * _bytes_setting(spark, "spark.sql.files.openCostInBytes"):
         return rows
     return rows.repartition(cores, by)

@@ -61,7 +61,7 @@ def load_directory_files(
 
 
 def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> DataFrame:
-    records = typed_records(delivered.records(columns), DIRECTORY, columns)
+    records = typed_records(delivered.in_load_order().records(columns), DIRECTORY, columns)
     return materialize(records.where(~is_missing("unitid") & ~is_missing("opeid")))
 
 
@@ -109,12 +109,8 @@ def append_directory_facts(
     )
     records = with_fact_ids(_cleaned(delivered, (*DIRECTORY.columns, *measures)), store, wanted)
     records = screening.with_opeid_known(records, store["institution"])
-    judged = materialize(
-        lookup(records, routes, "file_path", row_key="row_id").withColumn(
-            "verdict", screening.verdict(F.when(~is_valid(), "invalid"))
-        )
-    )
-    loaded = judged.where("verdict = 'loadable'")
+    judged = records.withColumn("verdict", screening.verdict(F.when(~is_valid(), "invalid")))
+    loaded = lookup(judged.where("verdict = 'loadable'"), routes, "file_path", row_key="row_id")
     routed = {
         table: loaded.where(F.col(table) != "").select(id_column(table), *columns)
         for table, columns in wanted.items()

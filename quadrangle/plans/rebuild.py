@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.extracts import screening
 from quadrangle.extracts.cleaning import DEFAULT_LOAD_DATE, audit_dates
-from quadrangle.extracts.records import has, is_valid, read_records
+from quadrangle.extracts.records import has, is_valid, read_records, zero_filled
 from quadrangle.operators.merge import MergeRule, merge, net_changes
 from quadrangle.operators.ordering import first_per_key
 from quadrangle.plans.fact_ids import with_fact_ids
@@ -14,16 +14,7 @@ from quadrangle.plans.store_setup import with_empty_tables
 from quadrangle.plans.upserts import SCORECARD_BY_UNITID
 from quadrangle.quality.store_rules import require_store_rules
 from quadrangle.reports.tuition import region_class_totals, tuition_means
-from quadrangle.schema import (
-    CLASSIFICATION,
-    DIRECTORY,
-    FACT_KEY,
-    FACT_TABLES,
-    IDS,
-    LOCATION,
-    MEASURES,
-    SCORECARD,
-)
+from quadrangle.schema import CLASSIFICATION, DIRECTORY, FACT_TABLES, IDS, LOCATION, SCORECARD
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store
 from quadrangle.sources.tables import Source, Tables, open_tables, target_store
@@ -55,9 +46,8 @@ def rebuild_store(extracts: Tables, store: Store, load_date: datetime.date) -> S
     enriched = merge(described, places, _ENRICHMENT, insert=False)
     draft = draft.write(append={"institution": enriched})
 
-    facts = screening.loadable(screening.with_verdict(scorecard, draft["institution"]))
-    facts = with_fact_ids(materialize(facts.select("row_id", *FACT_KEY, *MEASURES)), draft)
-    draft = draft.write(append=dict.fromkeys(FACT_TABLES, facts))
+    judged = screening.with_opeid_known(with_fact_ids(scorecard, draft), draft["institution"])
+    draft = draft.write(append=dict.fromkeys(FACT_TABLES, zero_filled(judged.where("opeid_known"))))
     require_store_rules(draft)
     return draft.publish()
 

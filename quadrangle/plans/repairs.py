@@ -9,7 +9,6 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.schema import FACT_KEY, FACT_MEASURES, FACT_TABLES, SCORECARD, id_column
-from quadrangle.sources.scratch import materialize
 from quadrangle.sources.tables import Source, open_tables, working_copy
 
 
@@ -22,9 +21,9 @@ def replace_reissued_facts(
     ``extract``, and ``origin_id`` is its stored id or its record's ``row_id``.
     """
     tables = open_tables(spark, source)
-    figures = (*FACT_KEY, *FACT_MEASURES["tuition"])
-    judged = screening.with_verdict(read_records(tables, SCORECARD), tables["institution"])
-    records = materialize(screening.loadable(judged).select("row_id", "file_path", *figures))
+    figures = FACT_MEASURES["tuition"]
+    typed = read_records(tables, SCORECARD)
+    records = screening.fact_records(typed, tables["institution"], ["file_path", *figures])
     latest = records.groupBy(*FACT_KEY).agg(F.max_by("file_path", "row_id").alias("file_path"))
 
     numbered = with_fact_ids(records, tables, ["tuition"])
@@ -39,6 +38,7 @@ def replace_reissued_facts(
         .selectExpr(
             "if(row_id IS NULL, 'stored', 'extract') AS origin",
             "coalesce(row_id, tuition_id) AS origin_id",
+            *FACT_KEY,
             *figures,
         )
     )

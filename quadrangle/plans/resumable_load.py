@@ -12,7 +12,7 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.sizing import spread_if_small
 from quadrangle.operators.unions import stack
 from quadrangle.plans.fact_ids import last_ids, with_fact_ids
-from quadrangle.schema import FACT_KEY, FACT_TABLES, MEASURES, SCORECARD, id_column
+from quadrangle.schema import FACT_TABLES, MEASURES, SCORECARD, id_column
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables, working_copy
@@ -45,8 +45,8 @@ def append_unreceived(records: DataFrame, store_location: str) -> Iterator[str]:
 
     records = spread_if_small(records, "row_id")
     pending = lookup(records, files, "file_path", "inner", row_key="row_id")
-    judged = screening.with_verdict(typed_records(pending, SCORECARD), store["institution"])
-    facts = materialize(screening.loadable(judged).select("row_id", "due", *FACT_KEY, *MEASURES))
+    typed = typed_records(pending, SCORECARD)
+    facts = screening.fact_records(typed, store["institution"], ["due", *MEASURES])
     facts = with_fact_ids(facts, store, due)
     for table in filter(due.__contains__, FACT_TABLES):
         is_due = F.array_contains("due", table)

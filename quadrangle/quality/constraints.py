@@ -16,7 +16,8 @@ from quadrangle.sources.tables import Source, Tables, open_tables
 def _offending_cells(tables: Tables, columns: Collection[str], rules: list[str]) -> DataFrame:
     return stack(
         read_records(tables, extract, [c for c in extract.columns if c in columns])
-        .select(F.lit(extract.name).alias("source"), "row_id", F.inline("problems"))
+        .selectExpr("row_id", "explode(problems) AS (column_name, problem)")
+        .select(F.lit(extract.name).alias("source"), "row_id", "column_name", "problem.*")
         .where(F.col("rule").isin(rules))
         for extract in (SCORECARD, DIRECTORY)
     )

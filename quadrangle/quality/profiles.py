@@ -1,10 +1,13 @@
 """How much of the data is missing, filled in or piled on a few keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.extracts.records import has, read_records, typed_records
-from quadrangle.functions.cells import is_sentinel
+from quadrangle.functions.cells import cell_kind, is_sentinel
+from quadrangle.functions.sql_text import array_of, sql_list
 from quadrangle.operators.sizing import spread_if_small
 from quadrangle.operators.unions import stack
 from quadrangle.schema import FACT_MEASURES, SCORECARD, SUPPRESSED, WHOLE_MEASURES
@@ -19,34 +22,49 @@ def missing_value_profile(spark: SparkSession, source: Source) -> DataFrame:
     A cell is ``suppressed`` for privacy, the ``sentinel`` -999, ``other_missing``, ``invalid`` by
     its type, length or domain, or ``usable``. The classes add up to ``records``.
     """
-    markers = ", ".join(
-        f"CASE WHEN {c} = '{SUPPRESSED}' THEN 'suppressed' WHEN {is_sentinel(c)} THEN 'sentinel' END"
-        for c in SCORECARD.columns
-    )
-    cells = ", ".join(
-        f"named_struct('column_name', '{c}', 'marker', markers[{i}], 'is_null', {c} IS NULL)"
-        for i, c in enumerate(SCORECARD.columns)
+    records = spread_if_small(open_tables(spark, source)["scorecard_rows"], "row_id")
+    # Most records share one of a few patterns, so those are counted before they are taken apart.
+    patterns = (
+        typed_records(records.withColumn("markers", _markers()), SCORECARD)
+        .selectExpr(
+            "year",
+            "markers",
+            f"{array_of(f'{column} IS NULL' for column in SCORECARD.columns)} AS is_null",
+            "map_keys(map_filter(problems, (name, found) -> found.rule <> 'required')) AS broken",
+        )
+        .groupBy("year", "markers", "is_null", "broken")
+        .count()
     )
-    broken_rule = "get(problems.rule, int(array_position(problems.column_name, column_name)) - 1)"
-    cell_class = f"""CASE
-        WHEN marker IS NOT NULL THEN marker
-        WHEN size(problems) > 0 AND {broken_rule} <> 'required' THEN 'invalid'
-        WHEN is_null THEN 'other_missing'
+    cell_class = """CASE
+        WHEN markers[at] IS NOT NULL THEN markers[at]
+        WHEN array_contains(broken, column_name) THEN 'invalid'
+        WHEN is_null[at] THEN 'other_missing'
         ELSE 'usable'
     END"""
-    records = spread_if_small(open_tables(spark, source)["scorecard_rows"], "row_id")
+    columns = f"posexplode(array({sql_list(SCORECARD.columns)})) AS (at, column_name)"
     return (
-        typed_records(records.withColumn("markers", F.expr(f"array({markers})")), SCORECARD)
-        .selectExpr("year", "problems", f"inline(array({cells}))")
+        patterns.selectExpr("*", columns)
         .withColumn("cell_class", F.expr(cell_class))
         .groupBy("year", "column_name")
         .agg(
-            F.count("*").alias("records"),
-            *(F.count_if(F.col("cell_class") == name).alias(name) for name in _CELL_CLASSES),
+            F.sum("count").alias("records"),
+            *(F.expr(f"sum(if(cell_class = '{c}', count, 0)) AS {c}") for c in _CELL_CLASSES),
         )
     )
 
 
+def _markers() -> Column:
+    """For each scorecard cell as written: ``suppressed``, ``sentinel`` or null."""
+    runs = [
+        f"""transform({array_of(columns)}, cell -> CASE
+            WHEN cell = '{SUPPRESSED}' THEN 'suppressed'
+            WHEN {is_sentinel("cell", kind)} THEN 'sentinel'
+        END)"""
+        for kind, columns in groupby(SCORECARD.columns, cell_kind)
+    ]
+    return F.concat(*map(F.expr, runs))
+
+
 def zero_fill_bias(spark: SparkSession, source: Source) -> DataFrame:
     """Per whole measure and year, its mean with and without the zeros that loads fill in.
 

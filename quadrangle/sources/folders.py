@@ -3,7 +3,9 @@
 import re
 import uuid
 
+import pyarrow as pa
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
 
 
 def literal_path(path: str) -> str:
@@ -11,6 +13,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, and return them as read from there."""
+    rows.write.parquet(location, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(location))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``location`` of every file that Spark has listed for a scan, even one without bytes."""
+    spark = scan.sparkSession
+    # DataFrame.inputFiles() gives the same names, but fetches them from the JVM one at a time.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    locations = [uri.replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
+    return spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+
+
 class Folder:
     """A folder, addressed through the application's Hadoop configuration."""
 

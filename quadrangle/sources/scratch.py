@@ -7,7 +7,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.sources.folders import Folder, literal_path
+from quadrangle.sources.folders import Folder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet table gives later steps column pruning and a true size,
     by which joins decide whether they may broadcast.
     """
-    spark = rows.sparkSession
-    location = scratch_location(spark, "step")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(literal_path(location))
+    return write_table(rows, scratch_location(rows.sparkSession, "step"))

@@ -20,10 +20,11 @@ from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle.operators.concurrency import side_by_side
-from quadrangle.schema import DELIVERY_TABLES, FACT_TABLES, STORE_TABLES, ddl
-from quadrangle.sources.folders import Folder, literal_path
+from quadrangle.schema import DELIVERY_TABLES, FACT_TABLES, STORE_TABLES, ddl, id_column
+from quadrangle.sources.folders import Folder, literal_path, write_table
 
 _WRITE_FOLDER = "/write="
 
@@ -34,17 +35,21 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's column types, its partition column and the folders that hold its rows."""
+    """A table's column types, its partition column and the folders that hold its rows.
+
+    ``last_id`` is the highest id that a fact table has held, if known. It spares each load a scan.
+    """
 
     columns: dict[str, str]
     partition_by: str | None = None
     folders: tuple[str, ...] = ()
+    last_id: int | None = None
 
     @classmethod
     def declared(cls, name: str) -> "Table":
         """One of the known tables, empty. Facts are partitioned by year."""
         columns = (STORE_TABLES | DELIVERY_TABLES)[name]
-        return cls(columns, "year" if name in FACT_TABLES else None)
+        return cls(columns, "year", last_id=0) if name in FACT_TABLES else cls(columns)
 
     @classmethod
     def like(cls, rows: DataFrame, partition_by: str | None = None) -> "Table":
@@ -83,9 +88,9 @@ class Store(Mapping[str, DataFrame]):
         version = _latest_version(folder)
         if version == 0:
             plain = {
-                name: dataclasses.replace(Table.declared(name), folders=(f"{name}.parquet",))
+                name: dataclasses.replace(Table.declared(name), folders=(file,), last_id=None)
                 for name in (*STORE_TABLES, *DELIVERY_TABLES)
-                if folder.contains(f"{name}.parquet")
+                if folder.contains(file := f"{name}.parquet")
             }
             return cls(spark, folder, version, plain, {})
         state = json.loads(folder.read_text(_version_file(version)))
@@ -140,16 +145,11 @@ class Store(Mapping[str, DataFrame]):
 
         The writes run side by side. A table that does not exist yet takes the columns of its rows.
         """
-        append, replace = append or {}, replace or {}
-        tables, writes = dict(self.tables), []
-        for name, rows in {**append, **replace}.items():
-            table = tables.get(name) or _new_table(name, rows)
-            folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
-            earlier = () if name in replace else table.folders
-            tables[name] = dataclasses.replace(table, folders=(*earlier, folder))
-            writes.append(partial(_save, table, rows, f"{self.location}/{folder}"))
-        side_by_side(self.spark, writes)
-        return dataclasses.replace(self, tables=tables)
+        replace = replace or {}
+        changed = {**(append or {}), **replace}
+        saves = [partial(self._save, name, rows, name in replace) for name, rows in changed.items()]
+        saved = dict(zip(changed, side_by_side(self.spark, saves)))
+        return dataclasses.replace(self, tables=self.tables | saved)
 
     def publish(self, progress: Mapping[str, int] | None = None) -> "Store":
         """Make this state the current one, together with the last batch number of any stream."""
@@ -173,6 +173,17 @@ class Store(Mapping[str, DataFrame]):
             return self
         return dataclasses.replace(target, tables=tables).publish()
 
+    def _save(self, name: str, rows: DataFrame, replaces: bool) -> Table:
+        """Write rows to a new folder, and return the table as it is with them."""
+        table = self.tables.get(name) or _new_table(name, rows)
+        folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
+        written = write_table(table.conform(rows), f"{self.location}/{folder}", table.partition_by)
+        last_id = table.last_id
+        if last_id is not None:
+            last_id = max(last_id, written.agg(F.max(id_column(name))).first()[0] or 0)
+        earlier = () if replaces else table.folders
+        return dataclasses.replace(table, folders=(*earlier, folder), last_id=last_id)
+
     def _paths(self, table: Table) -> list[str]:
         return [f if ":/" in f else f"{self.location}/{f}" for f in table.folders]
 
@@ -181,10 +192,6 @@ def _new_table(name: str, rows: DataFrame) -> Table:
     return Table.declared(name) if name in STORE_TABLES else Table.like(rows)
 
 
-def _save(table: Table, rows: DataFrame, location: str) -> None:
-    table.conform(rows).write.parquet(location, partitionBy=table.partition_by)
-
-
 def _version_file(version: int) -> str:
     return f"_versions/{version}.json"
 

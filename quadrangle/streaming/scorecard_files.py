@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.extracts import screening
-from quadrangle.extracts.records import typed_records
 from quadrangle.functions.file_years import file_year
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.schema import FACT_TABLES, SCORECARD
 from quadrangle.sources.archives import arrivals_of
-from quadrangle.sources.csv_files import listed_files, read_csv_files
-from quadrangle.sources.folders import literal_path
+from quadrangle.sources.csv_files import file_contents, parse_csv_files, scan_files
+from quadrangle.sources.folders import listed_files
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables
@@ -31,7 +30,7 @@ _LOG_COLUMNS = {
     "tuition_sum": "bigint",
     "refusal": "string",
 }
-_FILE_NOTICES = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_file_loads(
@@ -45,18 +44,15 @@ def start_file_loads(
 ) -> StreamingQuery:
     """Append the loadable records of each file that arrives in ``inbox`` to the five fact tables.
 
-    Files must appear whole, for example by a rename. The stream carries only their names; each
-    batch reads its files in parallel splits. Every file gets a row in ``scorecard_file_log``, and
-    records that are invalid or have no institution go to ``scorecard_quarantine``.
+    Files must appear whole, for example by a rename. Every file gets a row in
+    ``scorecard_file_log``, and records that are invalid or have no institution go to
+    ``scorecard_quarantine``.
     """
 
-    def load(store: Store, notices: DataFrame) -> Store:
-        arrived = notices.union(_new_empty_files(store, inbox).limit(files_per_batch)).collect()
-        if not arrived:
-            return store
-        delivered = read_csv_files(store.spark, [literal_path(p) for (p,) in arrived], arrivals)
-        cells = delivered.records(SCORECARD.columns, from_files=screening.file_refusal().isNull())
-        judged = materialize(screening.with_verdict(typed_records(cells, SCORECARD), institution))
+    def load(store: Store, arrived: DataFrame) -> Store:
+        delivered = parse_csv_files(arrived, _new_empty_files(store, inbox), arrivals)
+        records = materialize(screening.accepted_file_records(delivered))
+        judged = screening.with_verdict(records, institution)
         facts = screening.loadable(with_fact_ids(judged, store))
         reports = {
             "scorecard_quarantine": screening.quarantined(judged, SCORECARD),
@@ -64,17 +60,18 @@ def start_file_loads(
         }
         return store.write(append=dict.fromkeys(FACT_TABLES, facts) | reports)
 
-    files = institution.sparkSession.readStream.format("binaryFile").schema(_FILE_NOTICES)
-    stream = files.load(inbox, recursiveFileLookup=True).select("path")
+    files = institution.sparkSession.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    stream = file_contents(files.load(inbox))
     tables = {name: Table.declared(name) for name in FACT_TABLES} | {FILE_LOG: Table(_LOG_COLUMNS)}
     return start_updates(stream, store_location, FILE_LOG, load, tables=tables, interval=interval)
 
 
 def _new_empty_files(store: Store, inbox: str) -> DataFrame:
     """Files without bytes start a batch but give no row in it, so they are found by listing."""
-    scan = store.spark.read.load(inbox, format="binaryFile", recursiveFileLookup=True)
-    empty = listed_files(scan).join(scan.select("path"), "path", "left_anti")
-    return empty.join(store[FILE_LOG], "location", "left_anti").select("path")
+    scan = scan_files(store.spark, inbox)
+    others = store[FILE_LOG].select("location").union(scan.select("_metadata.file_path"))
+    return listed_files(scan).join(others, "location", "left_anti")
 
 
 def _file_log(files: DataFrame, judged: DataFrame) -> DataFrame:

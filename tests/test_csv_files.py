@@ -34,7 +34,7 @@ def random_file(chance, style):
     return content + b'\n5" disk,x"y,"q"rest\n1,"2\n2",3\n'
 
 
-@pytest.mark.parametrize("block_bytes", [61, 2**20])
+@pytest.mark.parametrize("block_bytes", [61, 12_000, 2**20])
 def test_records_do_not_depend_on_where_files_are_split(spark, configured, tmp_path, block_bytes):
     chance = random.Random(block_bytes)
     files = {f"{style}.csv": random_file(chance, style) for style in range(6)}
@@ -84,7 +84,7 @@ def test_load_order_is_arrival_then_path_then_record(spark, tmp_path):
     for name, arrived in {"a.csv": 2000, "b.csv": 1000, "c.csv": 1000}.items():
         (tmp_path / name).write_text(f"A\n{name}1\n{name}2\n")
         os.utime(tmp_path / name, (arrived, arrived))
-    records = read_csv_files(spark, f"{tmp_path}/*.csv").records(["a"])
+    records = read_csv_files(spark, f"{tmp_path}/*.csv").in_load_order().records(["a"])
     cells = ["b.csv1", "b.csv2", "c.csv1", "c.csv2", "a.csv1", "a.csv2"]
     assert tuples_of(records.select("row_id", "a")) == list(enumerate(cells, start=1))
 

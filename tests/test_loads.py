@@ -76,7 +76,7 @@ def test_files_on_disk_become_a_store(spark, tmp_path, target):
     facts = result.store["faculty"].drop("faculty_id")
     assert tuples_of(facts) == [(100, 2019, 0), (100, 2019, 0), (100, 2020, 0)]
     (set_aside,) = result.store["scorecard_quarantine"].collect()
-    assert (set_aside.record_no, set_aside.problems) == (4, [("instnm", "required", None)])
+    assert (set_aside.record_no, set_aside.problems) == (4, {"instnm": ("required", None)})
 
     store = directory_load.load_directory_files(spark, f"{tmp_path}/hd*", target, model.LOAD_DATE).store
     campus = store["institution"].select("opeid", "instnm", "fips", "created_at", "updated_at")
