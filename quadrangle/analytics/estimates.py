@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.schema import FACT_KEY
 from quadrangle.sources.tables import Source, open_tables

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has
 from quadrangle.functions.means import reported
+from quadrangle.functions.nulls import has
 from quadrangle.operators.unions import stack
 from quadrangle.schema import FACT_KEY, FACT_MEASURES
 from quadrangle.sources.store import Table
@@ -50,7 +50,7 @@ def institution_figures(tables: Tables, *measures: str) -> DataFrame:
 def institution_year_panel(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Write one analysis table to ``target``: a row per institution and year, from all five facts."""
+    """Write an analysis table to ``target``: a row per institution and year, from all facts."""
     tables = open_tables(spark, source)
     panel = (
         yearly_figures(tables, _PANEL_MEASURES)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.analytics.figures import yearly_figures
-from quadrangle.extracts.records import has
 from quadrangle.functions.means import varies, without_noise
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.models import fit_linear
 from quadrangle.operators.ordering import group_medians

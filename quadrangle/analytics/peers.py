@@ -52,7 +52,8 @@ def standardized_profiles(tables: Tables, year: int) -> DataFrame:
     """
     figures = institution_figures(tables, *PROFILE).where(in_years([year]))
     profiles = materialize(figures.select("unitid", *PROFILE))
-    scales = profiles.agg(*(F.struct(varies(m), F.avg(m), F.stddev_pop(m)) for m in PROFILE)).first()
+    summaries = [F.struct(varies(m), F.avg(m), F.stddev_pop(m)) for m in PROFILE]
+    scales = profiles.agg(*summaries).first()
     scores = {
         measure: without_noise((F.col(measure) - mean) / deviation) if varying else F.lit(0.0)
         for measure, (varying, mean, deviation) in zip(PROFILE, scales)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.extracts.records import (
-    has,
     is_missing,
     is_unreadable,
     read_records,
     typed_records,
     unreadable_count,
 )
+from quadrangle.functions.nulls import has
 from quadrangle.schema import DIRECTORY, SAT_SECTIONS, SCORECARD, WHOLE_MEASURES
 from quadrangle.sources.tables import Source, open_tables
 

@@ -80,11 +80,6 @@ def zero_filled(records: DataFrame) -> DataFrame:
     return records.na.fill(0, [c for c in WHOLE_MEASURES if c in records.columns])
 
 
-def has(*columns: str) -> Column:
-    """True if none of the columns is null, so neither missing nor unreadable."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def is_valid() -> Column:
     """True if no typed cell of the record breaks a rule."""
     return F.expr("size(problems) = 0")

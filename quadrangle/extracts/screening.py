@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.extracts.records import (
-    has,
     is_missing,
     is_valid,
     read_records,
@@ -14,6 +13,7 @@ from quadrangle.extracts.records import (
     zero_filled,
 )
 from quadrangle.functions.file_years import file_year
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import first_per_key
 from quadrangle.operators.sizing import fits_broadcast

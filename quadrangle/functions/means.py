@@ -25,7 +25,7 @@ def weighted_mean(column: str, weight: Column) -> Column:
 
 
 def reported(column: str) -> Column:
-    """The value if it is above 0, else null: the facts store 0 for figures that were not reported."""
+    """The value if it is above 0, else null: the facts store 0 for unreported figures."""
     return F.when(F.col(column) > 0, F.col(column))
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, is_valid, read_records
+from quadrangle.extracts.records import is_valid, read_records
+from quadrangle.functions.nulls import has
 from quadrangle.operators.ordering import last_per_key
 from quadrangle.schema import DESCRIPTIVE, IDS, SCORECARD
 from quadrangle.sources.tables import Source, open_tables

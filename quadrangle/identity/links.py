@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, read_records
+from quadrangle.extracts.records import read_records
+from quadrangle.functions.nulls import has
 from quadrangle.operators.graphs import connected_components, follow_to_end
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
@@ -22,8 +23,9 @@ def campus_families(spark: SparkSession, source: Source) -> DataFrame:
     campuses and opeids.
     """
     tables = open_tables(spark, source)
-    sources = [tables["institution"], *(read_records(tables, e, IDS) for e in (SCORECARD, DIRECTORY))]
-    uses = materialize(stack(rows.select(*IDS) for rows in sources).where(_REAL_IDS).distinct())
+    extracts = [read_records(tables, extract, IDS) for extract in (SCORECARD, DIRECTORY)]
+    ids = stack(rows.select(*IDS) for rows in (tables["institution"], *extracts))
+    uses = materialize(ids.where(_REAL_IDS).distinct())
 
     # Linking each campus to the lowest user of its opeid takes one link per use, not per pair.
     first_users = uses.groupBy("opeid").agg(F.min("unitid").alias("first_user"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, read_records
+from quadrangle.extracts.records import read_records
 from quadrangle.functions import geo
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
 from quadrangle.schema import DIRECTORY, IDS, SCORECARD
@@ -69,7 +70,7 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
     A blocking key nominates a candidate only if exactly one institution has it. So a record has
     at most one candidate per key, however many campuses share a name or a building. The best
     candidate is returned with its ``score`` and the ``evidence`` for it. ``status`` is ``matched``
-    if that is convincing and beats all others, ``review`` if it is weak or tied, else ``unmatched``.
+    if that is convincing and beats all others, ``review`` if weak or tied, else ``unmatched``.
     """
     origin = ["source", "row_id"]
     records = materialize(records.select(*origin, *IDS, "instnm", _traits().alias("record")))
@@ -105,7 +106,8 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
         WHEN best.score >= {_MATCH_SCORE} AND best.score IS DISTINCT FROM runner_up THEN 'matched'
         ELSE 'review'
     END AS status"""
-    return records.join(rankings, origin, "left").selectExpr(*origin, *IDS, "instnm", status, "best.*")
+    answered = records.join(rankings, origin, "left")
+    return answered.selectExpr(*origin, *IDS, "instnm", status, "best.*")
 
 
 def _traits() -> Column:
@@ -130,7 +132,8 @@ def _blocking_key(traits: str) -> Column:
     """One row per blocking key for which the traits are known."""
 
     def cube(size: float, offset: float = 0.0) -> str:
-        return " || ' ' || ".join(f"floor({traits}.place[{i}] / {size} + {offset})" for i in range(3))
+        corner = (f"floor({traits}.place[{axis}] / {size} + {offset})" for axis in range(3))
+        return " || ' ' || ".join(corner)
 
     places = {"area": cube(_AREA_KM), "offset_area": cube(_AREA_KM, 0.5), "spot": cube(_SPOT_KM)}
     keys = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup
+from quadrangle.operators.sizing import shuffle_partitions
 from quadrangle.operators.unions import stack
 from quadrangle.sources.scratch import materialize
 
@@ -57,6 +58,8 @@ def mean_bands(
     )
     large = (
         parts_of(groups.where(size > _PART_SIZE))
+        # Parts are few bytes but much work, so Spark must not pack them into tasks by size.
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "part")
         .select(*groups.columns, F.posexplode(all_sums("values", "part")))
         .groupBy(*groups.columns, "pos")
         .agg(F.sum("col").alias("total"))

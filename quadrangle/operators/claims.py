@@ -1,12 +1,12 @@
 """First come, first served: which claims on two unique keys succeed when taken one by one."""
 
 from collections.abc import Iterator
-from itertools import cycle
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrangle.operators.graphs import connected_components
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import with_position
 from quadrangle.operators.unions import stack
@@ -19,26 +19,24 @@ def grant_in_order(
     """The claims that succeed if each, in ``order``, takes both its keys unless one is taken.
 
     A failed claim reserves nothing, so the fate of a claim can hang on a chain of earlier ones.
-    Two exact steps alternate until no claim is open. The first grants, in parallel, every claim
-    that is the earliest for both its keys, which settles nearly all. The second unravels chains
-    by replaying the earliest ``replay_size`` open claims, which no later claim can influence.
+    Each pass grants the claims that are the earliest for both their keys, which settles nearly
+    all. If a pass leaves most claims open, they form long chains. The next pass then replays each
+    chain's earliest ``replay_size`` claims, which no later claim can influence. Both are exact.
     """
     pending = materialize(claims.groupBy(*keys).agg(F.min(order).alias(order)))
-    granted = [pending.limit(0)]
-    in_parallel = cycle([True, False])
-    while open_claims := pending.count():
-        if next(in_parallel):
-            winners = _earliest_for_both(pending, keys, order)
-        elif open_claims <= replay_size:
-            return stack([*granted, materialize(_replay(pending, keys, order))])
+    granted, open_claims, is_stalled = [pending.limit(0)], pending.count(), False
+    while open_claims:
+        if is_stalled:
+            winners = _replay(_chain_heads(pending, keys, order, replay_size), keys, order)
         else:
-            earliest = with_position(pending, [order]).where(F.col("position") <= replay_size)
-            winners = _replay(earliest.drop("position"), keys, order)
+            winners = _earliest_for_both(pending, keys, order)
         winners = materialize(winners)
         granted.append(winners)
         for key in keys:
             pending = lookup(pending, winners.select(key), key, "left_anti", row_key=order)
         pending = materialize(pending)
+        open_before, open_claims = open_claims, pending.count()
+        is_stalled = open_claims > open_before / 2
     return stack(granted)
 
 
@@ -51,18 +49,35 @@ def _earliest_for_both(claims: DataFrame, keys: tuple[str, str], order: str) ->
     return by_left.join(by_right.select(order), order, "left_semi")
 
 
-def _replay(claims: DataFrame, keys: tuple[str, str], order: str) -> DataFrame:
-    """Walk through a bounded number of claims in one task."""
+def _chain_heads(claims: DataFrame, keys: tuple[str, str], order: str, size: int) -> DataFrame:
+    """The earliest ``size`` claims of each ``chain``, a set that shared keys hold together."""
+    links = []
+    for key in keys:
+        firsts = claims.groupBy(key).agg(F.min(order).alias("first"))
+        links.append(lookup(claims, firsts, key, row_key=order).select(order, "first"))
+    chains = connected_components(stack(links)).toDF(order, "chain")
+    chained = claims.join(chains, order, "left").withColumn("chain", F.coalesce("chain", order))
+    ranked = with_position(chained, ["chain", order])
+    starts = ranked.groupBy("chain").agg(F.min("position").alias("start"))
+    heads = lookup(ranked, starts, "chain", row_key=order).where(f"position - start < {size}")
+    return heads.select("chain", *keys, order)
+
+
+def _replay(heads: DataFrame, keys: tuple[str, str], order: str) -> DataFrame:
+    """Walk through the claims of each chain in order. Chains share no keys, so they run apart."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken_left, taken_right = set(), set()
+        current, taken_left, taken_right = None, set(), set()
         for batch in batches:
             winners = []
-            for index, (left, right) in enumerate(zip(batch[keys[0]], batch[keys[1]])):
+            for index, (chain, left, right, _) in enumerate(batch.itertuples(index=False)):
+                if chain != current:
+                    current, taken_left, taken_right = chain, set(), set()
                 if left not in taken_left and right not in taken_right:
                     taken_left.add(left)
                     taken_right.add(right)
                     winners.append(index)
             yield batch.iloc[winners]
 
-    return claims.repartition(1).sortWithinPartitions(order).mapInPandas(walk, claims.schema)
+    in_order = heads.repartition("chain").sortWithinPartitions("chain", order)
+    return in_order.mapInPandas(walk, heads.schema).drop("chain")

@@ -1,6 +1,7 @@
 """Connected components and chain following, in a logarithmic number of passes."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from quadrangle.operators.joins import lookup
 from quadrangle.sources.scratch import materialize
 
+# Two million links, at Spark's default size of an Arrow batch.
+_BATCHES_IN_MEMORY = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` with the lowest id of its ``component``.
@@ -32,11 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace the links of one partition by stars that connect the same nodes."""
-    links = [batch.to_numpy() for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
+    """Replace the links of a partition, a bounded number at a time, by equivalent stars."""
+    batches = iter(batches)
+    while links := [batch.to_numpy() for batch in islice(batches, _BATCHES_IN_MEMORY)]:
+        yield _stars(np.concatenate(links))
+
+
+def _stars(links: np.ndarray) -> pd.DataFrame:
+    """Link every node straight to the lowest one that these links connect it with."""
+    nodes, ends = np.unique(links, return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -46,7 +54,7 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
     stars = pd.DataFrame({"high": nodes, "low": nodes[root]})
-    yield stars[stars["high"] != stars["low"]]
+    return stars[stars["high"] != stars["low"]]
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import top_per_group
 from quadrangle.sources.scratch import materialize
 
-# A cell's number, or (axis, coordinate, id, lower half, upper half). The id splits equal coordinates.
+# A cell's number, or (axis, coordinate, id, lower half, upper half). Ids split equal coordinates.
 Splits = int | tuple
 
 _REGION_SIZE = 100_000

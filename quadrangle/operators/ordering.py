@@ -75,7 +75,7 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def with_group_rank(rows: DataFrame, keys: Sequence[str], value: str, row_key: str) -> DataFrame:
-    """Add what ``group_medians`` returns, and ``group_rank``: 1 plus the number of higher values."""
+    """Add what ``group_medians`` gives, and ``group_rank``: 1 plus the count of higher values."""
     runs = _value_runs(rows, keys, value)
     ranks = lookup(runs, materialize(_summarize(runs, value)), "_group", row_key=value)
     ranks = ranks.withColumn("group_rank", F.col("_before") - F.col("_group_start") + 1)

@@ -7,5 +7,5 @@ from pyspark.sql import DataFrame
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames. Columns are matched by name, and are null where a frame lacks them."""
+    """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

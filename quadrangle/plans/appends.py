@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quadrangle.extracts.cleaning import DEFAULT_LOAD_DATE, audit_dates
 from quadrangle.extracts.records import (
-    has,
     is_missing,
     is_unreadable,
     is_valid,
@@ -16,6 +15,7 @@ from quadrangle.extracts.records import (
     zero_filled,
 )
 from quadrangle.extracts.screening import with_opeid_known
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.schema import (

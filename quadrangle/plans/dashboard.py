@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadrangle.operators.unions import stack
 from quadrangle.reports import faculty, institutions, maps, repayment, trends, tuition
 from quadrangle.reports.parameters import FEATURED_OPEIDS, LIST_LENGTH, SELECTABLE_YEARS
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, Tables, open_tables, target_store
 
@@ -29,8 +30,8 @@ def dashboard_refresh(
     """
     tables, years = open_tables(spark, source), sorted(set(years))
     summaries = _yearly_summaries(tables, years)
-    overview = {"institution_overview": institutions.overview_by_year(tables, years, opeids)}
-    yearly = summaries | {name: _by_year(rows, keep_year=True) for name, rows in overview.items()}
+    overview = institutions.overview_by_year(tables, years, opeids)
+    yearly = summaries | {"institution_overview": _by_year(overview, keep_year=True)}
     all_years = {
         "admissions_and_students": institutions.admissions_and_students(spark, tables),
         "tuition_repayment_trend": trends.tuition_repayment_trend(spark, tables),
@@ -43,7 +44,9 @@ def dashboard_refresh(
     return _row_counts(draft.publish(), list(summaries), years)
 
 
-def read_report(spark: SparkSession, location: str, name: str, year: int | None = None) -> DataFrame:
+def read_report(
+    spark: SparkSession, location: str, name: str, year: int | None = None
+) -> DataFrame:
     """A published report; for a yearly one, the part for ``year``."""
     report = Store.open(spark, location)[name]
     if _REPORT_YEAR not in report.columns:
@@ -54,16 +57,19 @@ def read_report(spark: SparkSession, location: str, name: str, year: int | None
 
 
 def _yearly_summaries(tables: Tables, years: Sequence[int]) -> dict[str, DataFrame]:
+    totals = materialize(tuition.totals_of_years(tables, years))
+    rates = materialize(repayment.rates_by_name(totals, tables["loan"]))
+
     def ranking(category: str) -> DataFrame:
-        return _by_year(repayment.ranking_by_year(tables, years, category, LIST_LENGTH))
+        return _by_year(repayment.ranking_by_year(rates, category, LIST_LENGTH))
 
     def points(fee: str) -> DataFrame:
         return _by_year(maps.map_by_year(tables, years, fee), keep_year=True)
 
     return {
-        "institutions_by_control": _by_year(institutions.counts_by_year(tables, years, "control")),
-        "institutions_by_region": _by_year(institutions.counts_by_year(tables, years, "region")),
-        "tuition_by_region_class": _by_year(tuition.region_class_by_year(tables, years)),
+        "institutions_by_control": _by_year(institutions.counts_by_year(totals, "control")),
+        "institutions_by_region": _by_year(institutions.counts_by_year(totals, "region")),
+        "tuition_by_region_class": _by_year(tuition.region_class_by_year(totals)),
         "best_loan_repayment": ranking(repayment.BEST),
         "worst_loan_repayment": ranking(repayment.WORST),
         "geo_in_state_tuition": points("tuitionfee_in"),

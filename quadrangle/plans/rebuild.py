@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.extracts import screening
 from quadrangle.extracts.cleaning import DEFAULT_LOAD_DATE, audit_dates
-from quadrangle.extracts.records import has, is_valid, read_records, zero_filled
+from quadrangle.extracts.records import is_valid, read_records, zero_filled
+from quadrangle.functions.nulls import has
 from quadrangle.operators.merge import MergeRule, merge, net_changes
 from quadrangle.operators.ordering import first_per_key
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.plans.store_setup import with_empty_tables
 from quadrangle.plans.upserts import SCORECARD_BY_UNITID
 from quadrangle.quality.store_rules import require_store_rules
-from quadrangle.reports.tuition import region_class_totals, tuition_means
+from quadrangle.reports.tuition import institution_totals, region_class_totals, tuition_means
 from quadrangle.schema import CLASSIFICATION, DIRECTORY, FACT_TABLES, IDS, LOCATION, SCORECARD
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store
@@ -27,7 +28,7 @@ _ENRICHMENT = MergeRule(
 
 
 def rebuild_store(extracts: Tables, store: Store, load_date: datetime.date) -> Store:
-    """Replace the six tables by what the extracts' sound records say, if that keeps the store rules.
+    """Replace the six tables by what the extracts' sound records say, if that keeps the rules.
 
     The scorecard decides which institutions exist: a campus claims the opeid of its first record
     and is left out if another was earlier. The directory only adds location and classification.
@@ -60,5 +61,5 @@ def rebuild_store_and_report(
 ) -> DataFrame:
     """Backfill a store at ``target``, then report its mean tuition by year, region and class."""
     store = rebuild_store(open_tables(spark, source), target_store(spark, target), load_date)
-    totals = region_class_totals(store["tuition"], store["institution"])
+    totals = region_class_totals(institution_totals(store["tuition"], store["institution"]))
     return totals.select("year", "region", "c21basic", "tuition_rows", *tuition_means())

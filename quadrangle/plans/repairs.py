@@ -1,14 +1,18 @@
 """Keeping repeated deliveries from doubling the facts, before and after it has happened."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.extracts import screening
 from quadrangle.extracts.records import read_records
+from quadrangle.operators.concurrency import side_by_side
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.schema import FACT_KEY, FACT_MEASURES, FACT_TABLES, SCORECARD, id_column
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.tables import Source, open_tables, working_copy
 
 
@@ -24,24 +28,19 @@ def replace_reissued_facts(
     figures = FACT_MEASURES["tuition"]
     typed = read_records(tables, SCORECARD)
     records = screening.fact_records(typed, tables["institution"], ["file_path", *figures])
-    latest = records.groupBy(*FACT_KEY).agg(F.max_by("file_path", "row_id").alias("file_path"))
+    winning_file = F.max_by("file_path", "row_id").alias("file_path")
+    latest = materialize(records.groupBy(*FACT_KEY).agg(winning_file))
 
     numbered = with_fact_ids(records, tables, ["tuition"])
     added = lookup(numbered, latest, latest.columns, "left_semi", row_key="row_id")
     reissued = latest.select(*FACT_KEY)
     kept = lookup(tables["tuition"], reissued, FACT_KEY, "left_anti", row_key="tuition_id")
-    draft = working_copy(spark, tables, target).write(replace={"tuition": stack([kept, added])})
 
-    return (
-        draft.publish()["tuition"]
-        .join(numbered.select("tuition_id", "row_id"), "tuition_id", "left")
-        .selectExpr(
-            "if(row_id IS NULL, 'stored', 'extract') AS origin",
-            "coalesce(row_id, tuition_id) AS origin_id",
-            *FACT_KEY,
-            *figures,
-        )
-    )
+    columns = ("tuition_id", *FACT_KEY, *figures)
+    kept = kept.selectExpr("'stored' AS origin", "tuition_id AS origin_id", *columns)
+    tuition = materialize(kept.union(added.selectExpr("'extract'", "row_id", *columns)))
+    working_copy(spark, tables, target).write(replace={"tuition": tuition}).publish()
+    return tuition.drop("tuition_id")
 
 
 def remove_reloaded_facts(
@@ -52,25 +51,29 @@ def remove_reloaded_facts(
     Campuses that share an opeid and report the same figures cannot be told from copies.
     """
     tables = open_tables(spark, source)
-    cleaned = {
-        table: tables[table]
-        .groupBy(*FACT_KEY, *measures)
-        .agg(F.min(id_column(table)).alias(id_column(table)))
-        for table, measures in FACT_MEASURES.items()
-    }
-    store = working_copy(spark, tables, target).write(replace=cleaned).publish()
-    return stack(_removals(table, tables[table], store[table]) for table in FACT_TABLES)
+    searches = [partial(_with_kept_id, table, tables[table]) for table in FACT_TABLES]
+    marked = dict(zip(FACT_TABLES, side_by_side(spark, searches)))
+    cleaned = {table: rows.where("own_id = kept_id") for table, rows in marked.items()}
+    working_copy(spark, tables, target).write(replace=cleaned).publish()
+    return stack(
+        rows.where("own_id <> kept_id").selectExpr(
+            f"'{table}' AS table_name", "own_id AS removed_id", "kept_id", *FACT_KEY
+        )
+        for table, rows in marked.items()
+    )
 
 
-def _removals(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    # Inside a struct, null equals null.
-    content = F.struct(*FACT_KEY, *FACT_MEASURES[table]).alias("content")
-    rows = before.select(content, F.col(id_column(table)).alias("removed_id"))
-    kept = after.select(content, F.col(id_column(table)).alias("kept_id"))
-    return (
-        lookup(rows, kept, "content", "inner", row_key="removed_id")
-        .where("removed_id <> kept_id")
-        .selectExpr(
-            f"'{table}' AS table_name", "removed_id", "kept_id", "content.opeid", "content.year"
-        )
+def _with_kept_id(table: str, facts: DataFrame) -> DataFrame:
+    """Add each row's ``own_id`` and the lowest id among its copies, ``kept_id``."""
+    # Inside a struct, null equals null. The hash in front of it only speeds up a sorted join.
+    content = F.struct(*FACT_KEY, *FACT_MEASURES[table])
+    keys = {"content_hash": F.xxhash64(content), "content": content}
+    rows = facts.withColumn("own_id", F.col(id_column(table)))
+    copied = (
+        rows.groupBy(*FACT_KEY, *FACT_MEASURES[table])
+        .agg(F.min("own_id").alias("kept_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
+    originals = materialize(copied).withColumns(keys).select(*keys, "kept_id")
+    marked = lookup(rows.withColumns(keys), originals, list(keys), row_key="own_id")
+    return marked.withColumn("kept_id", F.coalesce("kept_id", "own_id"))

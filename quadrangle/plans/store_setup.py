@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.operators.unions import stack
+from quadrangle.quality.store_rules import require_store_rules
 from quadrangle.schema import STORE_TABLES
 from quadrangle.sources.store import Store, Table
-from quadrangle.sources.tables import Source, open_tables, target_store
+from quadrangle.sources.tables import Source, Tables, open_tables, target_store
+
+_EMPTY_TABLES = {name: Table.declared(name) for name in STORE_TABLES}
+
+
+def create_store(spark: SparkSession, location: str, contents: Tables | None = None) -> Store:
+    """Create the six tables where there are none: empty, or with contents that keep the rules."""
+    draft = Store.open(spark, location).create(_EMPTY_TABLES)
+    if contents is not None:
+        draft = draft.write(append={name: contents[name] for name in STORE_TABLES})
+        require_store_rules(draft)
+    return draft.publish()
 
 
 def with_empty_tables(store: Store) -> Store:
     """A draft in which the six tables are dropped, if they exist, and created anew."""
-    return store.drop(STORE_TABLES).create({name: Table.declared(name) for name in STORE_TABLES})
+    return store.drop(STORE_TABLES).create(_EMPTY_TABLES)
 
 
 def create_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

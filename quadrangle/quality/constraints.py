@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, read_records
+from quadrangle.extracts.records import read_records
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
 from quadrangle.schema import COLUMN_TYPES, DIRECTORY, DOMAINS, IDS, SCORECARD

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, read_records
+from quadrangle.extracts.records import read_records
 from quadrangle.extracts.screening import directory_updates, scorecard_updates
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import last_per_key
 from quadrangle.operators.unions import stack
@@ -16,7 +17,7 @@ from quadrangle.sources.tables import Source, open_tables
 
 
 def institution_change_preview(spark: SparkSession, source: Source) -> DataFrame:
-    """Every stored descriptive value that a scorecard merge would overwrite, old and new as text."""
+    """Each stored value that a scorecard merge would overwrite, with the new one, as text."""
     tables = open_tables(spark, source)
     latest = last_per_key(scorecard_updates(tables), ["unitid"]).alias("new")
     values = ", ".join(f"'{c}', string(old.{c}), string(new.{c})" for c in DESCRIPTIVE)

@@ -5,8 +5,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.extracts.records import has, read_records, typed_records
+from quadrangle.extracts.records import read_records, typed_records
 from quadrangle.functions.cells import cell_kind, is_sentinel
+from quadrangle.functions.nulls import has
 from quadrangle.functions.sql_text import array_of, sql_list
 from quadrangle.operators.sizing import spread_if_small
 from quadrangle.operators.unions import stack

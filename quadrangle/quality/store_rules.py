@@ -36,9 +36,8 @@ def require_store_rules(draft: Store) -> None:
     """Raise if a draft breaks a rule, so that it is never published."""
     broken = audit_store_rules(draft.spark, draft).where("offending_rows > 0").collect()
     if broken:
-        raise StoreRuleError(
-            "; ".join(f"{table}.{column}: {n} rows break {rule}" for table, column, rule, n in broken)
-        )
+        findings = (f"{table}.{column}: {n} rows break {rule}" for table, column, rule, n in broken)
+        raise StoreRuleError("; ".join(findings))
 
 
 def _finding(table: str, column: str, rule: str, count: str) -> str:
@@ -65,8 +64,8 @@ def _row_checks(tables: Tables) -> Iterator[DataFrame]:
 
 def _unique_checks(tables: Tables) -> Iterator[DataFrame]:
     for table, column in _UNIQUE:
-        repeats = tables[table].where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
-        yield _report(repeats, [_finding(table, column, "unique", "sum(count)")])
+        uses = tables[table].where(F.isnotnull(column)).groupBy(column).count()
+        yield _report(uses.where("count > 1"), [_finding(table, column, "unique", "sum(count)")])
 
 
 def _foreign_key_checks(tables: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.labels import label
 from quadrangle.operators.joins import join_facts, lookup
 from quadrangle.reports.parameters import DEFAULT_YEAR, FEATURED_OPEIDS, in_years, is_listed
+from quadrangle.reports.tuition import totals_of_years
 from quadrangle.schema import FACT_KEY, INSTITUTION_COLUMNS, id_column
 from quadrangle.sources.tables import Source, Tables, open_tables
 
@@ -50,13 +51,12 @@ def institution_overview(
     return overview_by_year(open_tables(spark, source), [year], opeids)
 
 
-def counts_by_year(tables: Tables, years: Sequence[int], code: str) -> DataFrame:
-    """Tuition rows per year and labeled ``control`` or ``region``, in code order."""
-    per_opeid = tables["tuition"].where(in_years(years)).groupBy(*FACT_KEY).count()
+def counts_by_year(totals: DataFrame, code: str) -> DataFrame:
+    """From ``institution_totals``: tuition rows per year and labeled ``control`` or ``region``."""
     return (
-        per_opeid.join(tables["institution"].where(F.isnotnull(code)), "opeid")
+        totals.where(F.isnotnull(code))
         .groupBy("year", code)
-        .agg(F.sum("count").alias("number_of_institutions"))
+        .agg(F.sum("tuition_rows").alias("number_of_institutions"))
         .orderBy("year", code)
         .withColumn(code, label(code))
     )
@@ -66,14 +66,16 @@ def institutions_by_control(
     spark: SparkSession, source: Source, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """One year's reporting institutions by type of control. Each tuition row counts as one."""
-    return counts_by_year(open_tables(spark, source), [year], "control").drop("year")
+    totals = totals_of_years(open_tables(spark, source), [year])
+    return counts_by_year(totals, "control").drop("year")
 
 
 def institutions_by_region(
     spark: SparkSession, source: Source, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """One year's reporting institutions by region. Each tuition row counts as one."""
-    return counts_by_year(open_tables(spark, source), [year], "region").drop("year")
+    totals = totals_of_years(open_tables(spark, source), [year])
+    return counts_by_year(totals, "region").drop("year")
 
 
 def admissions_and_students(spark: SparkSession, source: Source) -> DataFrame:

@@ -36,7 +36,9 @@ def map_by_year(tables: Tables, years: Sequence[int], fee: str) -> DataFrame:
     return _points(tables, years).select(*columns)
 
 
-def geo_in_state_tuition(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
+def geo_in_state_tuition(
+    spark: SparkSession, source: Source, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """A map point for each of one year's tuition rows, with its in-state tuition."""
     return map_by_year(open_tables(spark, source), [year], "tuitionfee_in")
 
@@ -92,5 +94,6 @@ def map_point_sample(
         .groupBy(F.col("region").alias("counted_region"))
         .agg((F.sum("count") / F.least(F.sum("count"), F.lit(size))).alias("weight"))
     )
-    weighted = drawn.join(totals, F.expr("region <=> counted_region"))
-    return weighted.select("tuition_id", "region", "latitude", "longitude", "tuitionfee_in", "weight")
+    return drawn.join(totals, F.expr("region <=> counted_region")).select(
+        "tuition_id", "region", "latitude", "longitude", "tuitionfee_in", "weight"
+    )

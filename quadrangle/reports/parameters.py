@@ -10,7 +10,7 @@ DEFAULT_YEAR = SELECTABLE_YEARS[0]
 LATEST_YEAR = SELECTABLE_YEARS[-1]
 LIST_LENGTH = 5
 
-# The institutions on the overview and salary pages, written with eight digits as opeids usually are.
+# The institutions on the overview and salary pages, as opeids of the usual eight digits.
 FEATURED_OPEIDS = tuple(f"{opeid:08d}" for opeid in range(9_000_100, 9_001_001, 100))
 
 

@@ -1,14 +1,12 @@
 """Rankings by loan repayment rate."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.means import sums_and_counts, weighted_mean, without_noise
 from quadrangle.operators.ordering import top_per_group
-from quadrangle.reports.parameters import DEFAULT_YEAR, LIST_LENGTH, in_years
-from quadrangle.schema import FACT_KEY
+from quadrangle.reports.parameters import DEFAULT_YEAR, LIST_LENGTH
+from quadrangle.reports.tuition import totals_of_years
 from quadrangle.sources.tables import Source, Tables, open_tables
 
 RATE = "dbrr5_fed_ug_rt"
@@ -16,37 +14,34 @@ BEST = "Best Performing"
 WORST = "Worst Performing"
 
 
-def most_extreme_first(rate: str, category: str) -> Column:
-    """The sort order of the ``BEST`` or the ``WORST`` list."""
-    return without_noise(rate).desc() if category == BEST else without_noise(rate).asc()
-
-
-def _rates_by_name(tables: Tables, years: Sequence[int], category: str) -> DataFrame:
-    """Per tuition year and institution name, the mean of the rates above 0 from all loan years.
+def rates_by_name(totals: DataFrame, loan: DataFrame) -> DataFrame:
+    """Per year of ``institution_totals`` and name, the mean rate above 0 from all loan years.
 
     Every tuition row of the year counts the loan rows of its opeid once more.
     """
-    weights = tables["tuition"].where(in_years(years)).groupBy(*FACT_KEY).count()
-    rates = tables["loan"].where(F.col(RATE) > 0).groupBy("opeid").agg(*sums_and_counts(RATE))
+    rates = loan.where(F.col(RATE) > 0).groupBy("opeid").agg(*sums_and_counts(RATE))
     return (
-        weights.join(rates, "opeid")
-        .join(tables["institution"], "opeid", "left")
+        totals.join(rates, "opeid")
         .groupBy("year", F.col("instnm").alias("institution_name"))
-        .agg(weighted_mean(RATE, F.col("count")).alias("avg_loan_repayment_rate"))
-        .withColumn("performance_category", F.lit(category))
+        .agg(weighted_mean(RATE, F.col("tuition_rows")).alias("avg_loan_repayment_rate"))
     )
 
 
-def _ranking_order(category: str) -> list[Column]:
-    rate = most_extreme_first("avg_loan_repayment_rate", category)
-    return [rate, F.asc_nulls_last("institution_name")]
+def ranking_by_year(rates: DataFrame, category: str, k: int) -> DataFrame:
+    """The ``BEST`` or ``WORST`` list for all the years in ``rates_by_name`` at once."""
+    ranked = top_per_group(rates, ["year"], _ranking_order(category), k).orderBy("year", "place")
+    return ranked.drop("place").withColumn("performance_category", F.lit(category))
 
 
-def ranking_by_year(tables: Tables, years: Sequence[int], category: str, k: int) -> DataFrame:
-    """The ``BEST`` or ``WORST`` list for several years at once."""
-    rates = _rates_by_name(tables, years, category)
-    ranked = top_per_group(rates, ["year"], _ranking_order(category), k)
-    return ranked.orderBy("year", "place").drop("place")
+def _ranking(tables: Tables, year: int, category: str, k: int) -> DataFrame:
+    rates = rates_by_name(totals_of_years(tables, [year]), tables["loan"]).drop("year")
+    ranked = rates.orderBy(*_ranking_order(category)).limit(k)
+    return ranked.withColumn("performance_category", F.lit(category))
+
+
+def _ranking_order(category: str) -> list[Column]:
+    rate = without_noise("avg_loan_repayment_rate")
+    return [rate.desc() if category == BEST else rate.asc(), F.asc_nulls_last("institution_name")]
 
 
 def best_loan_repayment(
@@ -56,8 +51,7 @@ def best_loan_repayment(
 
     Institutions that share a name are ranked as one. Ties go to the lower name.
     """
-    rates = _rates_by_name(open_tables(spark, source), [year], BEST)
-    return rates.drop("year").orderBy(*_ranking_order(BEST)).limit(k)
+    return _ranking(open_tables(spark, source), year, BEST, k)
 
 
 def worst_loan_repayment(
@@ -67,5 +61,4 @@ def worst_loan_repayment(
 
     Rates of 0 stand for unreported figures and do not count.
     """
-    rates = _rates_by_name(open_tables(spark, source), [year], WORST)
-    return rates.drop("year").orderBy(*_ranking_order(WORST)).limit(k)
+    return _ranking(open_tables(spark, source), year, WORST, k)

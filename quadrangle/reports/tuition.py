@@ -31,10 +31,20 @@ def tuition_means() -> list[Column]:
     return [mean_from_totals(fee).alias(name) for fee, name in _MEANS.items()]
 
 
-def region_class_totals(tuition: DataFrame, institution: DataFrame) -> DataFrame:
-    """Totals per year, region and basic classification. Nulls form groups."""
-    placed = tuition_totals(tuition).join(institution, "opeid", "left")
-    return placed.groupBy(*REGION_CLASS).agg(*summed_totals())
+def institution_totals(tuition: DataFrame, institution: DataFrame) -> DataFrame:
+    """``tuition_totals`` with the name and codes of each opeid's institution, or else nulls."""
+    attributes = institution.select("opeid", "instnm", "control", "region", "c21basic")
+    return tuition_totals(tuition).join(attributes, "opeid", "left")
+
+
+def totals_of_years(tables: Tables, years: Sequence[int]) -> DataFrame:
+    """The ``institution_totals`` of some years, from which all the yearly summaries start."""
+    return institution_totals(tables["tuition"].where(in_years(years)), tables["institution"])
+
+
+def region_class_totals(totals: DataFrame) -> DataFrame:
+    """``institution_totals`` summed per year, region and classification. Nulls form groups."""
+    return totals.groupBy(*REGION_CLASS).agg(*summed_totals())
 
 
 def region_class_report(totals: DataFrame) -> DataFrame:
@@ -48,10 +58,9 @@ def region_class_report(totals: DataFrame) -> DataFrame:
     )
 
 
-def region_class_by_year(tables: Tables, years: Sequence[int]) -> DataFrame:
-    """``tuition_by_region_class`` for several years at once."""
-    totals = region_class_totals(tables["tuition"].where(in_years(years)), tables["institution"])
-    ordered = totals.orderBy(*map(F.asc_nulls_last, REGION_CLASS))
+def region_class_by_year(totals: DataFrame) -> DataFrame:
+    """``tuition_by_region_class`` for all the years in ``institution_totals`` at once."""
+    ordered = region_class_totals(totals).orderBy(*map(F.asc_nulls_last, REGION_CLASS))
     return region_class_report(ordered).drop("tuition_rows")
 
 
@@ -59,7 +68,7 @@ def tuition_by_region_class(
     spark: SparkSession, source: Source, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """One year's mean in-state and out-of-state tuition by region and basic classification."""
-    return region_class_by_year(open_tables(spark, source), [year]).drop("year")
+    return region_class_by_year(totals_of_years(open_tables(spark, source), [year])).drop("year")
 
 
 def tuition_cube(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """Deliveries that are kept in a table, one whole file per row, turned back into files."""
 
+import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,15 +26,19 @@ def unpack(archive: DataFrame, location: str | None = None, subfolder: Column |
     """Have the executors write each row's ``content`` to a shared folder, and return its path."""
     spark = archive.sparkSession
     folder = Folder(spark.sparkContext, location or scratch_location(spark, "deliveries")).create()
-    uri = folder.uri
+    # Arrow knows S3 under another scheme than Hadoop does.
+    uri = re.sub("^s3[an]:", "s3:", folder.uri)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for inner, name, content in zip(*batch.columns):
+                # Readers ignore the draft, so a second attempt of this task disturbs none.
+                draft = f"{root}/{inner}/_{uuid.uuid4().hex}"
                 system.create_dir(f"{root}/{inner}")
-                with system.open_output_stream(f"{root}/{inner}/{name}") as file:
+                with system.open_output_stream(draft) as file:
                     file.write(content.as_buffer())
+                system.move(draft, f"{root}/{inner}/{name}")
             yield batch.select(["stored_name"])
 
     subfolder = F.lit("files") if subfolder is None else subfolder

@@ -47,13 +47,6 @@ class Folder:
         self._system.mkdirs(self._root)
         return self
 
-    def temporary_child(self, label: str) -> str:
-        """Make a new folder inside this one that goes away when the application ends."""
-        child = self._path(self._root, f"{label}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return child.toString()
-
     def contains(self, name: str) -> bool:
         """True if a file or folder of this name is there."""
         return self._system.exists(self._path(self._root, name))
@@ -81,3 +74,17 @@ class Folder:
         old, new = (self._path(self._root, n) for n in (name, new_name))
         if self._system.exists(new) or not self._system.rename(old, new):
             raise FileExistsError(f"could not create {self.location}/{new_name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a name of its own. It goes away at the latest with the application."""
+
+    def __init__(self, context: SparkContext, parent: str) -> None:
+        super().__init__(context, f"{parent}/quadrangle-{uuid.uuid4().hex}")
+        self.create()
+        self._system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Delete the folder now, with everything in it."""
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)

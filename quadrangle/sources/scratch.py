@@ -2,25 +2,52 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.sources.folders import Folder, write_table
+from quadrangle.sources.folders import TemporaryFolder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there.
+
+    Besides cutting the lineage, a Parquet table gives later steps column pruning and a true size,
+    by which joins decide whether they may broadcast.
+    """
+    return write_table(rows, scratch_location(rows.sparkSession, "step"))
+
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
-    return f"{_application_folder(context, shared)}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space of a block when it ends, as a long-running application must.
+
+    DataFrames that were made inside the block cannot be used after it.
+    """
+    folder = TemporaryFolder(spark.sparkContext, _shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -28,15 +55,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@cache
-def _application_folder(context: SparkContext, shared: str) -> str:
-    return Folder(context, shared).temporary_child("quadrangle")
-
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there.
 
-    Besides cutting the lineage, a Parquet table gives later steps column pruning and a true size,
-    by which joins decide whether they may broadcast.
-    """
-    return write_table(rows, scratch_location(rows.sparkSession, "step"))
+@cache
+def _application_folder(context: SparkContext, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(context, shared)

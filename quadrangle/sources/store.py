@@ -179,8 +179,8 @@ class Store(Mapping[str, DataFrame]):
         folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
         written = write_table(table.conform(rows), f"{self.location}/{folder}", table.partition_by)
         last_id = table.last_id
-        if last_id is not None:
-            last_id = max(last_id, written.agg(F.max(id_column(name))).first()[0] or 0)
+        if name in FACT_TABLES and (replaces or last_id is not None):
+            last_id = max(last_id or 0, written.agg(F.max(id_column(name))).first()[0] or 0)
         earlier = () if replaces else table.folders
         return dataclasses.replace(table, folders=(*earlier, folder), last_id=last_id)
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrangle.extracts.records import has, typed_records
+from quadrangle.extracts.records import typed_records
 from quadrangle.extracts.screening import directory_updates
+from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.merge import MergeRule, merge, net_changes
 from quadrangle.operators.ordering import first_per_key

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.reports.trends import same_year_totals, yearly_trend
-from quadrangle.reports.tuition import REGION_CLASS, region_class_report, region_class_totals
+from quadrangle.reports.tuition import (
+    REGION_CLASS,
+    institution_totals,
+    region_class_report,
+    region_class_totals,
+)
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables
 from quadrangle.streaming.replay import Replay
@@ -18,15 +23,15 @@ TREND_REPORT = "live_tuition_repayment_trend"
 def start_region_class_report(
     tuition: DataFrame, institution: DataFrame, store_location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep mean tuition by year, region and classification current, from running sums and counts."""
+    """Keep mean tuition by year, region and classification current, from running totals."""
 
     def update(store: Store, batch: DataFrame) -> Store:
-        added = region_class_totals(batch, institution)
+        added = region_class_totals(institution_totals(batch, institution))
         draft = add_totals(store, REGION_CLASS_TOTALS, added, list(REGION_CLASS))
         report = region_class_report(draft[REGION_CLASS_TOTALS])
         return draft.write(replace={REGION_CLASS_REPORT: report})
 
-    totals = region_class_totals(tuition, institution)
+    totals = region_class_totals(institution_totals(tuition, institution))
     tables = {
         REGION_CLASS_TOTALS: Table.like(totals),
         REGION_CLASS_REPORT: Table.like(region_class_report(totals)),
@@ -52,7 +57,7 @@ def start_repayment_trend(
     """Keep the yearly tuition and repayment trend current from two independent streams.
 
     Partners can arrive any time apart, so a join of the streams would keep every row forever. One
-    aggregation of both keeps six numbers per opeid and year, from which each batch renews the trend.
+    aggregation of both keeps six numbers per opeid and year, from which the trend is renewed.
     """
     totals = same_year_totals(tuition, loan)
     return start_updates(

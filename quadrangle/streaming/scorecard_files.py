@@ -34,10 +34,11 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 
 
 def start_file_loads(
+    spark: SparkSession,
     inbox: str,
-    institution: DataFrame,
     store_location: str,
     *,
+    institution: DataFrame | None = None,
     arrivals: DataFrame | None = None,
     interval: str | None = None,
     files_per_batch: int = 10_000,
@@ -46,21 +47,22 @@ def start_file_loads(
 
     Files must appear whole, for example by a rename. Every file gets a row in
     ``scorecard_file_log``, and records that are invalid or have no institution go to
-    ``scorecard_quarantine``.
+    ``scorecard_quarantine``. Unless ``institution`` is given, each batch uses the store's own.
     """
 
     def load(store: Store, arrived: DataFrame) -> Store:
         delivered = parse_csv_files(arrived, _new_empty_files(store, inbox), arrivals)
         records = materialize(screening.accepted_file_records(delivered))
-        judged = screening.with_verdict(records, institution)
-        facts = screening.loadable(with_fact_ids(judged, store))
+        known = store["institution"] if institution is None else institution
+        judged = screening.with_verdict(with_fact_ids(records, store), known)
+        facts = screening.loadable(judged)
         reports = {
             "scorecard_quarantine": screening.quarantined(judged, SCORECARD),
             FILE_LOG: _file_log(delivered.files, judged),
         }
         return store.write(append=dict.fromkeys(FACT_TABLES, facts) | reports)
 
-    files = institution.sparkSession.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    files = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
     files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     stream = file_contents(files.load(inbox))
     tables = {name: Table.declared(name) for name in FACT_TABLES} | {FILE_LOG: Table(_LOG_COLUMNS)}
@@ -99,6 +101,8 @@ def stream_scorecard_files(
     archive, institution = tables["scorecard_files"], tables["institution"]
     inbox, arrivals = replay.files(archive), arrivals_of(archive)
     store = replay.run(
-        lambda: start_file_loads(inbox, institution, replay.location, arrivals=arrivals)
+        lambda: start_file_loads(
+            spark, inbox, replay.location, institution=institution, arrivals=arrivals
+        )
     )
     return store[FILE_LOG].drop("location", "refusal")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quadrangle.sources.scratch import scratch_scope
 from quadrangle.sources.store import Store, Table
 
 
@@ -31,7 +32,8 @@ def start_updates(
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = Store.open(batch.sparkSession, store_location)
         if batch_id > current.progress.get(name, -1):
-            update(current, batch).publish({name: batch_id})
+            with scratch_scope(batch.sparkSession):
+                update(current, batch).publish({name: batch_id})
         else:
             # The output is already there, but stateful operators must still see the batch.
             batch.write.format("noop").mode("append").save()

@@ -60,7 +60,7 @@ def _stored(column: str, kind: str, number: Decimal):
 
 
 def typed(record: dict, extract: Extract) -> dict:
-    """A record with typed cells, its ``year``, and the sets of ``missing`` and ``invalid`` cells."""
+    """A typed record with its ``year`` and the sets of its ``missing`` and ``invalid`` cells."""
     judged = {column: judge_cell(column, record[column], extract) for column in extract.columns}
     return record | {
         **{column: value for column, (value, _) in judged.items()},
@@ -156,7 +156,8 @@ def load_directory(folder: str) -> list[dict]:
     campuses, holders = _institutions(folder)
     filed = {row["opeid"] for table in schema.FACT_TABLES for row in read_table(folder, table)}
     pinned = {u: row["opeid"] for u, row in campuses.items() if row["opeid"] in filed - {None}}
-    records = [typed(r, DIRECTORY) for f in delivered_files(folder, DIRECTORY) for r in f["records"]]
+    files = delivered_files(folder, DIRECTORY)
+    records = [typed(record, DIRECTORY) for file in files for record in file["records"]]
     valid = [r for r in records if not r["missing"] & set(schema.IDS) and not r["invalid"]]
     for record in first_per_file(valid, "unitid"):
         unitid, opeid = record["unitid"], record["opeid"]

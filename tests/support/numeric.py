@@ -12,8 +12,8 @@ def brute_force_neighbors(ids, coordinates, k, max_distance=math.inf) -> list[di
         order = np.lexsort((ids, distances.round(9)))
         nearest = order[(ids[order] != own) & (distances[order] <= max_distance)][:k]
         pairs += [
-            {"id": int(own), "neighbor_id": int(ids[i]), "distance": float(distances[i]), "place": n}
-            for n, i in enumerate(nearest, start=1)
+            dict(id=int(own), neighbor_id=int(ids[i]), distance=float(distances[i]), place=place)
+            for place, i in enumerate(nearest, start=1)
         ]
     return pairs
 

@@ -59,7 +59,10 @@ _FILE_NAMES = {
         *("MERGED2023_24_[x]+%41.csv", "_MERGED2019_20_MERGED2001_02_.csv", "MERGED2018_19_b.csv"),
         *("MERGED2022_23_PP.csv", "MERGED2023_PP.csv"),
     ],
-    "directory": ["hd2019.csv", "HD_2021.csv", "hd 2024.csv", "hd20221_rv0001.csv", "directory.csv"],
+    "directory": [
+        *("hd2019.csv", "HD_2021.csv", "hd 2024.csv"),
+        *("hd20221_rv0001.csv", "directory.csv"),
+    ],
 }
 
 
@@ -87,7 +90,8 @@ def _value(chance: random.Random, column: str):
     if column == "instnm":
         return chance.choice(_NAMES)
     if column == "latitude":
-        return Decimal(chance.choice(["40", "40", "40", "40.1", "39.9", "-70.2", "90", "12345678.5"]))
+        degrees = ["40", "40", "40", "40.1", "39.9", "-70.2", "90", "12345678.5"]
+        return Decimal(chance.choice(degrees))
     if column == "longitud":
         return Decimal(chance.choice(["179.9", "-179.9", "180", "-180", "179.8", "-70.2", "181"]))
     if column in schema.DOMAINS:

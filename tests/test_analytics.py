@@ -40,7 +40,8 @@ def figures_with(folder, measures):
 
 def profiles(folder):
     unitids = {row["opeid"]: row["unitid"] for row in model.read_table(folder, "institution")}
-    latest = {unitids[o]: v for (o, y), v in figures_with(folder, peers.PROFILE).items() if y == 2022}
+    known = figures_with(folder, peers.PROFILE)
+    latest = {unitids[opeid]: values for (opeid, year), values in known.items() if year == 2022}
     ids = sorted(latest)
     values = np.array([[latest[unitid][measure] for measure in peers.PROFILE] for unitid in ids])
     return np.array(ids), (values - values.mean(axis=0)) / values.std(axis=0) if ids else values
@@ -89,8 +90,12 @@ def test_earnings_follow_least_squares_on_earlier_years(spark, data):
     scale = inputs.max(axis=0, initial=1)
     weights = np.linalg.lstsq(inputs / scale, [values[label] for values in training])[0] / scale
     expected = [
-        {"opeid": o, "actual_earnings": v.get(label), "predicted_earnings": float(design(v) @ weights)}
-        for (o, year), v in known.items()
+        {
+            "opeid": opeid,
+            "actual_earnings": values.get(label),
+            "predicted_earnings": float(design(values) @ weights),
+        }
+        for (opeid, year), values in known.items()
         if year == 2022
     ]
     assert_same_rows(outcomes.earnings_regression(spark, data), expected)
@@ -111,7 +116,9 @@ def test_imputation_beats_control_means_without_seeing_the_held_out_rates(spark,
     baseline = f"""
         WITH known AS (FROM loan LEFT JOIN institution USING (opeid) WHERE {RATE} > 0)
         SELECT sqrt(avg(pow({RATE} - mean, 2)))
-        FROM (SELECT *, avg({RATE}) FILTER (year < 2022) OVER (PARTITION BY control) AS mean FROM known)
+        FROM (
+            SELECT *, avg({RATE}) FILTER (year < 2022) OVER (PARTITION BY control) AS mean
+            FROM known)
         WHERE year = 2022"""
     estimated = outcomes.impute_missing_repayment(spark, sample)
     error = estimated.selectExpr("sqrt(avg(pow(actual_rate - estimated_rate, 2)))").first()[0]
@@ -148,7 +155,8 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     def estimate(tuition):
         institution = spark.range(0).selectExpr("id AS opeid", "0 AS region")
         tables = {"tuition": tuition, "institution": institution}
-        return dict(estimates.approx_distinct_institutions(spark, tables)["year", "approx_opeids"].collect())
+        estimated = estimates.approx_distinct_institutions(spark, tables)
+        return dict(estimated.select("year", "approx_opeids").collect())
 
     tuition = spark.range(300_000).selectExpr("id % 150001 AS opeid", "int(id % 2) AS year")
     once = estimate(tuition)

@@ -25,16 +25,18 @@ def named(rows, *columns):
 
 def random_file(chance, style):
     pieces = ["a", "é", " ", ",", '"', '"', "\n", "\n", "\r\n", "xyz"]
-    lines = [
-        ["".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(chance.randint(0, 4))]
-        for _ in range(25)
-    ]
+
+    def cell():
+        return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
+
+    lines = [[cell() for _ in range(chance.randint(0, 4))] for _ in range(25)]
     lines.insert(9, ["long", "no quote on this line\n" * 12, "end"])
     content = csv_bytes([["A", "B", "C"], *lines], style)
     return content + b'\n5" disk,x"y,"q"rest\n1,"2\n2",3\n'
 
 
-@pytest.mark.parametrize("block_bytes", [61, 12_000, 2**20])
+# All files are split, about half of them count as large, or all are read whole.
+@pytest.mark.parametrize("block_bytes", [61, 10_000, 2**20])
 def test_records_do_not_depend_on_where_files_are_split(spark, configured, tmp_path, block_bytes):
     chance = random.Random(block_bytes)
     files = {f"{style}.csv": random_file(chance, style) for style in range(6)}

@@ -37,7 +37,9 @@ def test_manifest_describes_every_file(spark, data):
             "byte_count": len(file["content"]),
             "record_count": len(file["records"]),
             "missing_columns": ",".join(file["lacking"]),
-            "extra_columns": ",".join(sorted({*file["header"]} - {*map(str.upper, extract.columns)})),
+            "extra_columns": ",".join(
+                sorted({*file["header"]} - {*map(str.upper, extract.columns)})
+            ),
         }
         for extract in (SCORECARD, DIRECTORY)
         for file in model.delivered_files(data, extract)

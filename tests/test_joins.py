@@ -18,7 +18,8 @@ def many_tasks(configured, large_scale):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, large_scale, how):
-    rows, table = skewed(spark, "row", 3000), spark.range(300).selectExpr("id AS key", "-id AS value")
+    rows = skewed(spark, "row", 3000)
+    table = spark.range(300).selectExpr("id AS key", "-id AS value")
     assert_same_rows(lookup(rows, table, "key", how, row_key="row"), rows.join(table, "key", how))
 
 

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 
 from quadrangle.plans import appends, directory_load, rebuild, repairs, resumable_load
-from quadrangle.plans.fact_ids import assign_surrogate_ids, with_fact_ids
+from quadrangle.plans.compaction import compact_store
+from quadrangle.plans.fact_ids import assign_surrogate_ids, last_ids, with_fact_ids
 from quadrangle.plans.scorecard_load import load_scorecard, load_scorecard_files
 from quadrangle.plans.store_setup import create_tables, with_empty_tables
 from quadrangle.quality.store_rules import StoreRuleError
@@ -63,10 +64,12 @@ def test_scorecard_load(spark, data, target):
 
 def test_files_on_disk_become_a_store(spark, tmp_path, target):
     header = [column.upper() for column in SCORECARD.columns]
-    first = [["1", "0100", "Main"], ["2", "0100", "Branch"], ["3", "NULL", "Gone"], ["4", "400", ""]]
+    first = [[1, "0100", "Main"], [2, "0100", "Branch"], [3, "NULL", "Gone"], [4, "400", ""]]
     (tmp_path / "MERGED2018_19_PP.csv").write_bytes(csv_bytes([header, *first]))
     (tmp_path / "MERGED2019_20_PP.csv").write_bytes(csv_bytes([header, ["2", "100", "Branch"]]))
-    (tmp_path / "hd2019.csv").write_bytes(b"UNITID,OPEID,INSTNM,FIPS\n1,100,Jos\xe9,6\n5,100,Other,\n")
+    (tmp_path / "hd2019.csv").write_bytes(
+        b"UNITID,OPEID,INSTNM,FIPS\n1,100,Jos\xe9,6\n5,100,Other,\n"
+    )
     (tmp_path / "hd2020.csv").write_bytes(b"UNITID,OPEID,INSTNM\n1,101,Moved\n")
     with_empty_tables(Store.open(spark, target)).publish()
 
@@ -78,7 +81,8 @@ def test_files_on_disk_become_a_store(spark, tmp_path, target):
     (set_aside,) = result.store["scorecard_quarantine"].collect()
     assert (set_aside.record_no, set_aside.problems) == (4, {"instnm": ("required", None)})
 
-    store = directory_load.load_directory_files(spark, f"{tmp_path}/hd*", target, model.LOAD_DATE).store
+    paths = f"{tmp_path}/hd*"
+    store = directory_load.load_directory_files(spark, paths, target, model.LOAD_DATE).store
     campus = store["institution"].select("opeid", "instnm", "fips", "created_at", "updated_at")
     assert tuples_of(campus) == [(100, "José", 6, None, model.LOAD_DATE)]
     reasons = store["directory_quarantine"].select("unitid", "reason")
@@ -128,12 +132,44 @@ def test_far_apart_row_ids_do_not_exhaust_the_fact_ids(spark):
     assert tuples_of(numbered) == [(-(2**63), 8), (0, 9), (2**63 - 1, 10)]
 
 
+def test_widely_scattered_row_ids_are_renumbered_in_order(spark):
+    records = spark.range(1000).selectExpr("id", "shiftleft(id - 500, 50) AS row_id")
+    numbered = with_fact_ids(records, {"loan": spark.range(8).toDF("loan_id")}, ["loan"])
+    assert tuples_of(numbered.select("id", "loan_id")) == [(i, i + 8) for i in range(1000)]
+
+
+def test_a_store_knows_its_last_ids_and_never_gives_one_out_again(spark, odd_folder, target):
+    highest = max(row["loan_id"] for row in model.read_table(odd_folder, "loan"))
+    copy = Store.open(spark, odd_folder).copy_to(target)
+    copy = copy.write(append={"loan": spark.range(-99, -98).toDF("loan_id")})
+    assert last_ids(copy, ["loan"]) == {"loan": highest}
+
+    copy.write(replace={"loan": copy["loan"]}).write(replace={"loan": spark.range(0)}).publish()
+    assert last_ids(Store.open(spark, target), ["loan"]) == {"loan": highest}
+
+
+def test_compaction_merges_pieces_and_changes_no_row(spark, data, target):
+    store = Store.open(spark, data).copy_to(target)
+    for number in (-1000, -1001):
+        piece = spark.range(number, number + 1).toDF("loan_id")
+        store = store.write(append={"loan": piece, "notes": piece}).publish()
+
+    report = compact_store(spark, target, target)
+    compacted, pieces = Store.open(spark, target), {"loan": 3, "notes": 2}
+    names = sorted([*STORE_TABLES, "notes"])
+    assert tuples_of(report) == [(name, pieces.get(name, 1), store[name].count()) for name in names]
+    for name in names:
+        assert len(compacted.tables[name].folders) == 1
+        assert_same_rows(compacted[name], store[name])
+
+
 def test_a_table_takes_a_file_whole_or_not_at_all(spark, data, target):
     report = appends.append_all_or_nothing(spark, data, target)
     assert_as_defined(report, data, "append_all_or_nothing")
     reported = Counter()
     for row in rows_of(report):
-        reported[row["table_name"], model.file_year(row["file_path"], SCORECARD)] += row["appended_rows"]
+        year = model.file_year(row["file_path"], SCORECARD)
+        reported[row["table_name"], year] += row["appended_rows"]
     store = Store.open(spark, target)
     assert reported == Counter(
         (table, row["year"]) for table in FACT_TABLES for row in added_rows(store, data, table)

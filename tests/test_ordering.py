@@ -7,8 +7,9 @@ from tests.support.compare import assert_same_rows, physical_plan, tuples_of
 
 def scores(spark):
     """Groups of very different sizes, one of them null, with many tied values."""
-    group = "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 9 THEN id WHEN id % 7 <> 0 THEN id % 5 END AS grp"
-    return spark.range(2001).selectExpr("id", group, "double(pmod(hash(id), id % 3 * 400 + 1)) AS v")
+    group = "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 9 THEN id WHEN id % 7 <> 0 THEN id % 5 END"
+    value = "double(pmod(hash(id), id % 3 * 400 + 1))"
+    return spark.range(2001).selectExpr("id", f"{group} AS grp", f"{value} AS v")
 
 
 def test_positions_have_no_gaps_however_the_rows_are_split(spark, large_scale):

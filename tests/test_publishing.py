@@ -1,11 +1,12 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quadrangle.definitions import sql_definition
 from quadrangle.plans.dashboard import dashboard_refresh, read_report
-from quadrangle.plans.database_export import jdbc_source_sink
+from quadrangle.plans.databases import jdbc_source_sink
 from quadrangle.sources.jdbc import embedded_database
 from quadrangle.sources.store import Store
-from tests.support.compare import assert_as_defined, assert_same_rows, run_sql
+from tests.support.compare import assert_as_defined, assert_same_rows, run_sql, tuples_of
 
 
 def test_the_dashboard_holds_every_report(spark, data, target):
@@ -32,4 +33,19 @@ def test_a_second_export_replaces_the_first(spark, odd):
     expected = run_sql(odd, sql_definition("jdbc_source_sink"))
     with embedded_database(spark, connections=3) as database:
         for batch_size in (100, 7):
-            assert_same_rows(jdbc_source_sink(spark, odd, database, batch_size=batch_size), expected)
+            listing = jdbc_source_sink(spark, odd, database, batch_size=batch_size)
+            assert_same_rows(listing, expected)
+
+
+def test_rows_that_a_repeated_task_has_doubled_are_written_anew(spark, monkeypatch):
+    write, extra_modes = DataFrameWriter.jdbc, ["append"]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if extra_modes:
+            write(writer, url, table, extra_modes.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    with embedded_database(spark) as database:
+        database.write(spark.range(3), "numbers", batch_size=2)
+        assert tuples_of(database.read(spark, "SELECT * FROM numbers", "id")) == [(0,), (1,), (2,)]

@@ -35,6 +35,23 @@ def test_fanout_products_are_exact_beyond_64_bits(spark):
     assert audits.join_fanout_audit(spark, tables).first().overview_rows == rows**3 > 2**63
 
 
+def test_gaps_are_found_over_the_longest_range_of_years(spark, tmp_path):
+    tables = {
+        "institution": [{"unitid": 1, "opeid": 100, "instnm": "A"}],
+        "loan": [{"opeid": 100, "year": year} for year in (1969, 1971, 2030, 2032)],
+        "faculty": [{"opeid": 100, "year": 2031}],
+    }
+    folder = write_tables(tmp_path, tables)
+    gaps = audits.fact_coverage_gaps(spark, folder, 1970, 2031).where("table_name = 'loan'")
+    assert tuples_of(gaps.select("first_year", "last_year", "present_elsewhere")) == [
+        (1970, 1970, False),
+        (1972, 2029, False),
+        (2031, 2031, True),
+    ]
+    with pytest.raises(ValueError, match="62 years"):
+        audits.fact_coverage_gaps(spark, folder, 1970, 2032)
+
+
 def test_a_sound_store_breaks_no_rule(spark, sample):
     assert {row.offending_rows for row in audit_store_rules(spark, sample).collect()} == {0}
 

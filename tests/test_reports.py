@@ -48,7 +48,8 @@ def test_report(spark, data, report):
 def test_a_year_in_a_store_is_read_from_its_partition_alone(spark, sample, target):
     create_tables(spark, sample, target)
     report = tuition.tuition_by_region_class(spark, target, year=2021)
-    (scan,) = [line for line in physical_plan(report).splitlines() if "FileScan" in line and "fee" in line]
+    steps = physical_plan(report).splitlines()
+    (scan,) = [step for step in steps if "FileScan" in step and "fee" in step]
     assert "= 2021)]" in scan.partition("PartitionFilters")[2] and "costt4" not in scan
     assert_same_rows(report, tuition.tuition_by_region_class(spark, sample, year=2021))
 

@@ -4,7 +4,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from quadrangle.sources import scratch
 from quadrangle.sources.store import ConcurrentWriteError, Store, Table
 from tests.support.compare import tuples_of
 
@@ -13,6 +12,11 @@ def salaries(spark, *rows):
     return spark.createDataFrame(list(rows), "faculty_id bigint, year int")
 
 
+def with_one_row(spark, location):
+    draft = Store.open(spark, location).write(append={"faculty": salaries(spark, (1, 2019))})
+    return draft.publish()
+
+
 def ids(store):
     return [row_id for (row_id,) in tuples_of(store["faculty"].select("faculty_id"))]
 
@@ -26,7 +30,7 @@ def test_appends_keep_the_full_schema_and_null_years(spark, target):
 
 
 def test_a_draft_is_invisible_and_an_open_state_never_changes(spark, target):
-    first = Store.open(spark, target).write(append={"faculty": salaries(spark, (1, 2019))}).publish()
+    first = with_one_row(spark, target)
     draft = first.write(replace={"faculty": first["faculty"].selectExpr("5 AS faculty_id")})
     assert (ids(draft), ids(Store.open(spark, target))) == ([5], [1])
     draft.publish()
@@ -34,7 +38,7 @@ def test_a_draft_is_invisible_and_an_open_state_never_changes(spark, target):
 
 
 def test_a_failed_write_changes_no_table(spark, target):
-    store = Store.open(spark, target).write(append={"faculty": salaries(spark, (1, 2019))}).publish()
+    store = with_one_row(spark, target)
     failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS loan_id")
     with pytest.raises((PySparkException, Py4JJavaError)):
         store.write(append={"faculty": salaries(spark, (2, 2019)), "loan": failing}).publish()
@@ -58,28 +62,13 @@ def test_the_latest_version_is_found(spark, target):
 
 
 def test_a_copy_changes_apart_from_its_origin(spark, tmp_path):
-    origin = Store.open(spark, tmp_path / "origin [1]")
-    origin = origin.write(append={"faculty": salaries(spark, (1, 2019))}).publish()
+    origin = with_one_row(spark, tmp_path / "origin [1]")
     copy = origin.copy_to(tmp_path / "copy").write(append={"faculty": salaries(spark, (2, 2020))})
     assert (ids(copy.publish()), ids(Store.open(spark, origin.location))) == ([1, 2], [1])
 
 
 def test_a_store_works_from_another_place(spark, target, tmp_path):
-    Store.open(spark, target).write(append={"faculty": salaries(spark, (1, 2019))}).publish()
+    with_one_row(spark, target)
     elsewhere = Store.open(spark, shutil.copytree(target, tmp_path / "elsewhere"))
     assert all("elsewhere" in path for path in elsewhere["faculty"].inputFiles())
     assert ids(elsewhere) == [1]
-
-
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    files = scratch.materialize(spark.range(5)).inputFiles()
-    assert files and all(shared.removeprefix("file:") in path for path in files)
-
-
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
-        scratch.scratch_location(spark, "step")

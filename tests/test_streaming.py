@@ -32,7 +32,8 @@ def test_each_arriving_file_is_appended_once(spark, data, target):
         is_loaded = file["year"] and not file["lacking"]
         records = [model.typed(record, SCORECARD) for record in file["records"] if is_loaded]
         dropped = sum("opeid" in record["missing"] for record in records)
-        added = [r | model.measures(r) for r in records if not r["invalid"] and r["opeid"] in opeids]
+        loadable = [r for r in records if not r["invalid"] and r["opeid"] in opeids]
+        added = [record | model.measures(record) for record in loadable]
         facts += added
         log.append(
             {
@@ -56,7 +57,9 @@ def test_each_arriving_file_is_appended_once(spark, data, target):
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
-def test_a_batch_that_crashed_counts_once(spark, tmp_path, target, monkeypatch, crash_after_publishing):
+def test_a_batch_that_crashed_counts_once(
+    spark, tmp_path, target, monkeypatch, crash_after_publishing
+):
     inbox, publish = str(tmp_path / "inbox"), Store.publish
 
     def deliver_and_run(first, last):
