@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and streams run the same wide projections again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every restart of a stream would compile them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing wide plans in full, and tracing where each column was made, slows short steps.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

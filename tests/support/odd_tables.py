@@ -75,10 +75,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def odd_tables(seed: int) -> dict[str, list[dict]]:
+def odd_tables(seed: int, orphans: bool = True) -> dict[str, list[dict]]:
+    """The ten tables. With ``orphans``, some facts are filed under opeids that no campus has."""
     chance = random.Random(seed)
     tables = {"institution": _institutions(chance)}
-    tables |= {table: _facts(chance, table) for table in schema.FACT_TABLES}
+    tables |= {table: _facts(chance, table, orphans) for table in schema.FACT_TABLES}
     for extract in (SCORECARD, DIRECTORY):
         tables[f"{extract.name}_rows"] = _record_rows(chance, extract)
         tables[f"{extract.name}_files"] = _files(chance, extract)
@@ -122,9 +123,9 @@ def _institutions(chance: random.Random) -> list[dict]:
     ]
 
 
-def _facts(chance: random.Random, table: str) -> list[dict]:
+def _facts(chance: random.Random, table: str, orphans: bool) -> list[dict]:
     # Four stored opeids have no facts, and one has nothing but nulls.
-    opeids = [*_STORED_OPEIDS[:20], *_STORED_OPEIDS[25:], None]
+    opeids = [*_STORED_OPEIDS[:20], *_STORED_OPEIDS[25:], None, *([11, 12] if orphans else [])]
     rows = [
         _row(chance, schema.FACT_MEASURES[table])
         | {

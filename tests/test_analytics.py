@@ -41,7 +41,7 @@ def figures_with(folder, measures):
 def profiles(folder):
     unitids = {row["opeid"]: row["unitid"] for row in model.read_table(folder, "institution")}
     known = figures_with(folder, peers.PROFILE)
-    latest = {unitids[opeid]: values for (opeid, year), values in known.items() if year == 2022}
+    latest = {unitid: known[o, 2022] for o, unitid in unitids.items() if (o, 2022) in known}
     ids = sorted(latest)
     values = np.array([[latest[unitid][measure] for measure in peers.PROFILE] for unitid in ids])
     return np.array(ids), (values - values.mean(axis=0)) / values.std(axis=0) if ids else values

@@ -7,12 +7,13 @@ import pytest
 
 from quadrangle.cli import main
 from quadrangle.jobs import all_jobs
+from quadrangle.quality.store_rules import StoreRuleError
 from quadrangle.schema import SCORECARD, STORE_TABLES
 from quadrangle.sources.jdbc import embedded_database
 from quadrangle.sources.store import Store
 from tests.support import model
 from tests.support.compare import assert_same_rows, tuples_of
-from tests.support.odd_tables import csv_bytes
+from tests.support.odd_tables import csv_bytes, odd_tables, write_tables
 
 NAME = 'The "Old", Hall '
 
@@ -57,12 +58,21 @@ def test_an_existing_store_is_never_emptied(spark, target):
         main(["init", target])
 
 
-def test_a_store_goes_through_a_database_unchanged(spark, odd_folder, target):
+def test_a_database_that_breaks_a_rule_is_not_imported(spark, odd_folder, target):
     with embedded_database(spark) as database:
         main(["export-database", odd_folder, database.url])
+        with pytest.raises(StoreRuleError, match="foreign_key"):
+            main(["import-database", target, database.url])
+    assert not Store.open(spark, target)
+
+
+def test_a_store_goes_through_a_database_unchanged(spark, tmp_path, target):
+    folder = write_tables(tmp_path, odd_tables(seed=1, orphans=False))
+    with embedded_database(spark) as database:
+        main(["export-database", folder, database.url])
         main(["import-database", target, database.url])
     for table in STORE_TABLES:
-        assert_same_rows(Store.open(spark, target)[table], model.read_table(odd_folder, table))
+        assert_same_rows(Store.open(spark, target)[table], model.read_table(folder, table))
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
