@@ -18,7 +18,15 @@ from quadrangle.plans.appends import writable_columns
 from quadrangle.plans.fact_ids import with_fact_ids
 from quadrangle.plans.scorecard_load import LoadResult
 from quadrangle.plans.upserts import DIRECTORY_BY_UNITID
-from quadrangle.schema import DIRECTORY, FACT_KEY, FACT_MEASURES, FACT_TABLES, MEASURES, id_column
+from quadrangle.schema import (
+    DIRECTORY,
+    FACT_KEY,
+    FACT_MEASURES,
+    FACT_TABLES,
+    IDS,
+    MEASURES,
+    id_column,
+)
 from quadrangle.sources.archives import arrivals_of, read_archive, unpack
 from quadrangle.sources.csv_files import CsvFiles, read_csv_files
 from quadrangle.sources.scratch import materialize
@@ -68,8 +76,7 @@ def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> DataFrame:
 def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
     """Add a ``verdict`` that says whether each record may give its campus the opeid it names."""
     stored = store["institution"]
-    filed_under = stack(store[table].select("opeid") for table in FACT_TABLES).distinct()
-    in_use = stored.join(filed_under, "opeid", "left_semi").selectExpr("unitid", "opeid AS in_use")
+    in_use = _replaced_but_in_use(updates, store).selectExpr("unitid", "opeid AS in_use")
     verdict = (
         F.when(F.expr("owner <> unitid"), "opeid_taken")
         .when(F.expr("in_use <> opeid"), "would_orphan_facts")
@@ -79,6 +86,18 @@ def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
     return lookup(claims, in_use, "unitid", row_key="row_id").withColumn("verdict", verdict)
 
 
+def _replaced_but_in_use(updates: DataFrame, store: Store) -> DataFrame:
+    """The stored ids of campuses that would get a new opeid, while facts use the old one.
+
+    Few opeids change, so the facts can usually be filtered by those as they are scanned.
+    """
+    proposed = updates.selectExpr("unitid AS campus", "opeid AS proposed").distinct()
+    differs = F.expr("unitid = campus AND opeid <> proposed")
+    replaced = materialize(store["institution"].select(*IDS).join(proposed, differs, "left_semi"))
+    filed_under = stack(store[table].select("opeid") for table in FACT_TABLES).distinct()
+    return replaced.join(filed_under.join(replaced, "opeid", "left_semi"), "opeid", "left_semi")
+
+
 def load_ipeds(
     spark: SparkSession,
     source: Source,

@@ -42,14 +42,17 @@ def configured(spark):
 
     @contextmanager
     def configure(settings):
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return configure
 

@@ -44,7 +44,10 @@ def profiles(folder):
     latest = {unitid: known[o, 2022] for o, unitid in unitids.items() if (o, 2022) in known}
     ids = sorted(latest)
     values = np.array([[latest[unitid][measure] for measure in peers.PROFILE] for unitid in ids])
-    return np.array(ids), (values - values.mean(axis=0)) / values.std(axis=0) if ids else values
+    if ids:
+        deviations = values.std(axis=0)
+        values = (values - values.mean(axis=0)) / np.where(deviations > 0, deviations, np.inf)
+    return np.array(ids), values
 
 
 def test_similar_institutions_are_the_true_nearest(spark, data):
@@ -58,11 +61,12 @@ def test_peer_groups_are_tight_and_settled(spark, data):
     assert [unitid for unitid, _, _ in rows] == list(ids)
     if rows:
         _, groups, distances = map(np.array, zip(*rows))
-        assert set(groups) == set(range(8))
-        gaps = squared_gaps(points, np.array([points[groups == g].mean(axis=0) for g in range(8)]))
+        k = min(8, len(np.unique(points, axis=0)))
+        assert set(groups) == set(range(k))
+        gaps = squared_gaps(points, np.array([points[groups == g].mean(axis=0) for g in range(k)]))
         assert distances**2 == pytest.approx(gaps[np.arange(len(rows)), groups])
         assert (gaps.argmin(axis=1) == groups).mean() >= 0.98
-        assert (distances**2).sum() <= 1.25 * min(k_means_cost(points, 8, s) for s in range(10))
+        assert (distances**2).sum() <= 1.25 * min(k_means_cost(points, k, s) for s in range(10))
 
 
 def test_peer_groups_do_not_depend_on_how_tables_are_split(spark, sample):

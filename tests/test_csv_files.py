@@ -45,7 +45,12 @@ def test_records_do_not_depend_on_where_files_are_split(spark, configured, tmp_p
         for name, content in files.items()
         for number, cells in enumerate(model.parse_csv(content)[2], start=1)
     ]
-    with configured({"spark.sql.files.maxPartitionBytes": block_bytes}):
+    many_blocks_and_batches_per_task = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.files.maxPartitionNum": 4,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with configured(many_blocks_and_batches_per_task):
         records = scan(spark, tmp_path, files).records(["a", "b", "c"])
     assert named(records, "record_no", "a", "b", "c") == expected
 
