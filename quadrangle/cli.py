@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.jobs import all_jobs
 from quadrangle.plans import databases
+from quadrangle.plans.deliveries import release_quarantined
 from quadrangle.plans.directory_load import load_directory_files
 from quadrangle.plans.scorecard_load import load_scorecard_files
 from quadrangle.plans.store_setup import create_store
@@ -59,6 +60,11 @@ def load_directory(
     load_directory_files(spark, paths, store, load_date or datetime.date.today())
 
 
+def release(spark: SparkSession, store: str) -> None:
+    """Load the quarantined scorecard records whose opeid has an institution by now."""
+    release_quarantined(spark, store)
+
+
 def watch(spark: SparkSession, store: str, inbox: str, interval: str | None = None) -> None:
     """Append each new scorecard file of a folder to a store's facts, once.
 
@@ -115,7 +121,8 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quadrangle", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (init, load_scorecard, load_directory, watch, import_database, export_database):
+    loads = (load_scorecard, load_directory, release, watch)
+    for function in (init, *loads, import_database, export_database):
         _add_command(commands, function)
 
     run = commands.add_parser("run", help="Run a report, check, analysis or maintenance job.")

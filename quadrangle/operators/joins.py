@@ -45,7 +45,10 @@ def join_facts(
         return left.join(right, keys, how)
     rows, partners = _split(left, right, _piece_count(left, keys), row_keys[0], "_row")
     partners, rows = _split(partners, rows, _piece_count(right, keys), row_keys[1], "_column")
-    matched = rows.join(partners, [*keys, "_row", "_column"]).drop("_row", "_column")
+    # A cell has few rows but many matches, so Spark must not pack cells into tasks by size.
+    cell, tasks = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    rows, partners = (side.repartition(tasks, *cell) for side in (rows, partners))
+    matched = rows.join(partners, cell).drop("_row", "_column")
     if how == "inner":
         return matched
     unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti", row_key=row_keys[0])
@@ -55,19 +58,18 @@ def join_facts(
 def _piece_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression for the number of pieces, a power of two, that a row's key is cut into.
 
-    At most ``shares`` keys can exceed a ``1 / shares`` part of the rows, so that many counts are
-    fetched, along with the total that the rollup adds.
+    Only keys with more than a ``1 / shares`` part of the rows are cut, so fewer than ``shares``
+    counts are fetched.
     """
     shares = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{key_hash} AS key").rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
-    piece_size = largest.pop(None, 0) // shares + 1
+    counts = rows.groupBy(F.expr(key_hash).alias("key")).count()
+    piece_size = F.ceil(counts.agg(F.sum("count")).scalar() / shares)
+    sizes = counts.select("key", F.ceil(F.col("count") / piece_size).alias("pieces"))
 
     hot_keys = defaultdict(list)
-    for key, count in largest.items():
-        if count > piece_size:
-            hot_keys[2 ** (count // piece_size).bit_length()].append(f"{key}L")
+    for key, pieces in sizes.where("pieces > 1").collect():
+        hot_keys[2 ** (pieces - 1).bit_length()].append(f"{key}L")
     cases = " ".join(
         f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {pieces}"
         for pieces, hashes in hot_keys.items()

@@ -35,7 +35,6 @@ from quadrangle.sources.tables import Source, open_tables, working_copy
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "directory_quarantine"
 ALL_FACT_COLUMNS = {table: (*FACT_KEY, *measures) for table, measures in FACT_MEASURES.items()}
 
 
@@ -63,7 +62,7 @@ def load_directory_files(
     changes = net_changes(accepted, DIRECTORY_BY_UNITID)
     draft = store.write(
         replace={"institution": merge(store["institution"], changes, DIRECTORY_BY_UNITID)},
-        append={QUARANTINE: screening.quarantined(stack([invalid, updates]), DIRECTORY)},
+        append={DIRECTORY.quarantine: screening.quarantined(stack([invalid, updates]), DIRECTORY)},
     )
     return LoadResult(draft.publish(), cleaned_records, accepted)
 
@@ -134,7 +133,8 @@ def append_directory_facts(
         table: loaded.where(F.col(table) != "").select(id_column(table), *columns)
         for table, columns in wanted.items()
     }
-    store.write(append=routed | {QUARANTINE: screening.quarantined(judged, DIRECTORY)}).publish()
+    set_aside = {DIRECTORY.quarantine: screening.quarantined(judged, DIRECTORY)}
+    store.write(append=routed | set_aside).publish()
 
     counts = judged.groupBy("file_path").agg(
         F.count("*").alias("cleaned_rows"),

@@ -176,6 +176,11 @@ class Extract:
     year_pattern: str
     year_offset: int
 
+    @property
+    def quarantine(self) -> str:
+        """The store table to which loads send the records that they set aside."""
+        return f"{self.name}_quarantine"
+
 
 # Scorecard files are named for an academic year and count for the year in which it ends.
 SCORECARD = Extract(

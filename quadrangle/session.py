@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Describing wide plans in full, and tracing where each column was made, slows short steps.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No input is written by Spark's file sink; looking for its log makes glob patterns warn.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     "spark.ui.enabled": "false",
 }
 

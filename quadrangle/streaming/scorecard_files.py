@@ -57,7 +57,7 @@ def start_file_loads(
         judged = screening.with_verdict(with_fact_ids(records, store), known)
         facts = screening.loadable(judged)
         reports = {
-            "scorecard_quarantine": screening.quarantined(judged, SCORECARD),
+            SCORECARD.quarantine: screening.quarantined(judged, SCORECARD),
             FILE_LOG: _file_log(delivered.files, judged),
         }
         return store.write(append=dict.fromkeys(FACT_TABLES, facts) | reports)

@@ -198,7 +198,8 @@ def _files(chance: random.Random, extract: Extract) -> list[dict]:
         files.append(
             {"file_path": path, "landed_at": landed_at, "content": b"" if number == 12 else content}
         )
-    return files
+    resent = [file | {"file_path": f"again/{i}.csv"} for i, file in enumerate(files[11:])]
+    return files + resent
 
 
 def csv_bytes(lines: list[list], style: int = 0) -> bytes:

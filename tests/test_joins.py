@@ -43,6 +43,10 @@ def test_gridded_join_equals_a_plain_join(spark, many_tasks, how, right_hot):
     assert_same_rows(joined, left.join(right, "key", how))
 
 
-def test_the_matches_of_a_hot_key_are_made_by_many_tasks(spark, many_tasks):
+@pytest.mark.parametrize("packs_by_size", [False, True])
+def test_the_matches_of_a_hot_key_are_made_by_many_tasks(
+    spark, many_tasks, configured, packs_by_size
+):
     left, right = skewed(spark, "a", 900), skewed(spark, "b", 900)
-    assert largest_share(join_facts(left, right, ["key"], "inner", row_keys=("a", "b"))) < 1 / 8
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": packs_by_size}):
+        assert largest_share(join_facts(left, right, ["key"], "inner", row_keys=("a", "b"))) < 1 / 8

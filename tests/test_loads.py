@@ -1,13 +1,14 @@
+import datetime
 from collections import Counter
 
 import pytest
 
-from quadrangle.plans import appends, directory_load, rebuild, repairs, resumable_load
+from quadrangle.plans import appends, deliveries, directory_load, rebuild, repairs, resumable_load
 from quadrangle.plans.compaction import compact_store
 from quadrangle.plans.fact_ids import assign_surrogate_ids, last_ids, with_fact_ids
 from quadrangle.plans.scorecard_load import load_scorecard, load_scorecard_files
 from quadrangle.plans.store_setup import create_tables, with_empty_tables
-from quadrangle.quality.store_rules import StoreRuleError
+from quadrangle.quality.store_rules import StoreRuleError, require_store_rules
 from quadrangle.schema import (
     DIRECTORY,
     FACT_KEY,
@@ -89,6 +90,43 @@ def test_files_on_disk_become_a_store(spark, tmp_path, target):
     assert tuples_of(reasons) == [(1, "would_orphan_facts"), (5, "opeid_taken")]
 
 
+def test_a_record_waits_until_the_directory_confirms_its_opeid(spark, tmp_path, target):
+    def archive(name, lines):
+        arrived = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
+        return [{"file_path": name, "landed_at": arrived, "content": csv_bytes(lines)}]
+
+    header = [column.upper() for column in SCORECARD.columns]
+    records = [[1, 100, "Confirmed"], [2, 200, "Unconfirmed"], [3, 300, "New"], [4, 100, ""]]
+    tables = {
+        "institution": [{"unitid": unitid, "instnm": "No Opeid Yet"} for unitid in (1, 2)],
+        "scorecard_files": archive("MERGED2018_19_PP.csv", [header, *records]),
+        "directory_files": archive("hd2019.csv", [header[:3], records[0], [2, 300, "Other"]]),
+    }
+    account = deliveries.load_all_deliveries(spark, write_tables(tmp_path, tables), target)
+    assert tuples_of(account) == [
+        ("directory", "loaded", 1),
+        ("directory", "opeid_taken", 1),
+        ("scorecard", "invalid", 1),
+        ("scorecard", "loaded", 1),
+        ("scorecard", "released", 1),
+        ("scorecard", "unknown_opeid", 1),
+    ]
+    assert deliveries.release_quarantined(spark, target).isEmpty()
+    store = Store.open(spark, target)
+    assert tuples_of(store["faculty"].drop("faculty_id")) == [(100, 2019, 0), (300, 2019, 0)]
+    require_store_rules(store)
+
+
+def test_loading_both_sources_accounts_for_every_scorecard_record(spark, sample, target):
+    added, _, cleaned = model.load_scorecard(sample)
+    account = deliveries.load_all_deliveries(spark, sample, target).where("source = 'scorecard'")
+    outcomes = dict(account.drop("source").collect())
+    assert (outcomes["loaded"], sum(outcomes.values())) == (len(added), cleaned)
+    store = Store.open(spark, target)
+    assert len(added_rows(store, sample, "loan")) == len(added) + outcomes.get("released", 0)
+    require_store_rules(store)
+
+
 def test_directory_load(spark, data):
     assert_same_rows(directory_load.load_ipeds(spark, data), model.load_directory(data))
 

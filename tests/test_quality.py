@@ -1,6 +1,6 @@
 import pytest
 
-from quadrangle.quality import audits, constraints, previews, profiles
+from quadrangle.quality import audits, constraints, previews, profiles, redeliveries
 from quadrangle.quality.store_rules import StoreRuleError, audit_store_rules, require_store_rules
 from quadrangle.sources.store import Store
 from tests.support.compare import assert_as_defined, tuples_of
@@ -20,6 +20,8 @@ CHECKS = [
     previews.institution_change_preview,
     previews.opeid_change_impact,
     previews.source_disagreements,
+    redeliveries.find_resent_files,
+    redeliveries.revised_figures,
 ]
 
 
