@@ -28,6 +28,7 @@ _MAX_SAMPLE = 2_000_000
 _BLOCK_SIZE = 48
 # Distances that agree to this many decimals are ties, which go to the lower id.
 _TIE_DECIMALS = 9
+_TIE_MARGIN = 2 * 10.0**-_TIE_DECIMALS
 
 
 def nearest_neighbors(
@@ -64,14 +65,14 @@ def _search(points: DataFrame, axes: list[str], k: int, max_distance: float) ->
 
     def to_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if cells := list(_cells_of(regions.value, batch, axes)):
+            reach = batch["reach"].to_numpy() if "reach" in batch else None
+            if cells := list(_cells_of(regions.value, batch, axes, reach)):
                 numbers, rows = zip(*cells)
                 region = np.repeat(numbers, list(map(len, rows)))
                 yield batch.iloc[np.concatenate(rows)].assign(region=region)
 
     def with_reach(residents: pd.DataFrame) -> pd.DataFrame:
-        reach = _sure_reach(residents, axes, k) + 2 * 10.0**-_TIE_DECIMALS
-        return residents.assign(reach=np.minimum(reach, max_distance))
+        return residents.assign(reach=_sure_reach(residents, axes, k, max_distance))
 
     def match(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _nearest_residents(visitors, residents, axes, k)
@@ -112,11 +113,13 @@ def _median_splits(points: pd.DataFrame, axes: list[str], least: int) -> Splits:
 
 
 def _cells_of(
-    splits: Splits, points: pd.DataFrame, axes: list[str]
+    splits: Splits, points: pd.DataFrame, axes: list[str], reach: np.ndarray | None = None
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the rows that lie in it or, if they have a ``reach``, that reach into it."""
+    """Each cell with the rows that lie in it or, given their ``reach``, that reach into it.
+
+    The caller may shorten ``reach`` between cells, which spares those that are then too far.
+    """
     ids, coordinates = points["id"].to_numpy(), points[axes].to_numpy()
-    reach = points["reach"].to_numpy() if "reach" in points else None
     pending = [(splits, np.arange(len(points)))]
     while pending:
         node, rows = pending.pop()
@@ -136,17 +139,28 @@ def _cells_of(
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance from each point on the left to each on the right."""
     return np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T)))
 
 
-def _sure_reach(points: pd.DataFrame, axes: list[str], k: int) -> np.ndarray:
-    """Each point's distance to the ``k``-th nearest other point of its own block."""
+def _distances_to_box(points: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """How far each point is from the smallest box around the points of a block."""
+    return np.linalg.norm(points - points.clip(block.min(axis=0), block.max(axis=0)), axis=1)
+
+
+def _enough(distances: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a distance that covers ``k + 1`` points, hence ``k`` others, and all their ties."""
+    return np.partition(distances, k)[:, k] + _TIE_MARGIN
+
+
+def _sure_reach(points: pd.DataFrame, axes: list[str], k: int, limit: float) -> np.ndarray:
+    """For each point of a region, a distance within which it has ``k`` others, or ``limit``."""
     coordinates, reach = points[axes].to_numpy(), np.full(len(points), np.inf)
     blocks = _median_splits(points, axes, max(_BLOCK_SIZE, k + 1))
     for _, rows in _cells_of(blocks, points, axes):
         if len(rows) > k:
-            reach[rows] = np.partition(_distances(coordinates[rows], coordinates[rows]), k)[:, k]
-    return reach
+            reach[rows] = _enough(_distances(coordinates[rows], coordinates[rows]), k)
+    return np.minimum(reach, limit)
 
 
 def _nearest_residents(
@@ -157,11 +171,17 @@ def _nearest_residents(
     members = dict(_cells_of(blocks, residents, axes))
     visitor_ids, visitor_at = visitors["id"].to_numpy(), visitors[axes].to_numpy()
     resident_ids, resident_at = residents["id"].to_numpy(), residents[axes].to_numpy()
-    reach = visitors["reach"].to_numpy()
+    reach = visitors["reach"].to_numpy(copy=True)
 
     found = []
-    for block, rows in _cells_of(blocks, visitors, axes):
-        distances = _distances(visitor_at[rows], resident_at[members[block]])
+    for block, rows in _cells_of(blocks, visitors, axes, reach):
+        block_at = resident_at[members[block]]
+        rows = rows[_distances_to_box(visitor_at[rows], block_at) <= reach[rows] + _TIE_MARGIN]
+        distances = _distances(visitor_at[rows], block_at)
+        has_plenty = (distances <= reach[rows, None]).sum(axis=1) > k + 1
+        if has_plenty.any():
+            closer = rows[has_plenty]
+            reach[closer] = np.minimum(reach[closer], _enough(distances[has_plenty], k))
         row, member = np.nonzero(distances <= reach[rows, None])
         neighbors = resident_ids[members[block][member]]
         found.append((visitor_ids[rows[row]], neighbors, distances[row, member]))

@@ -36,12 +36,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Spread a scan that is too small to split over all cores, ahead of costly per-row work.
+    """Spread a scan that would leave most cores idle, ahead of costly per-row work.
 
-    Larger inputs already have a split for every core and are left alone.
+    Parquet is split only between files and row groups, and a row group may fill a whole split.
+    Inputs with enough files or bytes are left alone, so a large one is never shuffled here.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _bytes_setting(spark, "spark.sql.files.openCostInBytes"):
-        return rows
-    return rows.repartition(cores, by)
+    splits = max(len(rows._jdf.inputFiles()), estimated_bytes(rows) // max_split_bytes(spark))
+    return rows if splits > cores // 2 else rows.repartition(cores, by)
