@@ -7,21 +7,28 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrangle.extracts.scans import describe_files
 from quadrangle.jobs import all_jobs
 from quadrangle.plans import databases
 from quadrangle.plans.deliveries import release_quarantined
 from quadrangle.plans.directory_load import load_directory_files
 from quadrangle.plans.scorecard_load import load_scorecard_files
+from quadrangle.plans.staging import with_staged_files
 from quadrangle.plans.store_setup import create_store
+from quadrangle.schema import EXTRACTS
 from quadrangle.session import build_session
+from quadrangle.sources.csv_files import read_csv_files
 from quadrangle.sources.jdbc import Database
 from quadrangle.sources.store import Store
 from quadrangle.sources.tables import Source
 from quadrangle.streaming.scorecard_files import start_file_loads
 
+ExtractName = Literal["scorecard", "directory"]
+
 # How a parameter is read from the command line, by its annotation. Others keep their defaults.
 _READERS = {
     int: {"type": int},
@@ -29,6 +36,7 @@ _READERS = {
     str: {},
     str | None: {},
     Source: {},
+    ExtractName: {"choices": list(EXTRACTS)},
     datetime.date: {"type": datetime.date.fromisoformat},
     datetime.date | None: {"type": datetime.date.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
@@ -48,6 +56,17 @@ def init(spark: SparkSession, store: str) -> None:
     create_store(spark, store)
 
 
+def describe(spark: SparkSession, extract: ExtractName, paths: Sequence[str]) -> DataFrame:
+    """Show the year, encoding, size and header drift of CSV files."""
+    return describe_files(read_csv_files(spark, paths), EXTRACTS[extract])
+
+
+def stage(spark: SparkSession, store: str, extract: ExtractName, paths: Sequence[str]) -> None:
+    """Put the records of CSV files where a store's checks and previews see them."""
+    delivered = read_csv_files(spark, paths)
+    with_staged_files(Store.open(spark, store), delivered, EXTRACTS[extract]).publish()
+
+
 def load_scorecard(spark: SparkSession, store: str, paths: Sequence[str]) -> None:
     """Load scorecard CSV files, folders or glob patterns into a store."""
     load_scorecard_files(spark, paths, store)
@@ -101,11 +120,11 @@ def _database(url: str, properties_file: str | None) -> Database:
 
 def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     """Offer a function as a command. Parameters with a default become options."""
-    about = inspect.getdoc(function)
+    about, signature = inspect.getdoc(function), inspect.signature(function)
     name = function.__name__.replace("_", "-")
     command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
     command.set_defaults(function=function)
-    for parameter in inspect.signature(function).parameters.values():
+    for parameter in signature.parameters.values():
         reader = _READERS.get(parameter.annotation)
         if reader is None:
             continue
@@ -115,6 +134,9 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
             option = f"--{parameter.name.replace('_', '-')}"
             default = {"default": parameter.default, "help": "default: %(default)s"}
             command.add_argument(option, **default, **reader)
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--output", help="a new folder for the result, instead of a preview")
+        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     return command
 
 
@@ -122,15 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quadrangle", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     loads = (load_scorecard, load_directory, release, watch)
-    for function in (init, *loads, import_database, export_database):
+    for function in (init, describe, stage, *loads, import_database, export_database):
         _add_command(commands, function)
 
     run = commands.add_parser("run", help="Run a report, check, analysis or maintenance job.")
     jobs = run.add_subparsers(required=True, metavar="job")
     for job in all_jobs().values():
-        command = _add_command(jobs, job)
-        command.add_argument("--output", help="a new folder for the result, instead of a preview")
-        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+        _add_command(jobs, job)
     return parser
 
 

@@ -69,7 +69,7 @@ def read_records(
     tables: Tables, extract: Extract, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The typed records of the extract's ``<name>_rows`` table."""
-    records = tables[f"{extract.name}_rows"]
+    records = tables[extract.rows_table]
     if columns is None or len(columns) > _FEW_CELLS:
         records = spread_if_small(records, "row_id")
     return typed_records(records, extract, columns)

@@ -41,7 +41,7 @@ def extract_manifest(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered file with its year, encoding, size and header drift, ahead of a load."""
     tables = open_tables(spark, source)
     return stack(
-        describe_files(read_archive(tables[f"{extract.name}_files"]), extract)
+        describe_files(read_archive(tables[extract.files_table]), extract)
         for extract in (SCORECARD, DIRECTORY)
     )
 

@@ -24,7 +24,7 @@ def find_resent_files(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     files = materialize(
         stack(
-            tables[f"{extract.name}_files"]
+            tables[extract.files_table]
             .where(F.length("content") > 0)
             .select(
                 F.lit(extract.name).alias("source"),

@@ -176,6 +176,16 @@ class Extract:
     year_pattern: str
     year_offset: int
 
+    @property
+    def files_table(self) -> str:
+        """The table of deliveries that are kept as whole files."""
+        return f"{self.name}_files"
+
+    @property
+    def rows_table(self) -> str:
+        """The table of deliveries that are split into records of text cells."""
+        return f"{self.name}_rows"
+
     @property
     def quarantine(self) -> str:
         """The store table to which loads send the records that they set aside."""
@@ -197,6 +207,7 @@ DIRECTORY = Extract(
     year_pattern="([0-9]{4})",
     year_offset=0,
 )
+EXTRACTS = {extract.name: extract for extract in (SCORECARD, DIRECTORY)}
 
 
 def _record_table(cells: Iterable[str]) -> dict[str, str]:

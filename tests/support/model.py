@@ -82,7 +82,7 @@ def parse_csv(content: bytes) -> tuple[str, list[str], list[list[str]]]:
 
 def delivered_files(folder: str, extract: Extract) -> list[dict]:
     """The archived files in load order, parsed, with the columns that they lack."""
-    files = read_table(folder, f"{extract.name}_files")
+    files = read_table(folder, extract.files_table)
     for file in files:
         encoding, header, lines = parse_csv(file["content"])
         at = {c: header.index(c.upper()) for c in extract.columns if c.upper() in header}

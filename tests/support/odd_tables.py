@@ -81,8 +81,8 @@ def odd_tables(seed: int, orphans: bool = True) -> dict[str, list[dict]]:
     tables = {"institution": _institutions(chance)}
     tables |= {table: _facts(chance, table, orphans) for table in schema.FACT_TABLES}
     for extract in (SCORECARD, DIRECTORY):
-        tables[f"{extract.name}_rows"] = _record_rows(chance, extract)
-        tables[f"{extract.name}_files"] = _files(chance, extract)
+        tables[extract.rows_table] = _record_rows(chance, extract)
+        tables[extract.files_table] = _files(chance, extract)
     return tables
 
 

@@ -52,6 +52,16 @@ def test_files_are_loaded_watched_and_reported_on(spark, tmp_path, target, capsy
     ]
 
 
+def test_files_are_described_staged_once_and_checked(spark, tmp_path, target, capsys):
+    path = deliver_scorecard(tmp_path / "MERGED2018_19_PP.csv", "12,500")
+    main(["describe", "scorecard", path])
+    assert "UTF-8" in capsys.readouterr().out
+    for _ in range(2):
+        main(["stage", target, "scorecard", path])
+    main(["run", "check-types-lengths", target])
+    assert capsys.readouterr().out.count("12,500") == 1
+
+
 def test_an_existing_store_is_never_emptied(spark, target):
     main(["init", target])
     with pytest.raises(ValueError, match="exist already"):

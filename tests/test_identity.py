@@ -21,7 +21,7 @@ def typed_ids(folder):
     return {
         (extract.name, row["row_id"]): [model.judge_cell(c, row[c], extract)[0] for c in IDS]
         for extract in (SCORECARD, DIRECTORY)
-        for row in model.read_table(folder, f"{extract.name}_rows")
+        for row in model.read_table(folder, extract.rows_table)
     }
 
 

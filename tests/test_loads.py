@@ -1,5 +1,7 @@
 import datetime
 from collections import Counter
+from itertools import count
+from operator import itemgetter
 
 import pytest
 
@@ -7,6 +9,7 @@ from quadrangle.plans import appends, deliveries, directory_load, rebuild, repai
 from quadrangle.plans.compaction import compact_store
 from quadrangle.plans.fact_ids import assign_surrogate_ids, last_ids, with_fact_ids
 from quadrangle.plans.scorecard_load import load_scorecard, load_scorecard_files
+from quadrangle.plans.staging import stage_deliveries
 from quadrangle.plans.store_setup import create_tables, with_empty_tables
 from quadrangle.quality.store_rules import StoreRuleError, require_store_rules
 from quadrangle.schema import (
@@ -24,6 +27,8 @@ from tests.support import model
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of, tuples_of
 from tests.support.odd_tables import csv_bytes, write_tables
 
+BY_ROW_ID = itemgetter("row_id")
+
 
 def added_rows(store, folder, table):
     """A table's new rows in id order, given that ids are unique and stored rows are unchanged."""
@@ -49,6 +54,26 @@ def test_created_tables_replace_earlier_ones(spark, data, odd_folder, target):
     assert tuples_of(described) == sorted(expected)
 
 
+def test_staged_records_follow_the_earlier_ones_as_written(spark, data, target):
+    report, counts = stage_deliveries(spark, data, target), Counter()
+    for extract in (SCORECARD, DIRECTORY):
+        earlier = model.read_table(data, extract.rows_table)
+        known = {row["file_path"] for row in earlier}
+        row_ids = count(max((row["row_id"] for row in earlier), default=0) + 1)
+        added = [
+            model.pick(record, ("file_path", *extract.columns))
+            | {"row_id": next(row_ids), "landed_at": file["landed_at"]}
+            for file in model.delivered_files(data, extract)
+            if file["file_path"] not in known
+            for record in file["records"]
+        ]
+        staged = rows_of(Store.open(spark, target)[extract.rows_table])
+        assert sorted(staged, key=BY_ROW_ID) == sorted(earlier, key=BY_ROW_ID) + added
+        counts.update((extract.name, row["file_path"]) for row in staged)
+    reported = tuples_of(report.select("source", "file_path", "records"))
+    assert reported == sorted((*file, records) for file, records in counts.items())
+
+
 def test_scorecard_load(spark, data, target):
     added, campuses, cleaned = model.load_scorecard(data)
     assert_same_rows(load_scorecard(spark, data, target), added)

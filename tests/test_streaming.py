@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,7 @@ from quadrangle.streaming.replay import Replay
 from quadrangle.streaming.sink import start_updates
 from tests.support import model
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of, tuples_of
+from tests.support.odd_tables import csv_bytes, write_tables
 
 REPLAYS = [
     scorecard_records.stream_drop_resent_rows,
@@ -56,6 +59,36 @@ def test_each_arriving_file_is_appended_once(spark, data, target):
         assert store["scorecard_quarantine"].count() == sum(f["quarantined_rows"] for f in log)
 
 
+def test_a_running_stream_takes_plain_packed_and_empty_files(spark, tmp_path, target):
+    # The campus and its files are made up.
+    campus = {"unitid": 1, "opeid": 100, "instnm": "A"}
+    Store.open(spark, write_tables(tmp_path, {"institution": [campus]})).copy_to(target)
+    content = csv_bytes([[column.upper() for column in SCORECARD.columns], campus.values()])
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def deliver(name, data):
+        (tmp_path / name).write_bytes(data)
+        (tmp_path / name).rename(inbox / name)
+
+    deliver("MERGED2018_19_PP (1).csv", content)
+    deliver("MERGED2019_20_[PP].csv.gz", gzip.compress(content))
+    query = scorecard_files.start_file_loads(
+        spark, str(inbox), target, interval="100 milliseconds", files_per_batch=1
+    )
+    try:
+        query.processAllAvailable()
+        deliver("MERGED2020_21_PP.csv", b"")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    store = Store.open(spark, target)
+    assert tuples_of(store["loan"].select("year")) == [(2019,), (2020,)]
+    logged = store[scorecard_files.FILE_LOG].select("year", "status", "appended_rows")
+    assert tuples_of(logged) == [(2019, "loaded", 1), (2020, "loaded", 1), (2021, "refused", 0)]
+
+
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
 def test_a_batch_that_crashed_counts_once(
     spark, tmp_path, target, monkeypatch, crash_after_publishing
