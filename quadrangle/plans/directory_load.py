@@ -56,7 +56,7 @@ def load_directory_files(
     cleaned_records = records.count()
     log.info("%d directory records are left after cleaning", cleaned_records)
 
-    updates = materialize(_judge_opeids(materialize(screening.directory_updates(records)), store))
+    updates = _judge_opeids(materialize(screening.directory_updates(records)), store)
     invalid = records.where(~is_valid()).withColumn("verdict", F.lit("invalid"))
     accepted = updates.where("verdict = 'loadable'").withColumns(audit_dates(load_date))
     changes = net_changes(accepted, DIRECTORY_BY_UNITID)
@@ -74,25 +74,30 @@ def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> DataFrame:
 
 def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
     """Add a ``verdict`` that says whether each record may give its campus the opeid it names."""
-    stored = store["institution"]
-    in_use = _replaced_but_in_use(updates, store).selectExpr("unitid", "opeid AS in_use")
-    verdict = (
-        F.when(F.expr("owner <> unitid"), "opeid_taken")
-        .when(F.expr("in_use <> opeid"), "would_orphan_facts")
-        .otherwise("loadable")
-    )
-    claims = with_owner(updates, stored, value="opeid", claimant="unitid", order="row_id")
-    return lookup(claims, in_use, "unitid", row_key="row_id").withColumn("verdict", verdict)
-
-
-def _replaced_but_in_use(updates: DataFrame, store: Store) -> DataFrame:
+    claims = materialize(updates.groupBy(*IDS).agg(F.min("row_id").alias("row_id")))
+    in_use = _replaced_but_in_use(claims, store).selectExpr("unitid", "opeid AS in_use")
+    owned = with_owner(claims, store["institution"], "opeid", claimant="unitid", order="row_id")
+    refusal = """CASE
+        WHEN owner <> unitid THEN 'opeid_taken'
+        WHEN in_use <> opeid THEN 'would_orphan_facts'
+    END AS verdict"""
+    judged = lookup(owned, in_use, "unitid", row_key="row_id").selectExpr(*IDS, refusal)
+    refused = materialize(judged.where(F.isnotnull("verdict")))
+    return lookup(updates, refused, IDS, row_key="row_id").na.fill({"verdict": "loadable"})
+
+
+def _replaced_but_in_use(claims: DataFrame, store: Store) -> DataFrame:
     """The stored ids of campuses that would get a new opeid, while facts use the old one.
 
     Few opeids change, so the facts can usually be filtered by those as they are scanned.
     """
-    proposed = updates.selectExpr("unitid AS campus", "opeid AS proposed").distinct()
-    differs = F.expr("unitid = campus AND opeid <> proposed")
-    replaced = materialize(store["institution"].select(*IDS).join(proposed, differs, "left_semi"))
+    proposed = claims.groupBy("unitid").agg(F.min("opeid"), F.max("opeid"))
+    replaced = materialize(
+        store["institution"]
+        .join(proposed.toDF("unitid", "lowest", "highest"), "unitid")
+        .where("opeid <> lowest OR opeid <> highest")
+        .select(*IDS)
+    )
     filed_under = stack(store[table].select("opeid") for table in FACT_TABLES).distinct()
     return replaced.join(filed_under.join(replaced, "opeid", "left_semi"), "opeid", "left_semi")
 

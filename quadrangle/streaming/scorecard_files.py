@@ -31,6 +31,8 @@ _LOG_COLUMNS = {
     "refusal": "string",
 }
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# A file keeps its modification time when it is moved in, and Spark would skip it after a week.
+_ANY_AGE = "36500d"
 
 
 def start_file_loads(
@@ -62,9 +64,12 @@ def start_file_loads(
         }
         return store.write(append=dict.fromkeys(FACT_TABLES, facts) | reports)
 
-    files = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    stream = file_contents(files.load(inbox))
+    stream = file_contents(
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_COLUMNS)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        .load(inbox)
+    )
     tables = {name: Table.declared(name) for name in FACT_TABLES} | {FILE_LOG: Table(_LOG_COLUMNS)}
     return start_updates(stream, store_location, FILE_LOG, load, tables=tables, interval=interval)
 

@@ -1,4 +1,6 @@
 import gzip
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,7 +61,7 @@ def test_each_arriving_file_is_appended_once(spark, data, target):
         assert store["scorecard_quarantine"].count() == sum(f["quarantined_rows"] for f in log)
 
 
-def test_a_running_stream_takes_plain_packed_and_empty_files(spark, tmp_path, target):
+def test_a_running_stream_takes_packed_empty_and_old_files(spark, tmp_path, target):
     # The campus and its files are made up.
     campus = {"unitid": 1, "opeid": 100, "instnm": "A"}
     Store.open(spark, write_tables(tmp_path, {"institution": [campus]})).copy_to(target)
@@ -67,8 +69,10 @@ def test_a_running_stream_takes_plain_packed_and_empty_files(spark, tmp_path, ta
     inbox = tmp_path / "in box"
     inbox.mkdir()
 
-    def deliver(name, data):
+    def deliver(name, data, days_old=0):
         (tmp_path / name).write_bytes(data)
+        written_at = time.time() - days_old * 86_400
+        os.utime(tmp_path / name, (written_at, written_at))
         (tmp_path / name).rename(inbox / name)
 
     deliver("MERGED2018_19_PP (1).csv", content)
@@ -80,13 +84,20 @@ def test_a_running_stream_takes_plain_packed_and_empty_files(spark, tmp_path, ta
         query.processAllAvailable()
         deliver("MERGED2020_21_PP.csv", b"")
         query.processAllAvailable()
+        deliver("MERGED2021_22_PP.csv", content, days_old=400)
+        query.processAllAvailable()
     finally:
         query.stop()
 
     store = Store.open(spark, target)
-    assert tuples_of(store["loan"].select("year")) == [(2019,), (2020,)]
+    assert tuples_of(store["loan"].select("year")) == [(2019,), (2020,), (2022,)]
     logged = store[scorecard_files.FILE_LOG].select("year", "status", "appended_rows")
-    assert tuples_of(logged) == [(2019, "loaded", 1), (2020, "loaded", 1), (2021, "refused", 0)]
+    assert tuples_of(logged) == [
+        (2019, "loaded", 1),
+        (2020, "loaded", 1),
+        (2021, "refused", 0),
+        (2022, "loaded", 1),
+    ]
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
