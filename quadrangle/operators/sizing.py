@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -36,12 +37,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Spread a scan that would leave most cores idle, ahead of costly per-row work.
-
-    Parquet is split only between files and row groups, and a row group may fill a whole split.
-    Inputs with enough files or bytes are left alone, so a large one is never shuffled here.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = max(len(rows._jdf.inputFiles()), estimated_bytes(rows) // max_split_bytes(spark))
-    return rows if splits > cores // 2 else rows.repartition(cores, by)
+    """Spread a scan that would leave most cores idle, ahead of costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if _keeps_busy(rows, cores) else rows.repartition(cores, by)
+
+
+def _keeps_busy(rows: DataFrame, cores: int) -> bool:
+    spark, bytes_per_core = rows.sparkSession, estimated_bytes(rows) // cores
+    if bytes_per_core >= max_split_bytes(spark):
+        return True
+    if bytes_per_core < _bytes_setting(spark, "spark.sql.files.openCostInBytes"):
+        return False
+    # In between, it hangs on the size of the row groups. This count reads only their footers.
+    return rows.select(F.spark_partition_id()).distinct().count() > cores // 2
