@@ -14,6 +14,7 @@ from quadrangle.operators.concurrency import side_by_side
 Point = tuple[float, ...]
 
 _POINTS_PER_TASK = 50_000
+_MIN_TASKS = 4
 _MAX_ITERATIONS = 30
 # Iterations end once no center moves further than this, in standard deviations.
 _TOLERANCE = 0.01
@@ -84,7 +85,7 @@ def _fit_centers(
 ) -> list[Point]:
     # The starting centers are drawn per partition. A layout that depends only on the rows makes
     # them the same on every run.
-    tasks = points.count() // _POINTS_PER_TASK + 1
+    tasks = max(_MIN_TASKS, points.count() // _POINTS_PER_TASK)
     vectors = (
         points.repartition(tasks, row_key)
         .sortWithinPartitions(row_key)
