@@ -15,6 +15,9 @@ Point = tuple[float, ...]
 
 _POINTS_PER_TASK = 50_000
 _MIN_TASKS = 4
+# The fewer the points, the more a run depends on its start, and the less another one costs.
+_MIN_STARTS, _MAX_STARTS = 3, 24
+_POINTS_IN_ALL_STARTS = 2000
 _MAX_ITERATIONS = 30
 # Iterations end once no center moves further than this, in standard deviations.
 _TOLERANCE = 0.01
@@ -43,11 +46,11 @@ def fit_linear(
 
 
 def k_means(
-    points: DataFrame, axes: Sequence[str], row_key: str, k: int, *, starts: int = 3, seed: int = 0
+    points: DataFrame, axes: Sequence[str], row_key: str, k: int, *, seed: int = 0
 ) -> DataFrame:
     """Add each standardized point's ``cluster``, from 0, and its ``distance`` to the cluster mean.
 
-    There are ``k`` clusters, or one per distinct point if those are fewer. The best of ``starts``
+    There are ``k`` clusters, or one per distinct point if those are fewer. The best of several
     runs is then settled: an empty cluster restarts at the worst-served point, and centers move
     until nearly all points are nearest to their own mean. ``points`` is read many times.
     """
@@ -57,7 +60,7 @@ def k_means(
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
     wanted = min(k, len(centers))
     if len(centers) > k:
-        centers = _fit_centers(points, axes, row_key, k, range(seed, seed + starts))
+        centers = _fit_centers(points, axes, row_key, k, seed)
 
     while True:
         cluster = _nearest(_gaps(axes, centers))
@@ -81,11 +84,13 @@ def _nearest(gaps: Column) -> Column:
 
 
 def _fit_centers(
-    points: DataFrame, axes: Sequence[str], row_key: str, k: int, seeds: range
+    points: DataFrame, axes: Sequence[str], row_key: str, k: int, seed: int
 ) -> list[Point]:
+    count = points.count()
+    seeds = range(seed, seed + max(_MIN_STARTS, min(_MAX_STARTS, _POINTS_IN_ALL_STARTS // count)))
     # The starting centers are drawn per partition. A layout that depends only on the rows makes
     # them the same on every run.
-    tasks = max(_MIN_TASKS, points.count() // _POINTS_PER_TASK)
+    tasks = max(_MIN_TASKS, count // _POINTS_PER_TASK)
     vectors = (
         points.repartition(tasks, row_key)
         .sortWithinPartitions(row_key)
