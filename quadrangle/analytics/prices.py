@@ -29,15 +29,17 @@ def tuition_yearly_change(spark: SparkSession, source: Source) -> DataFrame:
 
 def tuition_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Next year's tuition on the least-squares line of each opeid with at least two years."""
-    line = "avg(avg_tuition) + regr_slope(avg_tuition, year) * (max(year) + 1D - avg(year))"
+    # With years counted from the forecast year, the forecast is the line's intercept.
+    offset = F.col("year") - (F.max("year").over(Window.partitionBy("opeid")) + 1.0)
     return (
         _yearly_tuition(spark, source)
+        .withColumn("offset", offset)
         .groupBy("opeid")
         .agg(
             F.count("*").cast("int").alias("years_used"),
             F.try_add(F.max("year"), F.lit(1)).alias("forecast_year"),
             F.max_by("avg_tuition", "year").alias("last_tuition"),
-            F.expr(line).alias("forecast_tuition"),
+            F.regr_intercept("avg_tuition", "offset").alias("forecast_tuition"),
         )
         .where("years_used >= 2")
     )

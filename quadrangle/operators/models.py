@@ -98,5 +98,6 @@ def _fit_centers(
     )
     runs = [KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) for seed in seeds]
     fitted = side_by_side(points.sparkSession, [partial(run.fit, vectors) for run in runs])
-    best = min(fitted, key=lambda model: round(model.summary.trainingCost, 6))
+    # The last digits of a cost depend on the order in which tasks end, so they must not decide.
+    best = min(fitted, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
     return sorted(tuple(center.tolist()) for center in best.clusterCenters())
