@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.file_years import file_year
 from quadrangle.operators.unions import stack
 from quadrangle.schema import DIRECTORY, SCORECARD, Extract
-from quadrangle.sources.archives import read_archive
+from quadrangle.sources.archives import read_archive, read_unpacked
 from quadrangle.sources.csv_files import CsvFiles, header_names, missing_columns
 from quadrangle.sources.tables import Source, open_tables, target_store
 
@@ -21,7 +21,7 @@ def csv_scan_strict(spark: SparkSession, source: Source, target: str | None = No
     A file that lacks one is refused whole, since its facts would be zero-filled as if nothing had
     been reported. The table ``refused_files`` at ``target`` lists each with the columns it lacks.
     """
-    delivered = read_archive(open_tables(spark, source)["scorecard_files"])
+    delivered = read_unpacked(open_tables(spark, source)["scorecard_files"])
     missing = missing_columns(SCORECARD.columns)
     refused = delivered.files.where(F.size(missing) > 0).select(
         "file_path", F.lit("missing_columns").alias("reason"), missing.alias("missing_columns")
@@ -33,7 +33,7 @@ def csv_scan_strict(spark: SparkSession, source: Source, target: str | None = No
 
 def csv_scan_lenient(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all directory files as text, with null for the columns that a file lacks."""
-    delivered = read_archive(open_tables(spark, source)["directory_files"])
+    delivered = read_unpacked(open_tables(spark, source)["directory_files"])
     return delivered.records(DIRECTORY.columns)
 
 

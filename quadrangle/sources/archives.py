@@ -1,4 +1,4 @@
-"""Deliveries that are kept in a table, one whole file per row, turned back into files."""
+"""Deliveries that are kept in a table, one whole file per row."""
 
 import re
 import uuid
@@ -9,17 +9,25 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.sources.csv_files import CsvFiles, read_csv_files
-from quadrangle.sources.folders import Folder, literal_path
+from quadrangle.operators.sizing import spread_if_small
+from quadrangle.sources.csv_files import (
+    CsvFiles,
+    file_contents,
+    parse_csv_files,
+    read_csv_files,
+    scan_files,
+    whole_file_limit,
+)
+from quadrangle.sources.folders import Folder, listed_files, literal_path
 from quadrangle.sources.scratch import scratch_location
 
 # A delivered path may be hidden, too long, or point outside the folder, so it is never used as one.
-_STORED_NAME = "sha2(file_path, 256) || '.csv' AS stored_name"
+_STORED_NAME = "sha2(file_path, 256) || '.csv'"
 
 
 def arrivals_of(archive: DataFrame) -> DataFrame:
     """The ``file_path`` and ``landed_at`` behind each ``stored_name`` that ``unpack`` gives."""
-    return archive.selectExpr(_STORED_NAME, "file_path", "landed_at")
+    return archive.selectExpr(f"{_STORED_NAME} AS stored_name", "file_path", "landed_at")
 
 
 def unpack(archive: DataFrame, location: str | None = None, subfolder: Column | None = None) -> str:
@@ -42,11 +50,32 @@ def unpack(archive: DataFrame, location: str | None = None, subfolder: Column |
             yield batch.select(["stored_name"])
 
     subfolder = F.lit("files") if subfolder is None else subfolder
-    files = archive.select(subfolder.alias("subfolder"), F.expr(_STORED_NAME), "content")
+    stored_name = F.expr(_STORED_NAME).alias("stored_name")
+    files = archive.select(subfolder.alias("subfolder"), stored_name, "content")
     files.mapInArrow(write_files, "stored_name string").write.format("noop").mode("append").save()
     return literal_path(folder.location)
 
 
-def read_archive(archive: DataFrame) -> CsvFiles:
-    """Unpack an archive table and scan its files."""
+def read_unpacked(archive: DataFrame) -> CsvFiles:
+    """Unpack an archive table, and scan the folder as if the files had been delivered there."""
     return read_csv_files(archive.sparkSession, unpack(archive), arrivals_of(archive))
+
+
+def read_archive(archive: DataFrame) -> CsvFiles:
+    """Scan an archive table where it lies. Only large files are unpacked, so as to be split."""
+    spark = archive.sparkSession
+    is_large = F.length("content") > whole_file_limit(spark)
+    large = scan_files(spark, unpack(archive.where(is_large)))
+    small = (
+        spread_if_small(archive, "file_path")
+        .where(~is_large)
+        .selectExpr(
+            f"{_STORED_NAME} AS location",
+            "landed_at",
+            "bigint(length(content)) AS byte_count",
+            "false AS is_large",
+            "content",
+        )
+    )
+    contents = small.unionByName(file_contents(large).where("is_large"))
+    return parse_csv_files(contents, listed_files(large), arrivals_of(archive))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from quadrangle.sources.archives import read_archive
+from quadrangle.sources.archives import read_archive, read_unpacked
 from quadrangle.sources.csv_files import read_csv_files
 from tests.support import model
 from tests.support.compare import largest_share, tuples_of
@@ -23,6 +23,15 @@ def named(rows, *columns):
     return tuples_of(rows.selectExpr("substring_index(file_path, '/', -1)", *columns))
 
 
+def expected_records(files):
+    """The first three cells of every record, as Python's own CSV reader sees them."""
+    return [
+        (name, number, *(cell or None for cell in [*cells, "", ""][:3]))
+        for name, content in files.items()
+        for number, cells in enumerate(model.parse_csv(content)[2], start=1)
+    ]
+
+
 def random_file(chance, style):
     pieces = ["a", "é", " ", ",", '"', '"', "\n", "\n", "\r\n", "xyz"]
 
@@ -40,11 +49,6 @@ def random_file(chance, style):
 def test_records_do_not_depend_on_where_files_are_split(spark, configured, tmp_path, block_bytes):
     chance = random.Random(block_bytes)
     files = {f"{style}.csv": random_file(chance, style) for style in range(6)}
-    expected = [
-        (name, number, *(cell or None for cell in [*cells, "", ""][:3]))
-        for name, content in files.items()
-        for number, cells in enumerate(model.parse_csv(content)[2], start=1)
-    ]
     many_blocks_and_batches_per_task = {
         "spark.sql.files.maxPartitionBytes": block_bytes,
         "spark.sql.files.maxPartitionNum": 4,
@@ -52,7 +56,7 @@ def test_records_do_not_depend_on_where_files_are_split(spark, configured, tmp_p
     }
     with configured(many_blocks_and_batches_per_task):
         records = scan(spark, tmp_path, files).records(["a", "b", "c"])
-    assert named(records, "record_no", "a", "b", "c") == expected
+    assert named(records, "record_no", "a", "b", "c") == expected_records(files)
 
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, configured, large_scale, tmp_path):
@@ -96,11 +100,25 @@ def test_load_order_is_arrival_then_path_then_record(spark, tmp_path):
     assert tuples_of(records.select("row_id", "a")) == list(enumerate(cells, start=1))
 
 
+def archive_of(spark, files):
+    rows = spark.createDataFrame(list(files.items()), "file_path string, content binary")
+    return rows.selectExpr("*", "timestamp_seconds(0) AS landed_at")
+
+
 def test_archived_paths_are_names_and_never_places(spark, tmp_path):
     paths = [f"{tmp_path}/absolute.csv", "../up.csv", "_hidden/.a:b*.csv", "x" * 400]
-    archive = spark.createDataFrame([(p,) for p in paths], "file_path string").selectExpr(
-        "*", "timestamp_seconds(0) AS landed_at", r"binary('A\n1') AS content"
-    )
-    records = read_archive(archive).records(["a"])
+    records = read_unpacked(archive_of(spark, dict.fromkeys(paths, b"A\n1"))).records(["a"])
     assert tuples_of(records.select("file_path", "a")) == [(path, "1") for path in sorted(paths)]
     assert not list(tmp_path.iterdir())
+
+
+def test_small_and_large_archived_files_of_any_quoting_are_read_alike(spark, configured):
+    chance, pieces = random.Random(0), ["a", "é", " ", ",", ",", '"', '"', "\n", "\r\n"]
+    # Every file ends with a quote, so that no cell is left open.
+    files = {
+        f"{number}.csv": f'A,B,C\n{"".join(chance.choices(pieces, k=length))}a"'.encode()
+        for number, length in enumerate([*range(300), 5000, 40_000])
+    }
+    with configured({"spark.sql.files.maxPartitionBytes": 16_000}):
+        records = read_archive(archive_of(spark, files)).records(["a", "b", "c"])
+    assert named(records, "record_no", "a", "b", "c") == sorted(expected_records(files))
