@@ -1,6 +1,7 @@
 WITH figures AS (
     SELECT * FROM yearly_figures
-    WHERE measure IN ('adm_rate', 'avgfacsal', 'dbrr5_fed_ug_rt', 'md_earn_wne_4yr', 'tuitionfee_in')
+    WHERE measure IN (
+        'adm_rate', 'avgfacsal', 'dbrr5_fed_ug_rt', 'md_earn_wne_4yr', 'tuitionfee_in')
 )
 SELECT a.year, a.measure AS measure_a, b.measure AS measure_b, count(*) AS opeid_count,
     CASE WHEN count(DISTINCT round(a.figure, 12)) > 1 AND count(DISTINCT round(b.figure, 12)) > 1

@@ -30,7 +30,8 @@ WITH cells AS (
         cell IS NULL
             OR is_sentinel
             OR cell IN ('', ' ', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
-                '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+                '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None',
+                'n/a', 'nan', 'null')
             OR (source = 'scorecard' AND cell = 'PrivacySuppressed')
             OR (kind <> 'text' AND regexp_full_match(cell, '(?i)[+-]?inf(inity)?'))
             OR (kind <> 'text' AND is_number AND coalesce(
@@ -44,10 +45,13 @@ WITH cells AS (
             WHEN kind = 'text' THEN cell
             WHEN NOT is_number THEN NULL
             WHEN kind = 'rate' THEN trim(cell)
-            WHEN kind = 'decimal' THEN if(abs(round(number, 10)) < 1e8, round(number, 10), NULL)::VARCHAR
+            WHEN kind = 'decimal'
+                THEN if(abs(round(number, 10)) < 1e8, round(number, 10), NULL)::VARCHAR
             WHEN kind = 'flag' THEN CASE number WHEN 1 THEN 'true' WHEN 0 THEN 'false' END
-            WHEN kind = 'id' OR column_name = 'actcmmid' THEN try_cast(trunc(number) AS BIGINT)::VARCHAR
-            WHEN kind = 'whole' OR number = trunc(number) THEN try_cast(trunc(number) AS INT)::VARCHAR
+            WHEN kind = 'id' OR column_name = 'actcmmid'
+                THEN try_cast(trunc(number) AS BIGINT)::VARCHAR
+            WHEN kind = 'whole' OR number = trunc(number)
+                THEN try_cast(trunc(number) AS INT)::VARCHAR
         END AS value
     FROM parsed
 )

@@ -2,7 +2,8 @@ WITH sizes AS (
     SELECT year,
         count(DISTINCT control) AS institutions_by_control,
         count(DISTINCT region) AS institutions_by_region,
-        count(DISTINCT [region, c21basic]) FILTER (tuition_id IS NOT NULL) AS tuition_by_region_class,
+        count(DISTINCT [region, c21basic]) FILTER (tuition_id IS NOT NULL)
+            AS tuition_by_region_class,
         least(5, count(DISTINCT [instnm]) FILTER (repays)) AS best_loan_repayment,
         least(5, count(DISTINCT [instnm]) FILTER (repays)) AS worst_loan_repayment,
         count(*) FILTER (latitude IS NOT NULL AND longitud IS NOT NULL) AS geo_in_state_tuition,

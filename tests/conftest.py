@@ -22,8 +22,8 @@ LARGE_SCALE = {
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of short jobs gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of different plans are compiled in one session.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
