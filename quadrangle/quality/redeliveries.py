@@ -8,7 +8,7 @@ from quadrangle.functions.file_years import file_year
 from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
-from quadrangle.schema import COLUMN_TYPES, DIRECTORY, MEASURES, SCORECARD
+from quadrangle.schema import COLUMN_TYPES, EXTRACTS, MEASURES, SCORECARD, Extract
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.tables import Source, open_tables
 
@@ -16,26 +16,13 @@ _FIGURES = tuple(measure for measure in MEASURES if COLUMN_TYPES[measure] != "st
 
 
 def find_resent_files(spark: SparkSession, source: Source) -> DataFrame:
-    """The delivered files whose bytes have arrived before, so that loading them would double facts.
+    """The staged files whose records have all arrived before as another file.
 
-    ``original_path`` is the earliest file of the source with these bytes. If the two names give
-    different years, one of them is probably wrong. Files without bytes do not count.
+    Loading them would double facts. ``original_path`` is the earliest file of the source with the
+    same records, in any order. If the two names give different years, one is probably wrong.
     """
     tables = open_tables(spark, source)
-    files = materialize(
-        stack(
-            tables[extract.files_table]
-            .where(F.length("content") > 0)
-            .select(
-                F.lit(extract.name).alias("source"),
-                F.sha2("content", 256).alias("digest"),
-                "landed_at",
-                "file_path",
-                file_year(extract).alias("file_year"),
-            )
-            for extract in (SCORECARD, DIRECTORY)
-        )
-    )
+    files = materialize(stack(_digests(tables[e.rows_table], e) for e in EXTRACTS.values()))
     earliest = F.min(F.struct("landed_at", "file_path", "file_year")).alias("original")
     originals = files.groupBy("source", "digest").agg(earliest)
     return (
@@ -45,12 +32,29 @@ def find_resent_files(spark: SparkSession, source: Source) -> DataFrame:
             "source",
             "file_path",
             "file_year",
+            "records",
             "original.file_path AS original_path",
             "original.file_year AS original_year",
         )
     )
 
 
+def _digests(records: DataFrame, extract: Extract) -> DataFrame:
+    """Each file with a ``digest``: two sums of 64-bit record hashes, which add up in any order."""
+    # A hash skips nulls, so it is also told where they are.
+    cells = ", ".join(f"{column}, isnull({column})" for column in extract.columns)
+    sums = (f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28, 0)))" for seed in (1, 2))
+    return (
+        records.groupBy("file_path")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("records"),
+            F.array(*map(F.expr, sums)).alias("digest"),
+        )
+        .withColumns({"source": F.lit(extract.name), "file_year": file_year(extract)})
+    )
+
+
 def revised_figures(spark: SparkSession, source: Source) -> DataFrame:
     """The figures that differ between a campus's first and last scorecard record for a year.
 

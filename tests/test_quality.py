@@ -54,6 +54,19 @@ def test_gaps_are_found_over_the_longest_range_of_years(spark, tmp_path):
         audits.fact_coverage_gaps(spark, folder, 1970, 2032)
 
 
+def test_a_resent_file_has_the_same_records_as_often_in_any_order(spark, large_scale, tmp_path):
+    first, second, shifted = {"unitid": "1"}, {"unitid": "2"}, {"opeid": "2"}
+    files = {
+        "hd2019.csv": [first, second],
+        "hd2020.csv": [second, first],
+        "hd2021.csv": [first, second, second],
+        "hd2022.csv": [first, shifted],
+    }
+    rows = [record | {"file_path": path} for path, records in files.items() for record in records]
+    resent = redeliveries.find_resent_files(spark, write_tables(tmp_path, {"directory_rows": rows}))
+    assert tuples_of(resent) == [("directory", "hd2020.csv", 2020, 2, "hd2019.csv", 2019)]
+
+
 def test_a_sound_store_breaks_no_rule(spark, sample):
     assert {row.offending_rows for row in audit_store_rules(spark, sample).collect()} == {0}
 
