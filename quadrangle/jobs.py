@@ -7,17 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import quadrangle
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = ("analytics", "extracts", "identity", "plans", "quality", "reports", "streaming")
+
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package by its name, module by module."""
+    """Every job on the college tables by its name, module by module."""
     jobs = {}
-    for found in pkgutil.walk_packages(quadrangle.__path__, f"{quadrangle.__name__}."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        jobs |= {name: f for name, f in functions if f.__module__ == found.name and _is_job(f)}
+    for package in (importlib.import_module(f"quadrangle.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs |= {name: f for name, f in functions if f.__module__ == found.name and _is_job(f)}
     return jobs
 
 

@@ -45,18 +45,23 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _stars(links: np.ndarray) -> pd.DataFrame:
     """Link every node straight to the lowest one that these links connect it with."""
     nodes, ends = np.unique(links, return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
+    root = join_sets(np.arange(len(nodes)), ends.reshape(-1, 2))
     stars = pd.DataFrame({"high": nodes, "low": nodes[root]})
     return stars[stars["high"] != stars["low"]]
 
 
+def join_sets(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given the lowest member of each item's set, the same after joining the sets of all pairs."""
+    while True:
+        pairs = root[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        if not len(pairs):
+            return root
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbor)")
 
