@@ -6,7 +6,6 @@ Beyond it, hot keys are found by counting; their rows are salted into pieces, an
 partners are copied to each piece.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +13,21 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators.sizing import fits_broadcast, shuffle_partitions
 
+RowKey = Column | str
+
 # Pieces are hashed to tasks and can collide there, so each is kept well below a task's share.
 _PIECES_PER_TASK = 4
 
+_PARTNERS_PER_BUNDLE = 256
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, row_key: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    row_key: RowKey,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per non-null key.
 
@@ -29,24 +37,30 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    rows, table = _split(rows, table, _piece_count(rows, keys), row_key, "_piece")
+    rows, table = _split(rows, table, keys, _hot_keys(rows, keys), row_key, "_piece")
     return rows.join(table, [*keys, "_piece"], how).drop("_piece")
 
 
 def join_facts(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, row_keys: tuple[str, str]
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    row_keys: tuple[RowKey, RowKey],
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of two tables whose keys both repeat.
 
-    A key that is hot on both sides is cut into a grid, so its matches are made by many tasks.
+    Even tiny tables can have a huge join, so the matches of a key are always made by many tasks:
+    the left rows are dealt out to meet a broadcast, or else the key is cut into a grid.
     """
-    keys = list(on)
+    keys, tasks = list(on), shuffle_partitions(left.sparkSession)
+    # The tasks get few rows but make many, so Spark must not merge them by size.
     if fits_broadcast(right):
-        return left.join(right, keys, how)
-    rows, partners = _split(left, right, _piece_count(left, keys), row_keys[0], "_row")
-    partners, rows = _split(partners, rows, _piece_count(right, keys), row_keys[1], "_column")
-    # A cell has few rows but many matches, so Spark must not pack cells into tasks by size.
-    cell, tasks = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)
+        return left.repartition(tasks, row_keys[0]).join(F.broadcast(right), keys, how)
+    rows, partners = _split(left, right, keys, _hot_keys(left, keys), row_keys[0], "_row")
+    partners, rows = _split(partners, rows, keys, _hot_keys(right, keys), row_keys[1], "_column")
+    cell = [*keys, "_row", "_column"]
     rows, partners = (side.repartition(tasks, *cell) for side in (rows, partners))
     matched = rows.join(partners, cell).drop("_row", "_column")
     if how == "inner":
@@ -55,33 +69,73 @@ def join_facts(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _piece_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression for the number of pieces, a power of two, that a row's key is cut into.
+def join_facts_in_order(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    order: Sequence[Column | str],
+    *,
+    row_keys: tuple[str, str],
+) -> DataFrame:
+    """``join_facts``, sorted by columns of ``left``. The pairs are made only after the sort.
+
+    A right side that is too large to broadcast goes through the sort in bundles of partners.
+    """
+    keys, tasks = list(on), shuffle_partitions(left.sparkSession)
+
+    def in_ranges(rows: DataFrame, *ties: str) -> DataFrame:
+        by = [*order, row_keys[0], *ties]
+        return rows.repartitionByRange(tasks, *by).sortWithinPartitions(*by)
+
+    if fits_broadcast(right):
+        # Spark drops a sort ahead of a join, unless something in between depends on row order.
+        ordered = in_ranges(left).where(F.monotonically_increasing_id() >= 0)
+        return ordered.join(F.broadcast(right), keys, how)
+
+    needed = F.ceil(F.count("*") / _PARTNERS_PER_BUNDLE).alias("_bundles")
+    partners = F.collect_list(F.struct(*right.drop(*keys).columns)).alias("_partners")
+    bundles = (
+        lookup(right, right.groupBy(*keys).agg(needed), keys, "inner", row_key=row_keys[1])
+        .groupBy(*keys, F.pmod(F.xxhash64(row_keys[1]), "_bundles").alias("_bundle"))
+        .agg(partners)
+    )
+    bundled = join_facts(left, bundles, keys, how, row_keys=(row_keys[0], "_bundle"))
+    return in_ranges(bundled, "_bundle").select(*left.columns, F.inline_outer("_partners"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that must be cut, with their numbers of pieces, if there are any.
 
-    Only keys with more than a ``1 / shares`` part of the rows are cut, so fewer than ``shares``
-    counts are fetched.
+    Only keys with more than a ``1 / shares`` part of the rows are cut, so there are fewer than
+    ``shares`` of them.
     """
     shares = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key")).count()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
     piece_size = F.ceil(counts.agg(F.sum("count")).scalar() / shares)
-    sizes = counts.select("key", F.ceil(F.col("count") / piece_size).alias("pieces"))
-
-    hot_keys = defaultdict(list)
-    for key, pieces in sizes.where("pieces > 1").collect():
-        hot_keys[2 ** (pieces - 1).bit_length()].append(f"{key}L")
-    cases = " ".join(
-        f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {pieces}"
-        for pieces, hashes in hot_keys.items()
-    )
-    return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
+    sizes = counts.select("_hot_key", F.ceil(F.col("count") / piece_size).alias("_pieces"))
+    hot = sizes.where("_pieces > 1").toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
 
 
 def _split(
-    rows: DataFrame, partners: DataFrame, pieces: Column, row_key: str, name: str
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    row_key: RowKey,
+    name: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Put each of ``rows`` in one piece of its key, and each partner in all of them."""
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        if hot is None:
+            return side.withColumn(name, F.lit(0))
+        counted = side.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return counted.withColumn(name, piece).drop(*hot.columns)
+
+    pieces = F.coalesce("_pieces", F.lit(1))
     return (
-        rows.withColumn(name, F.pmod(F.xxhash64(row_key), pieces).cast("int")),
-        partners.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        with_piece(rows, F.pmod(F.xxhash64(row_key), pieces)),
+        with_piece(partners, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )

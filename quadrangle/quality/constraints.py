@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.extracts.records import read_records
+from quadrangle.extracts.screening import with_opeid_known
 from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
+from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.operators.unions import stack
 from quadrangle.schema import COLUMN_TYPES, DIRECTORY, DOMAINS, IDS, SCORECARD
 from quadrangle.sources.scratch import materialize
@@ -70,8 +72,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     stored = tables["institution"]
     records = read_records(tables, SCORECARD, IDS).where(has("opeid"))
-    orphans = lookup(records, stored.select("opeid"), "opeid", "left_anti", row_key="row_id")
+    orphans = with_opeid_known(records, stored).where("NOT opeid_known")
+    orphans = orphans.select("row_id", "file_path", "year", *IDS)
     campuses = stored.selectExpr("unitid", "'opeid_changed' AS cause", "opeid AS stored_opeid")
+    if not fits_broadcast(campuses):
+        orphans = materialize(orphans)
     return (
         lookup(orphans, campuses, "unitid", row_key="row_id")
         .na.fill({"cause": "unknown_campus"})

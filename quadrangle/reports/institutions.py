@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.labels import label
-from quadrangle.operators.joins import join_facts, lookup
+from quadrangle.operators.joins import join_facts, join_facts_in_order, lookup
 from quadrangle.reports.parameters import DEFAULT_YEAR, FEATURED_OPEIDS, in_years, is_listed
 from quadrangle.reports.tuition import totals_of_years
 from quadrangle.schema import FACT_KEY, INSTITUTION_COLUMNS, id_column
@@ -27,10 +27,11 @@ def overview_by_year(tables: Tables, years: Sequence[int], opeids: Sequence[str]
         .select(id_column(table), *FACT_KEY, *measures)
         for table, measures in _OVERVIEW_MEASURES.items()
     }
-    rows = facts["tuition"]
+    rows, ids = facts["tuition"], ["tuition_id"]
     for table in ("admission", "graduation"):
-        row_keys = ("tuition_id", id_column(table))
+        row_keys = (F.xxhash64(*ids), id_column(table))
         rows = join_facts(rows, facts[table], FACT_KEY, "left", row_keys=row_keys)
+        ids.append(id_column(table))
     # Opeids are unique, so this holds no more rows than the list has entries.
     listed = F.broadcast(tables["institution"].where(is_listed(opeids)))
     measures = [measure for measures in _OVERVIEW_MEASURES.values() for measure in measures]
@@ -78,20 +79,25 @@ def institutions_by_region(
     return counts_by_year(totals, "region").drop("year")
 
 
-def admissions_and_students(spark: SparkSession, source: Source) -> DataFrame:
+def admissions_and_students(
+    spark: SparkSession, source: Source, year: int | None = None
+) -> DataFrame:
     """Admission rates below 1 with the same year's student counts, highest rate first.
 
-    Only institutions that report both graduate and non-degree students appear.
+    All years are listed unless one is chosen. Only institutions that report both graduate and
+    non-degree students appear.
     """
     tables = open_tables(spark, source)
+    chosen = F.lit(True) if year is None else in_years([year])
     names = tables["institution"].selectExpr("opeid", "instnm AS institution_name")
-    selective = tables["admission"].where("adm_rate < 1")
-    students = tables["graduation"].where("grads > 0 AND ugnonds > 0").drop("md_earn_wne_4yr")
-    ids = ("admission_id", "graduation_id")
-    named = lookup(selective, names, "opeid", row_key="admission_id")
-    return (
-        join_facts(named, students, FACT_KEY, "inner", row_keys=ids)
-        # With the ids in the sort key, rows of one common rate can be split over several tasks.
-        .orderBy(F.desc("adm_rate"), *ids)
-        .select("institution_name", "adm_rate", "satvrmid", "year", "ugnonds", "grads")
+    selective = tables["admission"].where(chosen).where("adm_rate < 1")
+    students = tables["graduation"].where(chosen).where("grads > 0 AND ugnonds > 0")
+    pairs = join_facts_in_order(
+        lookup(selective, names, "opeid", row_key="admission_id"),
+        students.drop("md_earn_wne_4yr"),
+        FACT_KEY,
+        "inner",
+        [F.desc("adm_rate")],
+        row_keys=("admission_id", "graduation_id"),
     )
+    return pairs.select("institution_name", "adm_rate", "satvrmid", "year", "ugnonds", "grads")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.means import sums_and_counts, weighted_mean
-from quadrangle.operators.joins import join_facts
+from quadrangle.operators.joins import join_facts_in_order
 from quadrangle.operators.unions import stack
 from quadrangle.reports.parameters import LIST_LENGTH, is_listed
 from quadrangle.reports.repayment import RATE
@@ -76,19 +76,21 @@ def _most_expensive(tables: Tables, k: int) -> tuple[DataFrame, DataFrame, DataF
 def most_expensive_trend(spark: SparkSession, source: Source, k: int = LIST_LENGTH) -> DataFrame:
     """Yearly tuition and repayment rows of the ``k`` institutions with the highest mean tuition."""
     tuition, loan, names = _most_expensive(open_tables(spark, source), k)
-    ids = ("tuition_id", "loan_id")
-    return (
-        join_facts(tuition, loan, FACT_KEY, "left", row_keys=ids)
-        .join(names, "opeid", "left")
-        .orderBy(F.asc_nulls_last("year"), "opeid", *ids)
-        .selectExpr(
-            "year",
-            "opeid",
-            "institution_name",
-            "tuitionfee_in AS in_state_tuition",
-            "tuitionfee_out AS out_of_state_tuition",
-            f"{RATE} AS loan_repayment_rate",
-        )
+    pairs = join_facts_in_order(
+        tuition.join(names, "opeid", "left"),
+        loan,
+        FACT_KEY,
+        "left",
+        [F.asc_nulls_last("year"), "opeid"],
+        row_keys=("tuition_id", "loan_id"),
+    )
+    return pairs.selectExpr(
+        "year",
+        "opeid",
+        "institution_name",
+        "tuitionfee_in AS in_state_tuition",
+        "tuitionfee_out AS out_of_state_tuition",
+        f"{RATE} AS loan_repayment_rate",
     )
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from quadrangle.operators.joins import join_facts, lookup
+from quadrangle.operators.joins import join_facts, join_facts_in_order, lookup
 from tests.support.compare import assert_same_rows, largest_share, physical_plan
 
 
@@ -50,3 +50,21 @@ def test_the_matches_of_a_hot_key_are_made_by_many_tasks(
     left, right = skewed(spark, "a", 900), skewed(spark, "b", 900)
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": packs_by_size}):
         assert largest_share(join_facts(left, right, ["key"], "inner", row_keys=("a", "b"))) < 1 / 8
+
+
+def test_the_matches_of_a_hot_key_are_spread_even_when_it_is_broadcast(spark, configured):
+    left, right = skewed(spark, "a", 900).coalesce(1), skewed(spark, "b", 900)
+    with configured({"spark.sql.shuffle.partitions": 16}):
+        assert largest_share(join_facts(left, right, ["key"], "inner", row_keys=("a", "b"))) < 1 / 8
+
+
+@pytest.mark.parametrize(("how", "threshold"), [("inner", "10MB"), ("left", "10MB"), ("left", -1)])
+def test_pairs_come_out_in_order_without_being_sorted(spark, configured, how, threshold):
+    left = skewed(spark, "a", 300).selectExpr("*", "a * 7919 % 100 AS rank")
+    right = skewed(spark, "b", 900).where("key <> 5")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        pairs = join_facts_in_order(left, right, ["key"], how, ["rank"], row_keys=("a", "b"))
+        assert_same_rows(pairs, left.join(right, "key", how).orderBy("rank"), ordered_by=["rank"])
+        after_the_sort = physical_plan(pairs).partition("Sort [")[0]
+        assert "BroadcastHashJoin" in after_the_sort or "Generate inline" in after_the_sort
+        assert largest_share(pairs) < 1 / 2
