@@ -1,8 +1,8 @@
 """Tokenizing each distinct stretch of text once, however often a corpus repeats it.
 
 Byte-level BPE splits a text by ``SPLIT_PATTERN`` and encodes each match on its own. Some places end
-a match whatever else surrounds them. Cutting there gives fragments, mostly single words, that can be
-encoded apart and looked up afterwards.
+a match whatever else surrounds them. Cutting there gives fragments, mostly single words, that can
+be encoded apart and looked up afterwards.
 """
 
 import os
@@ -73,16 +73,17 @@ def cut_into_fragments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The fragments of all texts in order, and the offsets of each text among them.
 
     A match of the pattern always ends between an ASCII letter and any other kind of ASCII
-    character, and before a space that no white space follows.
+    character, and before a space that something visible follows in the same text.
     """
     data, text_offsets = utf8_bytes(texts)
     is_letter = (data | 0x20) - ord("a") < 26
     # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_visible = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    is_cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:]
-    is_cut[text_offsets] = True
+    starts_text = np.zeros(len(data) + 1, bool)
+    starts_text[text_offsets] = True
+    is_cut = starts_text.copy()
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:] & ~starts_text[1:-1]
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return fragments, np.searchsorted(cuts, text_offsets)
