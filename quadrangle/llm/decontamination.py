@@ -21,8 +21,8 @@ WINDOW_WORDS = 10
 # A table is broadcast only after it has been measured to be smaller than this.
 BROADCAST_BYTES = 32 * 2**20
 
-# Every ASCII character but a letter or digit ends a term. Listed one by one, they are looked up in a
-# bit set, which is twice as fast as testing ranges.
+# Every ASCII character but a letter or digit ends a term. Listed one by one, they are looked up in
+# a bit set, which is twice as fast as testing ranges.
 _TERM = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The term behind a document's last word. Its position is the length of the document.

@@ -12,7 +12,8 @@ _LISTS = {"div", "section", "td", "ul", "ol", "dl", "table"}
 # Elements and ARIA roles that never hold the article.
 _FURNITURE_TAGS = set("aside button canvas dialog footer menu nav select svg template".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 
 # Words in a class or id that suggest page furniture, and words that suggest the article.

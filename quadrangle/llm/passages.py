@@ -62,7 +62,8 @@ def _describe(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     n_passages = -(-n_words // PASSAGE_WORDS)
     text_of = np.arange(len(texts)).repeat(n_words)
     nth_word = np.arange(len(words)) - first_words[text_of]
-    passage_of = offsets_of(n_passages)[text_of] + nth_word * n_passages[text_of] // n_words[text_of]
+    nth_passage = nth_word * n_passages[text_of] // n_words[text_of]
+    passage_of = offsets_of(n_passages)[text_of] + nth_passage
     sizes = np.bincount(passage_of)
 
     def mean(values: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ _PHRASE_WORDS = 5
 def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """For each row: ``doc_id``, the ``text_counts``, its ``failed_rules`` and whether it is ``kept``.
+    """For each row: ``doc_id``, ``text_counts``, its ``failed_rules`` and whether it is ``kept``.
 
     A null text counts as empty. Rows with null or repeated ids are judged like any other.
     """

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In Spark's patterns, white space is the space and the ASCII characters from tab to carriage return.
+# In Spark's patterns, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
 
 # Few enough characters for the arrays made from them to stay in the processor's cache.
