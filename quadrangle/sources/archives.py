@@ -1,11 +1,9 @@
 """Deliveries that are kept in a table, one whole file per row."""
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from quadrangle.sources.csv_files import (
     scan_files,
     whole_file_limit,
 )
-from quadrangle.sources.folders import Folder, listed_files, literal_path
+from quadrangle.sources.folders import Folder, arrow_location, literal_path
 from quadrangle.sources.scratch import scratch_location
 
 # A delivered path may be hidden, too long, or point outside the folder, so it is never used as one.
@@ -34,11 +32,10 @@ def unpack(archive: DataFrame, location: str | None = None, subfolder: Column |
     """Have the executors write each row's ``content`` to a shared folder, and return its path."""
     spark = archive.sparkSession
     folder = Folder(spark.sparkContext, location or scratch_location(spark, "deliveries")).create()
-    # Arrow knows S3 under another scheme than Hadoop does.
-    uri = re.sub("^s3[an]:", "s3:", folder.uri)
+    uri = folder.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = arrow_location(uri)
         for batch in batches:
             for inner, name, content in zip(*batch.columns):
                 # Readers ignore the draft, so a second attempt of this task disturbs none.
@@ -65,7 +62,7 @@ def read_archive(archive: DataFrame) -> CsvFiles:
     """Scan an archive table where it lies. Only large files are unpacked, so as to be split."""
     spark = archive.sparkSession
     is_large = F.length("content") > whole_file_limit(spark)
-    large = scan_files(spark, unpack(archive.where(is_large)))
+    folder = unpack(archive.where(is_large))
     small = (
         spread_if_small(archive, "file_path")
         .where(~is_large)
@@ -77,5 +74,5 @@ def read_archive(archive: DataFrame) -> CsvFiles:
             "content",
         )
     )
-    contents = small.unionByName(file_contents(large).where("is_large"))
-    return parse_csv_files(contents, listed_files(large), arrivals_of(archive))
+    contents = small.unionByName(file_contents(scan_files(spark, folder)).where("is_large"))
+    return parse_csv_files(contents, folder, None, arrivals_of(archive))

@@ -3,9 +3,10 @@
 import re
 import uuid
 
-import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -19,13 +20,22 @@ def write_table(rows: DataFrame, location: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(location))
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which a task reaches a Hadoop URI through Arrow."""
+    # Arrow knows S3 under another scheme than Hadoop does.
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``location`` of every file that Spark has listed for a scan, even one without bytes."""
+    """The ``location`` of every file that Spark has listed for a scan, even one without bytes.
+
+    The names stay in the JVM, which holds them for the scan anyway.
+    """
     spark = scan.sparkSession
-    # DataFrame.inputFiles() gives the same names, but fetches them from the JVM one at a time.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    locations = [uri.replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
-    return spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("location"))
 
 
 class Folder:
@@ -51,6 +61,10 @@ class Folder:
         """True if a file or folder of this name is there."""
         return self._system.exists(self._path(self._root, name))
 
+    def names(self) -> list[str]:
+        """What a folder of few entries holds."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._root)]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(self._root, name))

@@ -9,7 +9,7 @@ import pytest
 from quadrangle.sources.archives import read_archive, read_unpacked
 from quadrangle.sources.csv_files import read_csv_files
 from tests.support import model
-from tests.support.compare import largest_share, tuples_of
+from tests.support.compare import largest_share, physical_plan, tuples_of
 from tests.support.odd_tables import csv_bytes
 
 
@@ -114,11 +114,42 @@ def test_archived_paths_are_names_and_never_places(spark, tmp_path):
 
 def test_small_and_large_archived_files_of_any_quoting_are_read_alike(spark, configured):
     chance, pieces = random.Random(0), ["a", "é", " ", ",", ",", '"', '"', "\n", "\r\n"]
-    # Every file ends with a quote, so that no cell is left open.
     files = {
-        f"{number}.csv": f'A,B,C\n{"".join(chance.choices(pieces, k=length))}a"'.encode()
+        f"{number}.csv": ("A,B,C\n" + "".join(chance.choices(pieces, k=length))).encode()
         for number, length in enumerate([*range(300), 5000, 40_000])
     }
     with configured({"spark.sql.files.maxPartitionBytes": 16_000}):
         records = read_archive(archive_of(spark, files)).records(["a", "b", "c"])
     assert named(records, "record_no", "a", "b", "c") == sorted(expected_records(files))
+
+
+@pytest.mark.parametrize("block_bytes", [16, 2**20])
+def test_marks_and_open_quotes_read_alike_at_every_size(spark, configured, tmp_path, block_bytes):
+    mark = b"\xef\xbb\xbf"
+    plain = {
+        "mark.csv": mark + b"A,B\n1,\xc3\xa9\n",
+        "mark-is-text.csv": mark + b"A,B\n1,\xe9\n",
+        "mark-hides-quote.csv": mark + b'"A,B\n1",\xe9\n',
+        "open.csv": b'A,B\n1,"open\nand so on\nend',
+        "open-fed.csv": b'A,B\n1,"open\nand so on\nend\r\n',
+    }
+    cells = {
+        "mark.csv": ("1", "é"),
+        "mark-is-text.csv": (None, "é"),
+        "mark-hides-quote.csv": (None, "é"),
+        "open.csv": ("1", "open\nand so on\nend"),
+        "open-fed.csv": ("1", "open\nand so on\nend\r\n"),
+    }
+    packed = {f"{name}.gz": gzip.compress(content) for name, content in plain.items()}
+    with configured({"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = scan(spark, tmp_path, plain | packed).records(["a", "b"])
+    expected = [(name, *cells[name.removesuffix(".gz")]) for name in plain | packed]
+    assert named(records, "a", "b") == sorted(expected)
+
+
+def test_a_plain_large_file_is_read_in_place_and_without_python(spark, configured, tmp_path):
+    content = csv_bytes([["A", "B", "C"], *([n, "Hall, Old", -n] for n in range(1, 900))]) + b"\n"
+    with configured({"spark.sql.files.maxPartitionBytes": 4096}):
+        records = scan(spark, tmp_path, {"large.csv": content}).records(["a", "b", "c"])
+    assert named(records, "record_no", "a", "b", "c") == expected_records({"large.csv": content})
+    assert not any(step in physical_plan(records) for step in ("Python", "Pandas", "SortMergeJoin"))
