@@ -21,9 +21,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 
 from quadrangle.llm.perfect_hash import PerfectHash
+from quadrangle.sources.folders import arrow_location
 
 MANIFEST = "store.json"
 
@@ -52,7 +52,7 @@ def index_name(bucket: int) -> str:
 @contextmanager
 def whole_file(uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that takes its name only once it is complete, so a task may die or run twice."""
-    system, root = FileSystem.from_uri(uri)
+    system, root = arrow_location(uri)
     draft = f"{root}/{name}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as file:
         yield file
@@ -82,7 +82,7 @@ class TokenStore:
     @classmethod
     def open(cls, uri: str) -> "TokenStore":
         """The store at a URI or an absolute local path."""
-        system, root = FileSystem.from_uri(uri)
+        system, root = arrow_location(uri)
         with system.open_input_stream(f"{root}/{MANIFEST}") as file:
             return cls(uri, **json.loads(file.read()))
 
@@ -125,5 +125,5 @@ class TokenStore:
                 yield np.frombuffer(raw, self.id_type)
 
     def _open(self, name: str) -> pa.NativeFile:
-        system, root = FileSystem.from_uri(self.uri)
+        system, root = arrow_location(self.uri)
         return system.open_input_file(f"{root}/{name}")
