@@ -1,6 +1,7 @@
 """Staging tables: extract records cleaned and typed, but not yet judged."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,16 @@ def audit_dates(load_date: datetime.date) -> dict[str, Column]:
     return {"created_at": F.lit(load_date), "updated_at": F.lit(load_date)}
 
 
-def clean_scorecard_rows(spark: SparkSession, source: Source) -> DataFrame:
+def clean_scorecard_rows(
+    spark: SparkSession, source: Source, zero_fill: Sequence[str] = WHOLE_MEASURES
+) -> DataFrame:
     """Scorecard records with typed cells, their file year and a combined SAT score.
 
-    Records whose opeid is missing are dropped. A missing whole measure becomes 0. An unreadable
-    cell becomes null, never 0, and is counted in ``unreadable_cells``.
+    Records whose opeid is missing are dropped. A missing cell becomes 0 in the columns
+    ``zero_fill``. An unreadable cell becomes null, never 0, and is counted in ``unreadable_cells``.
     """
     records = read_records(open_tables(spark, source), SCORECARD).where(~is_missing("opeid"))
-    filled = {c: F.coalesce(c, F.when(~is_unreadable(c), 0)) for c in WHOLE_MEASURES}
+    filled = {c: F.coalesce(c, F.when(~is_unreadable(c), 0)) for c in zero_fill}
     return records.withColumns(filled).select(
         "row_id",
         "year",

@@ -75,9 +75,9 @@ def read_records(
     return typed_records(records, extract, columns)
 
 
-def zero_filled(records: DataFrame) -> DataFrame:
-    """Valid records with 0 for every whole measure that was not reported, as the facts store it."""
-    return records.na.fill(0, [c for c in WHOLE_MEASURES if c in records.columns])
+def zero_filled(records: DataFrame, columns: Sequence[str] = WHOLE_MEASURES) -> DataFrame:
+    """Valid records with 0 where one of ``columns`` was not reported, as the facts store it."""
+    return records.na.fill(0, [c for c in columns if c in records.columns])
 
 
 def is_valid() -> Column:

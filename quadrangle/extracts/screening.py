@@ -17,9 +17,10 @@ from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import first_per_key
 from quadrangle.operators.sizing import fits_broadcast
-from quadrangle.schema import DESCRIPTIVE, FACT_KEY, IDS, SCORECARD, Extract
+from quadrangle.schema import DESCRIPTIVE, FACT_KEY, IDS, SCORECARD, WHOLE_MEASURES, Extract
 from quadrangle.sources.csv_files import CsvFiles, missing_columns
 from quadrangle.sources.scratch import materialize
+from quadrangle.sources.store import Store
 from quadrangle.sources.tables import Tables
 
 # What can become of a scorecard record, in the order in which it is decided.
@@ -82,9 +83,9 @@ def with_verdict(records: DataFrame, institution: DataFrame) -> DataFrame:
     return judged.drop("opeid_known")
 
 
-def loadable(judged: DataFrame) -> DataFrame:
-    """The judged records that become fact rows, with unreported whole measures as 0."""
-    return zero_filled(judged.where("verdict = 'loadable'"))
+def loadable(judged: DataFrame, zero_fill: Sequence[str] = WHOLE_MEASURES) -> DataFrame:
+    """The judged records that become fact rows, with unreported ``zero_fill`` measures as 0."""
+    return zero_filled(judged.where("verdict = 'loadable'"), zero_fill)
 
 
 def fact_records(records: DataFrame, institution: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,10 +98,20 @@ def fact_records(records: DataFrame, institution: DataFrame, columns: Sequence[s
     return judged.where("opeid_known").drop("opeid_known")
 
 
-def quarantined(judged: DataFrame, extract: Extract) -> DataFrame:
-    """The judged records that are set aside, each with its ``reason`` and its invalid cells."""
+def quarantined(judged: DataFrame, extract: Extract, store: Store) -> DataFrame:
+    """The judged records that are set aside, each with its ``reason`` and its invalid cells.
+
+    ``load_no`` is the version of ``store`` that this load makes. With ``row_id`` it gives the order
+    in which the records of all loads came.
+    """
     return judged.where("verdict NOT IN ('loadable', 'no_opeid')").selectExpr(
-        "file_path", "record_no", "verdict AS reason", "problems", *extract.columns
+        f"{store.version + 1}L AS load_no",
+        "row_id",
+        "file_path",
+        "record_no",
+        "verdict AS reason",
+        "problems",
+        *extract.columns,
     )
 
 

@@ -13,7 +13,7 @@ from quadrangle.functions.file_years import file_year
 from quadrangle.operators.ordering import with_position
 from quadrangle.operators.unions import stack
 from quadrangle.plans.directory_load import load_directory_files
-from quadrangle.plans.fact_ids import with_fact_ids
+from quadrangle.plans.fact_ids import fact_ids
 from quadrangle.plans.scorecard_load import load_scorecard_files
 from quadrangle.schema import DIRECTORY, FACT_TABLES, SCORECARD
 from quadrangle.sources.archives import arrivals_of, unpack
@@ -26,14 +26,14 @@ log = logging.getLogger(__name__)
 def release_quarantined(spark: SparkSession, store_location: str) -> DataFrame:
     """Load the scorecard records that were set aside for an opeid which an institution now holds.
 
-    They enter the fact tables and leave the quarantine in one step, so a second run finds nothing.
-    Returns the released records.
+    They enter the fact tables, in load order, and leave the quarantine in one step, so a second
+    run finds nothing. Returns the released records.
     """
     store = Store.open(spark, store_location)
     quarantine = store[SCORECARD.quarantine]
     is_waiting = F.col("reason") == "unknown_opeid"
-    waiting = with_position(quarantine.where(is_waiting), ["file_path", "record_no"])
-    waiting = with_fact_ids(waiting.withColumnRenamed("position", "row_id"), store)
+    waiting = with_position(quarantine.where(is_waiting), ["load_no", "row_id"])
+    waiting = waiting.withColumns(fact_ids(F.col("position"), store))
     judged = screening.with_opeid_known(waiting, store["institution"])
 
     released = zero_filled(judged.where("opeid_known")).withColumn("year", file_year(SCORECARD))
@@ -54,11 +54,12 @@ def load_all_deliveries(
     """Load the archived files of both sources into a copy of the store, and account for them.
 
     The directory can give a campus the opeid that its scorecard records have used, so those are
-    offered again in the end. Returns the ``records`` per source and ``outcome``: ``loaded``,
+    offered again in the end. Returns this run's ``records`` per source and ``outcome``: ``loaded``,
     ``released``, or the reason for which they are now in quarantine.
     """
     tables = open_tables(spark, source)
-    location = working_copy(spark, tables, target).location
+    before = working_copy(spark, tables, target)
+    location, of_this_run = before.location, F.col("load_no") > before.version
     files = tables["scorecard_files"]
     scorecard = load_scorecard_files(spark, unpack(files), location, arrivals_of(files))
     files = tables["directory_files"]
@@ -68,10 +69,10 @@ def load_all_deliveries(
     store = Store.open(spark, location)
     outcomes = [
         (SCORECARD, scorecard.loaded, F.lit("loaded")),
-        (SCORECARD, released, F.lit("released")),
-        (SCORECARD, store[SCORECARD.quarantine], F.col("reason")),
+        (SCORECARD, released.where(of_this_run), F.lit("released")),
+        (SCORECARD, store[SCORECARD.quarantine].where(of_this_run), F.col("reason")),
         (DIRECTORY, directory.loaded, F.lit("loaded")),
-        (DIRECTORY, store[DIRECTORY.quarantine], F.col("reason")),
+        (DIRECTORY, store[DIRECTORY.quarantine].where(of_this_run), F.col("reason")),
     ]
     records = stack(
         rows.select(F.lit(extract.name).alias("source"), outcome.alias("outcome"))

@@ -2,7 +2,9 @@
 
 import datetime
 import logging
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.merge import merge, net_changes, with_owner
 from quadrangle.operators.unions import stack
 from quadrangle.plans.appends import writable_columns
-from quadrangle.plans.fact_ids import with_fact_ids
+from quadrangle.plans.fact_ids import fact_ids
 from quadrangle.plans.scorecard_load import LoadResult
 from quadrangle.plans.upserts import DIRECTORY_BY_UNITID
 from quadrangle.schema import (
@@ -29,9 +31,9 @@ from quadrangle.schema import (
 )
 from quadrangle.sources.archives import arrivals_of, read_archive, unpack
 from quadrangle.sources.csv_files import CsvFiles, read_csv_files
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.store import Store
-from quadrangle.sources.tables import Source, open_tables, working_copy
+from quadrangle.sources.tables import Source, open_tables, target_store, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -52,24 +54,24 @@ def load_directory_files(
     and invalid ones go to ``directory_quarantine``, so the store keeps its rules.
     """
     store = Store.open(spark, store_location)
-    records = _cleaned(read_csv_files(spark, paths, arrivals), DIRECTORY.columns)
-    cleaned_records = records.count()
+    records, cleaned_records = _cleaned(read_csv_files(spark, paths, arrivals), DIRECTORY.columns)
     log.info("%d directory records are left after cleaning", cleaned_records)
 
     updates = _judge_opeids(materialize(screening.directory_updates(records)), store)
     invalid = records.where(~is_valid()).withColumn("verdict", F.lit("invalid"))
     accepted = updates.where("verdict = 'loadable'").withColumns(audit_dates(load_date))
     changes = net_changes(accepted, DIRECTORY_BY_UNITID)
+    set_aside = screening.quarantined(stack([invalid, updates]), DIRECTORY, store)
     draft = store.write(
         replace={"institution": merge(store["institution"], changes, DIRECTORY_BY_UNITID)},
-        append={DIRECTORY.quarantine: screening.quarantined(stack([invalid, updates]), DIRECTORY)},
+        append={DIRECTORY.quarantine: set_aside},
     )
     return LoadResult(draft.publish(), cleaned_records, accepted)
 
 
-def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> DataFrame:
+def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> tuple[DataFrame, int]:
     records = typed_records(delivered.in_load_order().records(columns), DIRECTORY, columns)
-    return materialize(records.where(~is_missing("unitid") & ~is_missing("opeid")))
+    return materialize_counted(records.where(~is_missing("unitid") & ~is_missing("opeid")))
 
 
 def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
@@ -123,14 +125,16 @@ def append_directory_facts(
 
     A file's columns are those of its header, and ``year`` if its name has one. A table gets the
     listed columns that the file has; the rest stay null and nothing is filled with 0. Records with
-    an invalid cell or an unknown opeid are quarantined. Returns a report per file and table.
+    an invalid cell or an unknown opeid are quarantined. Returns a report per file and table, in
+    which ``key_only_rows`` are the appended rows that hold no measure.
     """
     wanted = {t: writable_columns(names, ALL_FACT_COLUMNS[t]) for t, names in column_lists.items()}
     measures = [m for m in MEASURES if any(m in columns for columns in wanted.values())]
     routes = delivered.files.withColumn("year", file_year(DIRECTORY)).selectExpr(
         "file_path", *(f"{_shared(columns)} AS {table}" for table, columns in wanted.items())
     )
-    records = with_fact_ids(_cleaned(delivered, (*DIRECTORY.columns, *measures)), store, wanted)
+    records, _ = _cleaned(delivered, (*DIRECTORY.columns, *measures))
+    records = records.withColumns(fact_ids(F.col("row_id"), store, wanted))
     records = screening.with_opeid_known(records, store["institution"])
     judged = records.withColumn("verdict", screening.verdict(F.when(~is_valid(), "invalid")))
     loaded = lookup(judged.where("verdict = 'loadable'"), routes, "file_path", row_key="row_id")
@@ -138,19 +142,27 @@ def append_directory_facts(
         table: loaded.where(F.col(table) != "").select(id_column(table), *columns)
         for table, columns in wanted.items()
     }
-    set_aside = {DIRECTORY.quarantine: screening.quarantined(judged, DIRECTORY)}
+    set_aside = {DIRECTORY.quarantine: screening.quarantined(judged, DIRECTORY, store)}
     store.write(append=routed | set_aside).publish()
 
+    is_loadable, key_only = F.col("verdict") == "loadable", []
+    for table, columns in wanted.items():
+        present = [F.isnotnull(column) for column in columns if column in MEASURES]
+        has_measure = reduce(operator.or_, present, F.lit(False))
+        key_only += [F.lit(table), F.count_if(is_loadable & ~has_measure)]
     counts = judged.groupBy("file_path").agg(
         F.count("*").alias("cleaned_rows"),
-        F.count_if(F.col("verdict") != "loadable").alias("quarantined_rows"),
+        F.count_if(~is_loadable).alias("quarantined_rows"),
+        F.create_map(*key_only).alias("key_only"),
     )
     return (
         routes.unpivot("file_path", list(wanted), "table_name", "shared_columns")
         .join(counts, "file_path", "left")
         .na.fill(0)
         .selectExpr(
-            "*", "if(shared_columns = '', 0, cleaned_rows - quarantined_rows) AS appended_rows"
+            "* EXCEPT (key_only)",
+            "if(shared_columns = '', 0, cleaned_rows - quarantined_rows) AS appended_rows",
+            "if(shared_columns = '', 0, coalesce(key_only[table_name], 0)) AS key_only_rows",
         )
     )
 
@@ -167,13 +179,26 @@ def load_ipeds_facts(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    column_lists: Mapping[str, Sequence[str]] = ALL_FACT_COLUMNS,
+    column_lists: Mapping[str, Sequence[str]] | None = None,
+    archive: str = DIRECTORY.files_table,
 ) -> DataFrame:
-    """Route the archived directory files to the fact tables of a copy of the store.
+    """Route the directory files of the table ``archive`` to the facts of a copy of the store.
 
-    By default every table asks for all its columns, so a file without measures still records in
-    each table that an opeid was listed in that year.
+    By default every table asks for all its columns, so a file without measures adds rows that hold
+    only an opeid and a year. Such rows distort the reports, so the source itself is changed only
+    with explicit ``column_lists``.
     """
     tables = open_tables(spark, source)
-    delivered = read_archive(tables["directory_files"])
+    if column_lists is None:
+        if isinstance(tables, Store) and target_store(spark, target).location == tables.location:
+            raise ValueError("give column_lists to append directory files to the source itself")
+        column_lists = ALL_FACT_COLUMNS
+    delivered = read_archive(tables[archive])
     return append_directory_facts(delivered, working_copy(spark, tables, target), column_lists)
+
+
+def load_directory_measures(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """``load_ipeds_facts`` for the directory deliveries whose headers also carry measures."""
+    return load_ipeds_facts(spark, source, target, archive="directory_measure_files")

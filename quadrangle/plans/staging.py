@@ -1,36 +1,72 @@
 """Staging delivered files as rows of text, where checks and previews see them before any load."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.operators.joins import lookup
 from quadrangle.operators.unions import stack
 from quadrangle.schema import EXTRACTS, Extract
 from quadrangle.sources.archives import read_archive
 from quadrangle.sources.csv_files import CsvFiles
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables, working_copy
 
+_REVISION = "^revision-([0-9]{1,9})/"
+
 
 def with_staged_files(store: Store, delivered: CsvFiles, extract: Extract) -> Store:
     """A draft with the files' records appended, as written, to the extract's ``<name>_rows``.
 
-    Their ``row_id`` values follow the staged ones in load order. No file is refused, but one whose
-    path is staged already is skipped, so a whole inbox can be offered again.
+    Their ``row_id`` values follow the staged ones in load order. A file that is staged already
+    with the same records is skipped, so a whole inbox can be offered again. One that has changed is
+    staged anew, as ``revision-2/<path>`` and so on, since checks must see what a load would take.
     """
     absent = [e.rows_table for e in EXTRACTS.values() if e.rows_table not in store]
     store = store.create({name: Table.declared(name) for name in absent})
     staged = store[extract.rows_table]
     (last_row_id,) = staged.agg(F.max("row_id")).first()
 
-    known = staged.select("file_path").distinct()
-    new_files = replace(delivered, files=delivered.files.join(known, "file_path", "left_anti"))
-    records = new_files.in_load_order().records(extract.columns)
-    records = records.withColumn("row_id", F.col("row_id") + (last_row_id or 0))
+    records = materialize(delivered.in_load_order().records(extract.columns))
+    paths = materialize(_paths_to_stage(records, staged, extract))
+    records = lookup(records, paths, "file_path", "inner", row_key="row_id").withColumns(
+        {"row_id": F.col("row_id") + (last_row_id or 0), "file_path": F.col("staged_as")}
+    )
     return store.write(append={extract.rows_table: records})
 
 
+def _paths_to_stage(records: DataFrame, staged: DataFrame, extract: Extract) -> DataFrame:
+    """Each new or changed ``file_path``, and the path that it is to be ``staged_as``."""
+    offered = _digests(records, extract)
+    delivered_as = F.regexp_replace("file_path", _REVISION, "").alias("delivered_as")
+    paths = offered.select(F.col("file_path").alias("delivered_as"))
+    namesakes = staged.select("*", delivered_as).join(paths, "delivered_as", "left_semi")
+    revision = F.coalesce(F.regexp_extract("file_path", _REVISION, 1).try_cast("int"), F.lit(1))
+    latest = (
+        _digests(namesakes, extract)
+        .groupBy(delivered_as)
+        .agg(F.max(revision), F.max_by("digest", revision))
+        .toDF("file_path", "revision", "staged_digest")
+    )
+    return (
+        offered.join(latest, "file_path", "left")
+        .where("digest IS DISTINCT FROM staged_digest")
+        .selectExpr("file_path", "concat_ws('/', 'revision-' || (revision + 1), file_path)")
+        .toDF("file_path", "staged_as")
+    )
+
+
+def _digests(records: DataFrame, extract: Extract) -> DataFrame:
+    """Per file, a hash of the cells of all its records and of their order."""
+    hashed = records.select(
+        "file_path", "row_id", F.xxhash64(F.to_json(F.array(*extract.columns))).alias("cells")
+    )
+    firsts = records.groupBy("file_path").agg(F.min("row_id").alias("first"))
+    placed = lookup(hashed, firsts, "file_path", row_key="row_id")
+    digest = F.bit_xor(F.xxhash64(F.try_subtract("row_id", "first"), "cells"))
+    return placed.groupBy("file_path").agg(digest.alias("digest"))
+
+
 def stage_deliveries(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stage the archived files of both sources in a copy of the store.
 

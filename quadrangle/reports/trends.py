@@ -7,8 +7,8 @@ there is none. The weights come from row counts, so a shared opeid costs no more
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.functions.means import sums_and_counts, weighted_mean
-from quadrangle.operators.joins import join_facts_in_order
+from quadrangle.functions.means import mean_from_totals, sums_and_counts, weighted_mean
+from quadrangle.operators.joins import join_facts_in_order, lookup
 from quadrangle.operators.unions import stack
 from quadrangle.reports.parameters import LIST_LENGTH, is_listed
 from quadrangle.reports.repayment import RATE
@@ -18,18 +18,19 @@ from quadrangle.sources.tables import Source, Tables, open_tables
 FEE = "tuitionfee_in"
 
 
-def same_year_totals(tuition: DataFrame, loan: DataFrame) -> DataFrame:
-    """Per opeid and year, both tables' row counts with the sums and counts of fee and rate."""
+def fees_and_rates(tuition: DataFrame, loan: DataFrame) -> DataFrame:
+    """The rows of both tables, one below the other, with just what the trend needs."""
     fees = tuition.select(*FACT_KEY, FEE, F.lit(True).alias("is_tuition"))
     rates = loan.dropna(subset=FACT_KEY).select(*FACT_KEY, RATE, F.lit(True).alias("is_loan"))
-    return (
-        stack([fees, rates])
-        .groupBy(*FACT_KEY)
-        .agg(
-            F.count("is_tuition").alias("tuition_rows"),
-            F.count("is_loan").alias("loan_rows"),
-            *sums_and_counts(FEE, RATE),
-        )
+    return stack([fees, rates])
+
+
+def same_year_totals(rows: DataFrame) -> DataFrame:
+    """From ``fees_and_rates``: per opeid and year, the rows of each table and their totals."""
+    return rows.groupBy(*FACT_KEY).agg(
+        F.count("is_tuition").alias("tuition_rows"),
+        F.count("is_loan").alias("loan_rows"),
+        *sums_and_counts(FEE, RATE),
     )
 
 
@@ -38,24 +39,33 @@ def _weights() -> dict[str, Column]:
     return {FEE: F.greatest("loan_rows", F.lit(1)), RATE: F.col("tuition_rows")}
 
 
-def yearly_trend(totals: DataFrame) -> DataFrame:
-    """From ``same_year_totals``: per tuition year, the number of ``pairs`` and their two means."""
+def yearly_totals(totals: DataFrame) -> DataFrame:
+    """From ``same_year_totals``: per year, the ``pairs`` and the totals of their values."""
     weights = _weights()
-    return (
-        totals.where("tuition_rows > 0")
-        .groupBy("year")
-        .agg(
-            F.sum(F.col("tuition_rows") * weights[FEE]).alias("pairs"),
-            weighted_mean(FEE, weights[FEE]).alias("avg_in_state_tuition"),
-            weighted_mean(RATE, weights[RATE]).alias("avg_loan_repayment_rate"),
-        )
+    weighted = [
+        F.sum(weight.cast("double") * F.col(f"{measure}_{part}")).alias(f"{measure}_{part}")
+        for measure, weight in weights.items()
+        for part in ("sum", "count")
+    ]
+    pairs = F.sum(F.col("tuition_rows") * weights[FEE]).alias("pairs")
+    return totals.groupBy("year").agg(pairs, *weighted)
+
+
+def yearly_trend(years: DataFrame) -> DataFrame:
+    """From ``yearly_totals``: per tuition year, the number of ``pairs`` and their two means."""
+    return years.where("pairs > 0").select(
+        "year",
+        "pairs",
+        mean_from_totals(FEE).alias("avg_in_state_tuition"),
+        mean_from_totals(RATE).alias("avg_loan_repayment_rate"),
     )
 
 
 def tuition_repayment_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Mean in-state tuition and mean loan repayment rate per year. Zeros count."""
     tables = open_tables(spark, source)
-    trend = yearly_trend(same_year_totals(tables["tuition"], tables["loan"]))
+    totals = same_year_totals(fees_and_rates(tables["tuition"], tables["loan"]))
+    trend = yearly_trend(yearly_totals(totals))
     return trend.drop("pairs").orderBy(F.asc_nulls_last("year"))
 
 
@@ -107,7 +117,7 @@ def most_expensive_series(spark: SparkSession, source: Source, k: int = LIST_LEN
         for series, measure in (("in_state_tuition", FEE), ("loan_repayment_rate", RATE))
     ]
     return (
-        same_year_totals(tuition.where(F.isnotnull("year")), loan)
+        same_year_totals(fees_and_rates(tuition.where(F.isnotnull("year")), loan))
         .join(names, "opeid")
         .groupBy("institution_name", "year")
         .agg(F.array(*points).alias("points"))
@@ -115,3 +125,24 @@ def most_expensive_series(spark: SparkSession, source: Source, k: int = LIST_LEN
         .where("observations > 0")
         .select("series", "institution_name", "year", "observations", "mean_value")
     )
+
+
+def most_expensive_observations(tables: Tables, k: int) -> DataFrame:
+    """The values behind ``most_expensive_series``, each with its number of pairs as ``weight``."""
+    tuition, loan, names = _most_expensive(tables, k)
+    rows = fees_and_rates(tuition.where(F.isnotnull("year")), loan)
+    is_fee, weights = F.isnotnull("is_tuition"), _weights()
+    partners = F.when(is_fee, weights[FEE]).otherwise(weights[RATE])
+    counted = rows.groupBy(*rows.columns).count()
+    return (
+        lookup(counted, same_year_totals(rows), FACT_KEY, row_key=F.xxhash64(FEE, RATE))
+        .join(names, "opeid")
+        .select(
+            F.when(is_fee, "in_state_tuition").otherwise("loan_repayment_rate").alias("series"),
+            "institution_name",
+            "year",
+            F.coalesce(F.col(FEE).cast("double"), RATE).alias("value"),
+            (F.col("count") * partners).alias("weight"),
+        )
+        .where("value IS NOT NULL AND weight > 0")
+    )

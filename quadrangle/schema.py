@@ -223,4 +223,5 @@ DELIVERY_TABLES = {
     "directory_rows": _record_table(DIRECTORY.columns),
     "scorecard_files": _ARCHIVE_TABLE,
     "directory_files": _ARCHIVE_TABLE,
+    "directory_measure_files": _ARCHIVE_TABLE,
 }

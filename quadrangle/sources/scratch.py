@@ -8,7 +8,8 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle.sources.folders import TemporaryFolder, write_table
 
@@ -26,6 +27,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_location(rows.sparkSession, "step"))
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is taken while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach.
 

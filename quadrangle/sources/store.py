@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.concurrency import side_by_side
@@ -151,6 +151,19 @@ class Store(Mapping[str, DataFrame]):
         saved = dict(zip(changed, side_by_side(self.spark, saves)))
         return dataclasses.replace(self, tables=self.tables | saved)
 
+    def replace_partitions(self, name: str, rows: DataFrame) -> "Store":
+        """A draft in which ``rows`` take the place of just those partitions that they fall in."""
+        table = self._save(name, rows, replaces=False)
+        latest, marker = {}, f"{table.partition_by}="
+        for folder, path in zip(table.folders, self._paths(table)):
+            if (last := folder.rpartition("/")[2]).startswith(marker):
+                latest[last] = folder
+            else:
+                inner = Folder(self.spark.sparkContext, path).names()
+                latest |= {part: f"{folder}/{part}" for part in inner if part.startswith(marker)}
+        table = dataclasses.replace(table, folders=tuple(latest.values()))
+        return dataclasses.replace(self, tables=self.tables | {name: table})
+
     def publish(self, progress: Mapping[str, int] | None = None) -> "Store":
         """Make this state the current one, together with the last batch number of any stream."""
         version, progress = self.version + 1, self.progress | dict(progress or {})
@@ -162,8 +175,11 @@ class Store(Mapping[str, DataFrame]):
             raise ConcurrentWriteError(f"{self.location} has changed; run the job again") from error
         return dataclasses.replace(self, version=version, progress=progress)
 
-    def copy_to(self, location: str) -> "Store":
-        """Publish this state at another location. The copy shares the files and moves no data."""
+    def copy_to(self, location: str, replace: bool = False) -> "Store":
+        """Publish this state at another location. The copy shares the files and moves no data.
+
+        A location that has tables of its own is refused, unless the copy is to ``replace`` them.
+        """
         tables = {
             name: dataclasses.replace(table, folders=tuple(self._paths(table)))
             for name, table in self.tables.items()
@@ -171,16 +187,29 @@ class Store(Mapping[str, DataFrame]):
         target = Store.open(self.spark, location)
         if target.location == self.location:
             return self
+        if not replace:
+            target.require_unused()
         return dataclasses.replace(target, tables=tables).publish()
 
+    def require_unused(self) -> "Store":
+        """This store, if it has no tables that a copy of another one would replace."""
+        if self.tables:
+            raise FileExistsError(
+                f"{self.location} holds tables already; give it as the source too, to go on from "
+                "them, or choose a new target"
+            )
+        return self
+
     def _save(self, name: str, rows: DataFrame, replaces: bool) -> Table:
         """Write rows to a new folder, and return the table as it is with them."""
         table = self.tables.get(name) or _new_table(name, rows)
         folder = f"{name}{_WRITE_FOLDER}w{uuid.uuid4().hex}"
-        written = write_table(table.conform(rows), f"{self.location}/{folder}", table.partition_by)
-        last_id = table.last_id
+        rows, last_id, highest = table.conform(rows), table.last_id, None
         if name in FACT_TABLES and (replaces or last_id is not None):
-            last_id = max(last_id or 0, written.agg(F.max(id_column(name))).first()[0] or 0)
+            rows = rows.observe(highest := Observation(), F.max(id_column(name)).alias("id"))
+        write_table(rows, f"{self.location}/{folder}", table.partition_by)
+        if highest is not None:
+            last_id = max(last_id or 0, highest.get["id"] or 0)
         earlier = () if replaces else table.folders
         return dataclasses.replace(table, folders=(*earlier, folder), last_id=last_id)
 

@@ -27,10 +27,11 @@ def target_store(spark: SparkSession, target: str | None) -> Store:
 def working_copy(spark: SparkSession, tables: Tables, target: str | None) -> Store:
     """A store at ``target`` that starts out with ``tables``, for a job to change.
 
-    A job changes its source only if that is also given as the target.
+    A job changes its source only if that is also given as the target. Any other target must be
+    unused, so that one job never discards the result of another.
     """
     location = target or scratch_location(spark, "store")
     if isinstance(tables, Store):
         return tables.copy_to(location)
     stored = {name: tables[name] for name in STORE_TABLES if name in tables}
-    return Store.open(spark, location).write(replace=stored).publish()
+    return Store.open(spark, location).require_unused().write(replace=stored).publish()

@@ -14,9 +14,11 @@ from quadrangle.schema import CLASSIFICATION, COLUMN_TYPES, DIRECTORY, LOCATION
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables
+from quadrangle.streaming.buckets import DEFAULT_BUCKETS, Buckets
 from quadrangle.streaming.replay import Replay
 from quadrangle.streaming.sink import start_updates
 
+BASELINE = "baseline_institution"
 CURRENT = "current_institution"
 RECEIVED = "received_directory_records"
 
@@ -29,36 +31,46 @@ _NEWEST_WINS = MergeRule(
 
 
 def start_institution_updates(
-    records: DataFrame, institution: DataFrame, store_location: str, interval: str | None = None
+    records: DataFrame,
+    institution: DataFrame,
+    store_location: str,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``current_institution``: the given institutions as their newest records describe them.
 
     Newest goes by file year, then ``row_id``, so a late record for an old year overwrites nothing.
     Only a file's first record per campus counts, and that may arrive after a later one. So records
-    are kept, and each batch works out the campuses it touches anew from all of theirs.
+    are kept, and each batch works out the campuses it touches anew from all of theirs. All tables
+    lie in ``buckets`` by unitid, and a batch reads and rewrites only those of its own campuses.
     """
     baseline = institution.selectExpr(
         *DIRECTORY.columns, "int(NULL) AS source_year", "bigint(NULL) AS source_row_id"
     )
-    opened = Store.open(records.sparkSession, store_location)
+    layout, opened = Buckets("unitid", buckets), Store.open(records.sparkSession, store_location)
     if CURRENT not in opened:
-        opened.write(replace={CURRENT: baseline}).publish()
+        draft = opened.create(dict.fromkeys((BASELINE, CURRENT), layout.table_like(baseline)))
+        draft.write(append=dict.fromkeys((BASELINE, CURRENT), layout.arranged(baseline))).publish()
 
     def update(store: Store, batch: DataFrame) -> Store:
         arrived = materialize(directory_updates(typed_records(batch, DIRECTORY).where(has("year"))))
-        touched = arrived.select("unitid").distinct()
-        earlier = lookup(store[RECEIVED], touched, "unitid", "left_semi", row_key="row_id")
+        touched, is_near = arrived.select("unitid").distinct(), layout.touched_by(arrived)
+        received, stored, current = (
+            store[name].where(is_near).drop(layout.column) for name in (RECEIVED, BASELINE, CURRENT)
+        )
+        earlier = lookup(received, touched, "unitid", "left_semi", row_key="row_id")
         history = earlier.unionByName(arrived.select(*_RECEIVED_COLUMNS))
         kept = first_per_key(history, ["file_path", "unitid"]).withColumns(
             {"source_year": F.col("year"), "source_row_id": F.col("row_id")}
         )
         changes = net_changes(kept, _NEWEST_WINS, order="struct(year, row_id)")
-        affected = baseline.join(touched, "unitid", "left_semi")
+        affected = stored.join(touched, "unitid", "left_semi")
         renewed = merge(affected, changes, _NEWEST_WINS, insert=False).drop("action")
-        current = store[CURRENT].join(touched, "unitid", "left_anti").unionByName(renewed)
-        return store.write(append={RECEIVED: arrived}, replace={CURRENT: current})
+        current = current.join(touched, "unitid", "left_anti").unionByName(renewed)
+        draft = store.write(append={RECEIVED: layout.arranged(arrived)})
+        return draft.replace_partitions(CURRENT, layout.arranged(current))
 
-    tables = {RECEIVED: Table(_RECEIVED_COLUMNS)}
+    tables = {RECEIVED: Table(_RECEIVED_COLUMNS | {layout.column: "int"}, layout.column)}
     return start_updates(records, store_location, CURRENT, update, tables=tables, interval=interval)
 
 
@@ -69,4 +81,4 @@ def stream_institution_upsert(
     tables, replay = open_tables(spark, source), Replay(spark, target)
     records, institution = replay.table(tables["directory_rows"], "row_id"), tables["institution"]
     store = replay.run(lambda: start_institution_updates(records, institution, replay.location))
-    return store[CURRENT]
+    return store[CURRENT].drop(store.tables[CURRENT].partition_by)

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrangle.reports.trends import same_year_totals, yearly_trend
+from quadrangle.reports.trends import fees_and_rates, same_year_totals, yearly_totals, yearly_trend
 from quadrangle.reports.tuition import (
     REGION_CLASS,
     institution_totals,
     region_class_report,
     region_class_totals,
 )
+from quadrangle.schema import FACT_KEY
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, open_tables
+from quadrangle.streaming.buckets import DEFAULT_BUCKETS, Buckets
 from quadrangle.streaming.replay import Replay
-from quadrangle.streaming.sink import add_totals, start_updates
+from quadrangle.streaming.sink import add_totals, start_updates, summed
 
 REGION_CLASS_REPORT = "live_tuition_by_region_class"
 REGION_CLASS_TOTALS = "live_tuition_totals"
 TREND_REPORT = "live_tuition_repayment_trend"
+TREND_TOTALS = "live_trend_totals"
+TREND_HISTORY = "live_trend_history"
 
 
 def start_region_class_report(
@@ -52,22 +57,41 @@ def stream_tuition_by_region_class(
 
 
 def start_repayment_trend(
-    tuition: DataFrame, loan: DataFrame, store_location: str, interval: str | None = None
+    tuition: DataFrame,
+    loan: DataFrame,
+    store_location: str,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep the yearly tuition and repayment trend current from two independent streams.
 
-    Partners can arrive any time apart, so a join of the streams would keep every row forever. One
-    aggregation of both keeps six numbers per opeid and year, from which the trend is renewed.
+    Partners can arrive any time apart, so a join of the streams would keep every row forever.
+    Instead each batch appends six numbers per opeid and year to a history in ``buckets``. It reads
+    back just its own keys, and changes the yearly totals by what those now count more.
     """
-    totals = same_year_totals(tuition, loan)
+    keys, layout, rows = list(FACT_KEY), Buckets("opeid", buckets), fees_and_rates(tuition, loan)
+
+    def update(store: Store, batch: DataFrame) -> Store:
+        added = materialize(same_year_totals(batch))
+        history = store[TREND_HISTORY].where(layout.touched_by(added)).drop(layout.column)
+        before = summed(history.join(added, keys, "left_semi"), keys)
+        counted = yearly_totals(before)
+        taken_back = counted.withColumns({c: -counted[c] for c in counted.columns if c != "year"})
+        change = yearly_totals(summed(before.unionByName(added), keys)).unionByName(taken_back)
+        draft = add_totals(store, TREND_TOTALS, change, ["year"])
+        return draft.write(
+            append={TREND_HISTORY: layout.arranged(added)},
+            replace={TREND_REPORT: yearly_trend(draft[TREND_TOTALS])},
+        )
+
+    totals = same_year_totals(rows)
+    tables = {
+        TREND_HISTORY: layout.table_like(totals),
+        TREND_TOTALS: Table.like(yearly_totals(totals)),
+        TREND_REPORT: Table.like(yearly_trend(yearly_totals(totals))),
+    }
     return start_updates(
-        totals,
-        store_location,
-        TREND_REPORT,
-        lambda store, state: store.write(replace={TREND_REPORT: yearly_trend(state)}),
-        tables={TREND_REPORT: Table.like(yearly_trend(totals))},
-        interval=interval,
-        output_mode="complete",
+        rows, store_location, TREND_REPORT, update, tables=tables, interval=interval
     )
 
 

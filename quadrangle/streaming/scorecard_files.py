@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.extracts import screening
 from quadrangle.functions.file_years import file_year
-from quadrangle.plans.fact_ids import with_fact_ids
+from quadrangle.plans.fact_ids import fact_ids
 from quadrangle.schema import FACT_TABLES, SCORECARD
 from quadrangle.sources.archives import arrivals_of
-from quadrangle.sources.csv_files import file_contents, parse_csv_files, scan_files
+from quadrangle.sources.csv_files import file_contents, large_paths, parse_csv_files, scan_files
 from quadrangle.sources.folders import listed_files
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
@@ -53,13 +53,15 @@ def start_file_loads(
     """
 
     def load(store: Store, arrived: DataFrame) -> Store:
-        delivered = parse_csv_files(arrived, _new_empty_files(store, inbox), arrivals)
+        empty = _new_empty_files(store, inbox)
+        delivered = parse_csv_files(arrived, large_paths(arrived), empty, arrivals)
         records = materialize(screening.accepted_file_records(delivered))
         known = store["institution"] if institution is None else institution
-        judged = screening.with_verdict(with_fact_ids(records, store), known)
+        numbered = records.withColumns(fact_ids(F.col("row_id"), store))
+        judged = screening.with_verdict(numbered, known)
         facts = screening.loadable(judged)
         reports = {
-            SCORECARD.quarantine: screening.quarantined(judged, SCORECARD),
+            SCORECARD.quarantine: screening.quarantined(judged, SCORECARD, store),
             FILE_LOG: _file_log(delivered.files, judged),
         }
         return store.write(append=dict.fromkeys(FACT_TABLES, facts) | reports)

@@ -9,6 +9,10 @@ from quadrangle.sources.scratch import scratch_scope
 from quadrangle.sources.store import Store, Table
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's saved progress is not that under which the store was written."""
+
+
 def start_updates(
     stream: DataFrame,
     store_location: str,
@@ -22,8 +26,9 @@ def start_updates(
     """Have ``update`` turn each batch into a draft of the store, and publish that.
 
     The batch number is published with the data, so a batch that Spark delivers again after a crash
-    changes nothing. Those of ``tables`` that the store lacks are created first. The query looks
-    for input every ``interval``; without one it handles what is there and stops.
+    changes nothing. If the checkpoint was lost or reset, those numbers mean nothing any more, and
+    the query fails. Those of ``tables`` that the store lacks are created first. The query looks for
+    input every ``interval``; without one it handles what is there and stops.
     """
     store = Store.open(stream.sparkSession, store_location)
     if absent := {table: empty for table, empty in tables.items() if table not in store}:
@@ -31,9 +36,18 @@ def start_updates(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = Store.open(batch.sparkSession, store_location)
-        if batch_id > current.progress.get(name, -1):
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        key = f"{name}/{query_id}"
+        last_batch = current.progress.get(key, -1)
+        writers = {writer for writer in current.progress if writer.partition("/")[0] == name}
+        if writers - {key} or batch_id < last_batch:
+            raise LostCheckpointError(
+                f"the checkpoint of {name} is not the one that {current.location} was written "
+                "under; restore it, or start again with a new store"
+            )
+        if batch_id > last_batch:
             with scratch_scope(batch.sparkSession):
-                update(current, batch).publish({name: batch_id})
+                update(current, batch).publish({key: batch_id})
         else:
             # The output is already there, but stateful operators must still see the batch.
             batch.write.format("noop").mode("append").save()
@@ -50,6 +64,10 @@ def start_updates(
 
 def add_totals(store: Store, table: str, totals: DataFrame, keys: list[str]) -> Store:
     """A draft in which a batch's sums are added to the running sums that ``table`` has per key."""
+    return store.write(replace={table: summed(store[table].unionByName(totals), keys)})
+
+
+def summed(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, with every other column added up under its own name."""
     sums = [column for column in totals.columns if column not in keys]
-    combined = store[table].unionByName(totals).groupBy(*keys).sum(*sums).toDF(*keys, *sums)
-    return store.write(replace={table: combined})
+    return totals.groupBy(*keys).sum(*sums).toDF(*keys, *sums)

@@ -85,7 +85,7 @@ def empty(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data(request):
-    """A folder with the ten input tables: realistic, odd under large-scale plans, or empty."""
+    """A folder with the input tables: realistic, odd under large-scale plans, or empty."""
     return request.getfixturevalue(request.param)
 
 

@@ -1,15 +1,18 @@
 import datetime
 from collections import Counter
+from dataclasses import replace
 from itertools import count
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from quadrangle.plans import appends, deliveries, directory_load, rebuild, repairs, resumable_load
 from quadrangle.plans.compaction import compact_store
 from quadrangle.plans.fact_ids import assign_surrogate_ids, last_ids, with_fact_ids
+from quadrangle.plans.opeid_moves import apply_opeid_changes
 from quadrangle.plans.scorecard_load import load_scorecard, load_scorecard_files
-from quadrangle.plans.staging import stage_deliveries
+from quadrangle.plans.staging import stage_deliveries, with_staged_files
 from quadrangle.plans.store_setup import create_tables, with_empty_tables
 from quadrangle.quality.store_rules import StoreRuleError, require_store_rules
 from quadrangle.schema import (
@@ -17,6 +20,7 @@ from quadrangle.schema import (
     FACT_KEY,
     FACT_MEASURES,
     FACT_TABLES,
+    MEASURES,
     SCORECARD,
     STORE_TABLES,
     id_column,
@@ -61,10 +65,10 @@ def test_staged_records_follow_the_earlier_ones_as_written(spark, data, target):
         known = {row["file_path"] for row in earlier}
         row_ids = count(max((row["row_id"] for row in earlier), default=0) + 1)
         added = [
-            model.pick(record, ("file_path", *extract.columns))
+            model.pick(record, extract.columns)
             | {"row_id": next(row_ids), "landed_at": file["landed_at"]}
+            | {"file_path": "revision-2/" * (file["file_path"] in known) + file["file_path"]}
             for file in model.delivered_files(data, extract)
-            if file["file_path"] not in known
             for record in file["records"]
         ]
         staged = rows_of(Store.open(spark, target)[extract.rows_table])
@@ -167,6 +171,7 @@ def test_directory_records_reach_the_facts_they_overlap(spark, data, target):
     assert tuples_of(report.select("file_path", "table_name", "appended_rows")) == sorted(
         (f["file_path"], table, per_file[f["file_path"]]) for f in files for table in FACT_TABLES
     )
+    assert report.where("key_only_rows <> appended_rows").isEmpty()
     expected = [model.pick(record, FACT_KEY) | {"avgfacsal": None} for record in sound]
     assert added_rows(Store.open(spark, target), data, "faculty") == expected
 
@@ -224,6 +229,10 @@ def test_compaction_merges_pieces_and_changes_no_row(spark, data, target):
     for name in names:
         assert len(compacted.tables[name].folders) == 1
         assert_same_rows(compacted[name], store[name])
+    for file in compacted["loan"].inputFiles():
+        rows = pq.ParquetFile(file).read(["opeid", "loan_id"])
+        order = [(column, "ascending") for column in rows.column_names]
+        assert rows == rows.sort_by(order, null_placement="at_start")
 
 
 def test_a_table_takes_a_file_whole_or_not_at_all(spark, data, target):
@@ -315,3 +324,65 @@ def test_copies_are_removed_once(spark, data, target):
         kept = [row for row in rows if (table, row[id_column(table)]) not in removed]
         assert_same_rows(Store.open(spark, target)[table], kept)
     assert repairs.remove_reloaded_facts(spark, target).isEmpty()
+
+
+def test_a_changed_file_is_staged_again_and_an_unchanged_one_is_not(spark, tmp_path, target):
+    store, file = Store.open(spark, target), tmp_path / "hd2020.csv"
+    for records in ("1,A\n2,B", "2,B\n1,A", "2,B\n1,A", "1,A\n2,B"):
+        file.write_text(f"UNITID,INSTNM\n{records}\n")
+        store = with_staged_files(store, read_csv_files(spark, str(file)), DIRECTORY)
+    staged = store["directory_rows"].selectExpr("row_id", "substring_index(file_path, 'file:', 1)")
+    assert tuples_of(staged) == list(enumerate(sorted(["", "revision-2/", "revision-3/"] * 2), 1))
+
+
+def test_a_second_load_accounts_only_for_its_own_records(spark, tmp_path, target):
+    lines = [[column.upper() for column in SCORECARD.columns], [1, 100, "A"], [2, 200, ""]]
+    file = {"file_path": "MERGED2018_19_PP.csv", "content": csv_bytes(lines)}
+    for source in (write_tables(tmp_path, {"scorecard_files": [file]}), target):
+        account = deliveries.load_all_deliveries(spark, source, target)
+        assert tuples_of(account) == [("scorecard", "invalid", 1), ("scorecard", "loaded", 1)]
+
+
+def test_key_only_rows_never_enter_the_source_unasked(spark, odd_folder, target):
+    version = Store.open(spark, odd_folder).copy_to(target).version
+    with pytest.raises(ValueError, match="column_lists"):
+        directory_load.load_ipeds_facts(spark, target, target)
+    assert Store.open(spark, target).version == version
+
+
+def test_measures_in_directory_files_reach_their_tables(spark, sample, target):
+    extract = replace(DIRECTORY, name="directory_measure", columns=(*DIRECTORY.columns, *MEASURES))
+    opeids = {row["opeid"] for row in model.read_table(sample, "institution")} - {None}
+    files = model.delivered_files(sample, extract)
+    records = [model.typed(record, extract) for file in files for record in file["records"]]
+    sound = [record for record in records if not record["invalid"] and record["opeid"] in opeids]
+
+    report = directory_load.load_directory_measures(spark, sample, target)
+    expected = [model.pick(record, (*FACT_KEY, "avgfacsal")) for record in sound]
+    assert added_rows(Store.open(spark, target), sample, "faculty") == expected
+    (key_only,) = report.where("table_name = 'faculty'").selectExpr("sum(key_only_rows)").first()
+    assert 0 < key_only == sum(row["avgfacsal"] is None for row in expected) < len(expected)
+
+
+def test_opeid_changes(spark, data):
+    assert_as_defined(apply_opeid_changes(spark, data), data, "apply_opeid_changes")
+
+
+def test_swaps_and_free_chains_move_with_their_facts_and_stuck_chains_stay(spark, tmp_path, target):
+    # Institution n holds opeid 10 n. 1 and 2 swap, 3 follows 4, 5 and 6 wait for 7, and 8 is late.
+    wishes = {1: 20, 2: 10, 3: 40, 4: 99, 5: 60, 6: 70, 8: 99, 9: 80}
+    tables = {
+        "institution": [{"unitid": n, "opeid": 10 * n, "instnm": "A"} for n in range(1, 10)],
+        "loan": [{"loan_id": n, "opeid": 10 * n} for n in range(1, 10)],
+        "directory_rows": [
+            {"row_id": n, "file_path": "hd2020", "unitid": str(n), "opeid": str(to), "instnm": "A"}
+            for n, to in wishes.items()
+        ],
+    }
+    outcomes = apply_opeid_changes(spark, write_tables(tmp_path, tables), target)
+    refused = outcomes.where("outcome <> 'applied'").select("unitid", "outcome")
+    assert tuples_of(refused) == [(5, "blocked"), (6, "blocked"), (8, "contested"), (9, "blocked")]
+    store = Store.open(spark, target)
+    final = list(enumerate([20, 10, 40, 99, 50, 60, 70, 80, 90], start=1))
+    assert tuples_of(store["institution"].select("unitid", "opeid")) == final
+    assert tuples_of(store["loan"].select("loan_id", "opeid")) == final

@@ -72,3 +72,12 @@ def test_a_store_works_from_another_place(spark, target, tmp_path):
     elsewhere = Store.open(spark, shutil.copytree(target, tmp_path / "elsewhere"))
     assert all("elsewhere" in path for path in elsewhere["faculty"].inputFiles())
     assert ids(elsewhere) == [1]
+
+
+def test_a_copy_replaces_other_tables_only_when_asked_to(spark, tmp_path, target):
+    origin = with_one_row(spark, tmp_path / "origin")
+    Store.open(spark, target).create({"loan": Table.declared("loan")}).publish()
+    with pytest.raises(FileExistsError, match="holds tables"):
+        origin.copy_to(target)
+    assert list(Store.open(spark, target)) == ["loan"]
+    assert list(origin.copy_to(target, replace=True)) == ["faculty"]

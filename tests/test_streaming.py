@@ -1,6 +1,8 @@
 import gzip
 import os
+import shutil
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -133,3 +135,72 @@ def test_a_replay_does_not_add_to_an_earlier_one(spark, target):
     Store.open(spark, target).publish({"earlier": 2})
     with pytest.raises(ValueError, match="new target"):
         Replay(spark, target)
+
+
+def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_dropping_input(spark, tmp_path, target):
+    def deliver_and_run(inbox, location):
+        spark.range(3).write.parquet(inbox)
+        start_updates(
+            spark.readStream.schema("id bigint").parquet(inbox),
+            location,
+            "ids",
+            lambda store, batch: store.write(append={"ids": batch}),
+            tables={"ids": Table({"id": "bigint"})},
+        ).awaitTermination()
+
+    deliver_and_run(str(tmp_path / "first"), target)
+    restored = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="checkpoint of ids"):
+        deliver_and_run(str(tmp_path / "second"), str(restored))
+
+
+def spoil_other_buckets(spark, location, key):
+    """Make all buckets unreadable but that of ``key``, and return that one's folder name."""
+    (number,) = spark.sql(f"SELECT pmod(xxhash64({key}L), 8)").first()
+    own = f"bucket_of_8={number}"
+    for file in Path(location).glob("*/*/bucket_of_8=*/*.parquet"):
+        if file.parent.name != own:
+            file.write_bytes(b"damage that is made up for the test")
+    return own
+
+
+def test_a_small_batch_of_fees_touches_only_its_own_bucket(spark, tmp_path, target):
+    def deliver_and_run(count):
+        streams, figures = [], {"tuition": "10 AS tuitionfee_in", "loan": "0.5 AS dbrr5_fed_ug_rt"}
+        for name, figure in figures.items():
+            rows = spark.range(count).selectExpr("id AS opeid", "2020 AS year", figure)
+            rows = Table.declared(name).conform(rows)
+            rows.write.parquet(str(tmp_path / name), mode="append")
+            streams.append(spark.readStream.schema(rows.schema).parquet(str(tmp_path / name)))
+        live_reports.start_repayment_trend(*streams, target, buckets=8).awaitTermination()
+
+    deliver_and_run(500)
+    own, before = spoil_other_buckets(spark, target, 0), set(Path(target).glob("*/*/bucket*"))
+    deliver_and_run(1)
+    assert [folder.name for folder in set(Path(target).glob("*/*/bucket*")) - before] == [own]
+    assert tuples_of(Store.open(spark, target)[live_reports.TREND_REPORT]) == [(2020, 503, 10, 0.5)]
+
+
+def test_a_small_batch_of_records_touches_only_its_own_bucket(spark, tmp_path, target):
+    inbox, campuses = str(tmp_path / "inbox"), spark.range(500).toDF("unitid")
+
+    def deliver_and_run(count, year):
+        cells = ("id AS unitid", "1 AS opeid", f"'Name of {year}' AS instnm")
+        rows = spark.range(count).selectExpr("id AS row_id", f"'hd{year}' AS file_path", *cells)
+        rows = Table.declared("directory_rows").conform(rows)
+        rows.write.parquet(inbox, mode="append")
+        directory_records.start_institution_updates(
+            spark.readStream.schema(rows.schema).parquet(inbox),
+            Table.declared("institution").conform(campuses),
+            target,
+            buckets=8,
+        ).awaitTermination()
+
+    deliver_and_run(500, 2020)
+    own, before = spoil_other_buckets(spark, target, 0), set(Path(target).glob("*/*/bucket*"))
+    deliver_and_run(1, 2021)
+    assert {folder.name for folder in set(Path(target).glob("*/*/bucket*")) - before} == {own}
+    current = Store.open(spark, target)[directory_records.CURRENT].where(own)
+    assert tuples_of(current.where("source_year > 2020").select("unitid", "instnm")) == [
+        (0, "Name of 2021")
+    ]
