@@ -7,7 +7,7 @@ from quadrangle.analytics.figures import institution_figures
 from quadrangle.functions import geo
 from quadrangle.functions.means import varies, without_noise
 from quadrangle.operators.joins import lookup
-from quadrangle.operators.models import k_means
+from quadrangle.operators.clustering import k_means
 from quadrangle.operators.neighbors import nearest_neighbors
 from quadrangle.reports.parameters import DEFAULT_YEAR, LATEST_YEAR, in_years
 from quadrangle.sources.scratch import materialize

@@ -1,29 +1,12 @@
-"""Regression and clustering with Spark's ML library, for plain numeric columns."""
+"""Regression with Spark's ML library, for plain numeric columns."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.concurrency import side_by_side
-
-Point = tuple[float, ...]
-
-_POINTS_PER_TASK = 50_000
-_MIN_TASKS = 4
-# The fewer the points, the more a run depends on its start, and the less another one costs.
-_MIN_STARTS, _MAX_STARTS = 3, 24
-_POINTS_IN_ALL_STARTS = 2000
-_MAX_ITERATIONS = 30
-# Iterations end once no center moves further than this, in standard deviations.
-_TOLERANCE = 0.01
-# The share of points that may end up nearer to another cluster's mean than to their own.
-_UNSETTLED = 0.01
-
 
 def fit_linear(
     training: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0
@@ -43,61 +26,3 @@ def fit_linear(
     model = LinearRegression(solver="normal", regParam=penalty).fit(examples)
     terms = [f"{float(weight)!r}D * {x}" for weight, x in zip(model.coefficients, inputs)]
     return F.expr(" + ".join(terms)) + model.intercept
-
-
-def k_means(
-    points: DataFrame, axes: Sequence[str], row_key: str, k: int, *, seed: int = 0
-) -> DataFrame:
-    """Add each standardized point's ``cluster``, from 0, and its ``distance`` to the cluster mean.
-
-    There are ``k`` clusters, or one per distinct point if those are fewer. The best of several
-    runs is then settled: an empty cluster restarts at the worst-served point, and centers move
-    until nearly all points are nearest to their own mean. ``points`` is read many times.
-    """
-    coordinates = points.select(*axes)
-    centers = sorted(map(tuple, coordinates.distinct().take(k + 1)))
-    if not centers:
-        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    wanted = min(k, len(centers))
-    if len(centers) > k:
-        centers = _fit_centers(points, axes, row_key, k, seed)
-
-    while True:
-        cluster = _nearest(_gaps(axes, centers))
-        means = [row[1:] for row in sorted(coordinates.groupBy(cluster).avg(*axes).collect())]
-        gaps = _gaps(axes, means)
-        if len(means) < wanted:
-            means.append(tuple(coordinates.orderBy(F.array_min(gaps).desc(), *axes).first()))
-        elif points.agg(F.avg((cluster != _nearest(gaps)).cast("int"))).first()[0] <= _UNSETTLED:
-            return points.withColumns({"cluster": cluster, "distance": F.sqrt(gaps[cluster])})
-        centers = means
-
-
-def _gaps(axes: Sequence[str], centers: Sequence[Point]) -> Column:
-    """A point's squared distance to each center."""
-    squares = (" + ".join(f"pow({a} - {at!r}D, 2)" for a, at in zip(axes, c)) for c in centers)
-    return F.expr(f"array({', '.join(squares)})")
-
-
-def _nearest(gaps: Column) -> Column:
-    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
-
-
-def _fit_centers(
-    points: DataFrame, axes: Sequence[str], row_key: str, k: int, seed: int
-) -> list[Point]:
-    count = points.count()
-    seeds = range(seed, seed + max(_MIN_STARTS, min(_MAX_STARTS, _POINTS_IN_ALL_STARTS // count)))
-    # The starting centers are drawn per partition. A layout that depends only on the rows makes
-    # them the same on every run.
-    tasks = max(_MIN_TASKS, count // _POINTS_PER_TASK)
-    vectors = (
-        points.repartition(tasks, row_key)
-        .sortWithinPartitions(row_key)
-        .select(array_to_vector(F.array(*axes)).alias("features"))
-    )
-    runs = [KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) for seed in seeds]
-    fitted = side_by_side(points.sparkSession, [partial(run.fit, vectors) for run in runs])
-    # The last digits of a cost depend on the order in which tasks end, so they must not decide.
-    best = min(fitted, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
-    return sorted(tuple(center.tolist()) for center in best.clusterCenters())

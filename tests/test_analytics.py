@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.analytics import estimates, figures, outcomes, peers, prices, rankings
 from quadrangle.definitions import sql_definition
-from quadrangle.operators.models import k_means
+from quadrangle.operators.clustering import k_means
 from quadrangle.sources.store import Store
 from tests.support import model
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of, run_sql, tuples_of
@@ -166,3 +166,14 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     once = estimate(tuition)
     assert once == pytest.approx({0: 150_000, 1: 150_000, None: 150_001}, rel=0.05)
     assert estimate(tuition.union(tuition.where("opeid < 9999")).repartition(5)) == once
+
+
+@pytest.mark.parametrize(("seed", "count"), [(5, 800), (8, 800), (8, 12_000)])
+def test_clusters_escape_local_optima_at_any_size(spark, seed, count):
+    chance = np.random.default_rng(seed)
+    centers = chance.normal(size=(8, 4)) * 3
+    points = centers[chance.choice(8, count)] + chance.normal(size=(count, 4)) * 0.7
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())], ["id", *"abcd"])
+    (cost,) = k_means(rows, list("abcd"), "id", 8).selectExpr("sum(distance * distance)").first()
+    assert cost <= 1.02 * min(k_means_cost(points, 8, start) for start in range(10))
