@@ -1,12 +1,14 @@
 """Finding the stored institution behind a record that lacks an id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.extracts.records import read_records
 from quadrangle.functions import geo
 from quadrangle.functions.nulls import has
-from quadrangle.operators.joins import lookup
+from quadrangle.operators.joins import join_facts, lookup
+from quadrangle.operators.neighbors import nearest_among
+from quadrangle.operators.ordering import top_per_group
 from quadrangle.operators.unions import stack
 from quadrangle.schema import DIRECTORY, IDS, SCORECARD
 from quadrangle.sources.scratch import materialize
@@ -14,8 +16,7 @@ from quadrangle.sources.tables import Source, open_tables
 
 MATCHED_COLUMNS = (*IDS, "instnm", "addr", "zip", "city", "latitude", "longitud")
 
-# Combinations of traits that may single out one institution. Areas are 20 km cubes in two offset
-# grids, so that a short move seldom crosses a border in both.
+# Combinations of traits. The longer ones split up the blocks that many institutions share.
 _BLOCKING_KEYS = (
     ("unitid",),
     ("opeid",),
@@ -23,29 +24,31 @@ _BLOCKING_KEYS = (
     ("name", "zip"),
     ("name", "city"),
     ("name", "address"),
-    ("name", "area"),
-    ("name", "offset_area"),
+    ("name", "address", "zip"),
+    ("name", "address", "city"),
     ("address", "zip"),
     ("address", "city"),
-    ("spot",),
 )
-_AREA_KM = 20
 _SPOT_KM = 0.05
+_NEARBY_KM = 3
+_LETTERS_PER_EDIT = 10
+_GRAM = _LETTERS_PER_EDIT // 2
+# Of institutions that are alike in some respect, two are enough to show that it decides nothing.
+_RIVALS = 2
 
 # What each finding says for or against a record and a candidate being the same campus.
 _EVIDENCE = {
     "same_unitid": (6, "record.unitid = stored.unitid"),
     "other_unitid": (-12, "record.unitid <> stored.unitid"),
     "same_opeid": (1, "record.opeid = stored.opeid"),
-    "similar_name": (2, "name_edits BETWEEN 0 AND length(stored.name) / 10"),
+    "similar_name": (2, "similar_name"),
     "same_address": (2, "record.address = stored.address"),
     "same_town": (1, "coalesce(record.zip = stored.zip, record.city = stored.city)"),
     "other_town": (-2, "coalesce(record.zip <> stored.zip, record.city <> stored.city)"),
     "same_spot": (3, f"km <= {_SPOT_KM}"),
-    "nearby": (1, f"km > {_SPOT_KM} AND km <= 3"),
-    "far_away": (-2, "km > 3"),
+    "nearby": (1, f"km > {_SPOT_KM} AND km <= {_NEARBY_KM}"),
+    "far_away": (-2, f"km > {_NEARBY_KM}"),
 }
-_MAX_NAME_EDITS = 3
 _MATCH_SCORE = 3
 
 
@@ -67,13 +70,17 @@ def match_unkeyed_records(spark: SparkSession, source: Source) -> DataFrame:
 def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
     """Match typed records, keyed by ``source`` and ``row_id``, by name, address, place and any id.
 
-    A blocking key nominates a candidate only if exactly one institution has it. So a record has
-    at most one candidate per key, however many campuses share a name or a building. The best
-    candidate is returned with its ``score`` and the ``evidence`` for it. ``status`` is ``matched``
-    if that is convincing and beats all others, ``review`` if weak or tied, else ``unmatched``.
+    Candidates are nominated by equal traits, by names that are spelled nearly alike within a town,
+    and by being nearest, so the work per record does not grow with the campuses that share a name
+    or a building. The best is returned with its ``score`` and the ``evidence`` for it. ``status``
+    is ``matched`` if that is convincing and beats all others, ``review`` if weak or tied, else
+    ``unmatched``.
     """
     origin = ["source", "row_id"]
     records = materialize(records.select(*origin, *IDS, "instnm", _traits().alias("record")))
+    # Records that say the same are matched once.
+    profiles = records.select("record").distinct()
+    profiles = materialize(profiles.withColumn("profile", F.monotonically_increasing_id()))
     stored = materialize(
         institution.select(
             F.col("unitid").alias("matched_unitid"),
@@ -82,31 +89,25 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
             _traits().alias("stored"),
         )
     )
-    telling_keys = (
-        stored.select("matched_unitid", _blocking_key("stored"))
-        .groupBy("key")
-        .agg(F.min("matched_unitid").alias("matched_unitid"), F.count("*").alias("holders"))
-        .where("holders = 1")
-    )
-    keyed = records.select(*origin, "record", _blocking_key("record"))
-    nominated = lookup(keyed, telling_keys, "key", "inner", row_key="row_id")
-    candidates = nominated.select(*origin, "record", "matched_unitid").distinct()
-    compared = lookup(candidates, stored, "matched_unitid", "inner", row_key="row_id")
+    nominated = _by_equal_traits(_with_respellings(profiles, stored), stored)
+    nominated = materialize(nominated.union(_by_place(profiles, stored)).distinct())
+    candidates = nominated.join(profiles, "profile")
+    compared = lookup(candidates, stored, "matched_unitid", "inner", row_key="profile")
 
     best = F.struct("score", "matched_unitid", "matched_opeid", "matched_instnm", "evidence")
     rankings = (
         _scored(compared)
         .where("score > 0")
-        .groupBy(*origin)
+        .groupBy("record")
         .agg(F.sort_array(F.collect_list(best), asc=False).alias("ranking"))
-        .selectExpr(*origin, "ranking[0] AS best", "get(ranking, 1).score AS runner_up")
+        .selectExpr("record", "ranking[0] AS best", "get(ranking, 1).score AS runner_up")
     )
     status = f"""CASE
         WHEN best IS NULL THEN 'unmatched'
         WHEN best.score >= {_MATCH_SCORE} AND best.score IS DISTINCT FROM runner_up THEN 'matched'
         ELSE 'review'
     END AS status"""
-    answered = records.join(rankings, origin, "left")
+    answered = lookup(records, materialize(rankings), "record", row_key="row_id")
     return answered.selectExpr(*origin, *IDS, "instnm", status, "best.*")
 
 
@@ -128,21 +129,102 @@ def _traits() -> Column:
     )
 
 
-def _blocking_key(traits: str) -> Column:
-    """One row per blocking key for which the traits are known."""
+def _by_equal_traits(profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    blocks = stored.select("matched_unitid", _blocking_key("stored"))
+    rivals = (
+        top_per_group(blocks, ["key"], ["matched_unitid"], _RIVALS)
+        .groupBy("key")
+        .agg(F.collect_list("matched_unitid").alias("rivals"))
+    )
+    keyed = profiles.select("profile", _blocking_key("record"))
+    found = lookup(keyed, rivals, "key", "inner", row_key="profile")
+    return found.select("profile", F.explode("rivals").alias("matched_unitid"))
 
-    def cube(size: float, offset: float = 0.0) -> str:
-        corner = (f"floor({traits}.place[{axis}] / {size} + {offset})" for axis in range(3))
-        return " || ' ' || ".join(corner)
 
-    places = {"area": cube(_AREA_KM), "offset_area": cube(_AREA_KM, 0.5), "spot": cube(_SPOT_KM)}
+def _blocking_key(traits: str) -> Column:
+    """One row per blocking key for which the traits are known."""
     keys = (
-        " || ".join(f"'|{part}=' || {places.get(part, f'{traits}.{part}')}" for part in parts)
-        for parts in _BLOCKING_KEYS
+        " || ".join(f"'|{part}=' || {traits}.{part}" for part in parts) for parts in _BLOCKING_KEYS
     )
     return F.expr(f"explode(array_compact(array({', '.join(keys)}))) AS key")
 
 
+def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each profile as it is, and again under every similar name that its town has.
+
+    An edit spoils only one of the grams that a name is cut into. So of any one more grams than
+    there may be edits, one survives, and a name needs to be found only by that many of its rarest.
+    """
+
+    def in_towns(rows: DataFrame, traits: str) -> DataFrame:
+        towns = f"explode(array('zip ' || {traits}.zip, 'city ' || {traits}.city)) AS town"
+        return rows.selectExpr("*", f"{traits}.name", towns)
+
+    def grams(rows: DataFrame, traits: str, step: int) -> DataFrame:
+        starts = f"explode(sequence(1, length(name) - {_GRAM - 1}, {step})) AS at"
+        return (
+            in_towns(rows, traits)
+            .select("name", "town")
+            .where(f"town IS NOT NULL AND length(name) >= {_GRAM}")
+            .distinct()
+            .selectExpr("*", starts)
+            .selectExpr("*", f"substr(name, at, {_GRAM}) AS gram")
+        )
+
+    block, known = ["town", "gram"], materialize(grams(stored, "stored", _GRAM))
+    rarity = F.row_number().over(Window.partitionBy("town", "name").orderBy("count", "at"))
+    rarest = (
+        lookup(known, known.groupBy(*block).count(), block, row_key="name")
+        .withColumn("rarity", rarity)
+        .where(f"rarity <= length(name) DIV {_LETTERS_PER_EDIT} + 1")
+        .selectExpr(*block, "name AS spelling")
+    )
+    written = grams(profiles, "record", 1)
+    spellings = (
+        join_facts(written, materialize(rarest), block, "inner", row_keys=("name", "spelling"))
+        .where(f"name <> spelling AND {_is_similar('name', 'spelling')}")
+        .select("name", "town", "spelling")
+        .distinct()
+    )
+    respelled = join_facts(
+        in_towns(profiles, "record"),
+        materialize(spellings),
+        ["name", "town"],
+        "inner",
+        row_keys=("profile", "spelling"),
+    ).select(F.col("record").withField("name", F.col("spelling")), "profile")
+    return materialize(profiles.union(respelled))
+
+
+def _is_similar(name: str, stored_name: str) -> str:
+    allowed = f"length({stored_name}) DIV {_LETTERS_PER_EDIT}"
+    return f"""(abs(length({name}) - length({stored_name})) <= {allowed}
+        AND levenshtein({name}, {stored_name}) <= {allowed})"""
+
+
+def _by_place(profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The nearest institutions of any name, and the nearest of the profile's own name."""
+
+    def points(rows: DataFrame, traits: str, key: str) -> DataFrame:
+        # On a fourth axis, different names lie too far apart to be each other's neighbors.
+        own_name = f"{2 * _NEARBY_KM}D * (1 + pmod(xxhash64({traits}.name), {2**48}))"
+        placed = rows.where(f"{traits}.place IS NOT NULL").selectExpr(
+            key,
+            *(f"{traits}.place[{i}] AS {axis}" for i, axis in enumerate("xyz")),
+            f"explode(array(0D, {own_name})) AS name",
+        )
+        return materialize(placed.withColumn("id", F.xxhash64(key, "name")))
+
+    seekers = points(profiles, "record", "profile")
+    sites = points(stored, "stored", "matched_unitid")
+    return (
+        nearest_among(seekers, sites, [*"xyz", "name"], _RIVALS, _NEARBY_KM)
+        .join(seekers.select("id", "profile"), "id")
+        .join(sites.selectExpr("id AS neighbor_id", "matched_unitid"), "neighbor_id")
+        .select("profile", "matched_unitid")
+    )
+
+
 def _scored(compared: DataFrame) -> DataFrame:
     squares = " + ".join(f"pow(record.place[{i}] - stored.place[{i}], 2)" for i in range(3))
     points = " + ".join(f"if({holds}, {weight}, 0)" for weight, holds in _EVIDENCE.values())
@@ -150,5 +232,5 @@ def _scored(compared: DataFrame) -> DataFrame:
     return compared.selectExpr(
         "*",
         f"sqrt({squares}) AS km",
-        f"levenshtein(record.name, stored.name, {_MAX_NAME_EDITS}) AS name_edits",
+        f"{_is_similar('record.name', 'stored.name')} AS similar_name",
     ).selectExpr("*", f"{points} AS score", f"concat_ws(',', {names}) AS evidence")

@@ -7,7 +7,7 @@ Inside a task the same splits narrow the search to a few small blocks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -29,6 +29,7 @@ _BLOCK_SIZE = 48
 # Distances that agree to this many decimals are ties, which go to the lower id.
 _TIE_DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-_TIE_DECIMALS
+_PAIR = "id bigint, neighbor_id bigint, distance double"
 
 
 def nearest_neighbors(
@@ -44,8 +45,43 @@ def nearest_neighbors(
     # Of the points at one spot, only the k + 1 lowest ids can be among anyone's nearest.
     candidates = materialize(top_per_group(points, axes, ["id"], k + 1))
     pairs = _search(candidates.drop("place"), axes, k, max_distance)
-    order = [F.round("distance", _TIE_DECIMALS), "neighbor_id"]
-    return top_per_group(pairs, ["id"], order, k).unionByName(_crowded(points, candidates, axes, k))
+    return _closest(pairs, k).unionByName(_crowded(points, candidates, axes, k))
+
+
+def nearest_among(
+    seekers: DataFrame, points: DataFrame, axes: Sequence[str], k: int, max_distance: float
+) -> DataFrame:
+    """Like ``nearest_neighbors``, but for each of ``seekers`` the ``k`` nearest of ``points``."""
+    axes = list(axes)
+    seekers, points = (rows.select("id", *axes) for rows in (seekers, points))
+    candidates = materialize(top_per_group(points, axes, ["id"], k).drop("place"))
+    to_regions = _router(candidates, axes, k)
+    residents = materialize(to_regions(candidates))
+
+    def match(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        return _nearest_residents(visitors, hosts, axes, k).groupby("id").head(k)
+
+    def visit(visitors: DataFrame) -> DataFrame:
+        """Seekers may crowd into a region, so they visit it in parties of bounded size."""
+        visitors = materialize(visitors.join(residents, "region", "left_semi"))
+        parties = visitors.groupBy("region").agg(F.ceil(F.count("*") / _REGION_SIZE).alias("n"))
+        own, every = F.expr("pmod(xxhash64(id), n)"), F.expr("explode(sequence(0L, n - 1))")
+        guests, hosts = (
+            rows.join(parties, "region").select(*rows.columns, party.alias("party"))
+            for rows, party in ((visitors, own), (residents, every))
+        )
+        meetings = guests.groupBy("region", "party").cogroup(hosts.groupBy("region", "party"))
+        return meetings.applyInPandas(match, _PAIR)
+
+    at_home = visit(to_regions(seekers).withColumn("reach", F.lit(float(max_distance))))
+    enough = F.when(F.count("*") == k, F.max("distance") + _TIE_MARGIN).alias("reach")
+    reaching = seekers.join(at_home.groupBy("id").agg(enough), "id", "left")
+    reaching = reaching.withColumn("reach", F.least("reach", F.lit(float(max_distance))))
+    return _closest(visit(to_regions(reaching)), k)
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["id"], [F.round("distance", _TIE_DECIMALS), "neighbor_id"], k)
 
 
 def _crowded(points: DataFrame, candidates: DataFrame, axes: list[str], k: int) -> DataFrame:
@@ -61,33 +97,41 @@ def _crowded(points: DataFrame, candidates: DataFrame, axes: list[str], k: int)
 
 def _search(points: DataFrame, axes: list[str], k: int, max_distance: float) -> DataFrame:
     """Pairs among which each point's ``k`` nearest are sure to be."""
-    regions = points.sparkSession.sparkContext.broadcast(_draw_regions(points, axes, k))
-
-    def to_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            reach = batch["reach"].to_numpy() if "reach" in batch else None
-            if cells := list(_cells_of(regions.value, batch, axes, reach)):
-                numbers, rows = zip(*cells)
-                region = np.repeat(numbers, list(map(len, rows)))
-                yield batch.iloc[np.concatenate(rows)].assign(region=region)
+    to_regions = _router(points, axes, k)
 
     def with_reach(residents: pd.DataFrame) -> pd.DataFrame:
         return residents.assign(reach=_sure_reach(residents, axes, k, max_distance))
 
     def match(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return _nearest_residents(visitors, residents, axes, k)
+        pairs = _nearest_residents(visitors, residents, axes, k)
+        return pairs[pairs["id"] != pairs["neighbor_id"]].groupby("id").head(k)
 
-    columns = f"id bigint, {', '.join(f'{axis} double' for axis in axes)}, region bigint"
-    placed = points.mapInPandas(to_regions, columns).groupBy("region")
-    residents = materialize(placed.applyInPandas(with_reach, f"{columns}, reach double"))
-    visitors = residents.mapInPandas(to_regions, residents.schema)
+    placed = to_regions(points)
+    columns = f"{placed.schema.toDDL()}, reach double"
+    residents = materialize(placed.groupBy("region").applyInPandas(with_reach, columns))
     return (
-        visitors.groupBy("region")
+        to_regions(residents.drop("region"))
+        .groupBy("region")
         .cogroup(residents.drop("reach").groupBy("region"))
-        .applyInPandas(match, "id bigint, neighbor_id bigint, distance double")
+        .applyInPandas(match, _PAIR)
     )
 
 
+def _router(points: DataFrame, axes: list[str], k: int) -> Callable[[DataFrame], DataFrame]:
+    """Gives rows the ``region`` of ``points`` that they lie in, or all within their ``reach``."""
+    regions = points.sparkSession.sparkContext.broadcast(_draw_regions(points, axes, k))
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            reach = batch["reach"].to_numpy() if "reach" in batch else None
+            if cells := list(_cells_of(regions.value, batch, axes, reach)):
+                numbers, rows = zip(*cells)
+                region = np.repeat(numbers, list(map(len, rows)))
+                yield batch.iloc[np.concatenate(rows)].assign(region=region)
+
+    return lambda rows: rows.mapInPandas(route, f"{rows.schema.toDDL()}, region bigint")
+
+
 def _draw_regions(points: DataFrame, axes: list[str], k: int) -> Splits:
     """Region borders from a sample of at most about ``_MAX_SAMPLE`` points."""
     total = points.count()
@@ -166,7 +210,7 @@ def _sure_reach(points: pd.DataFrame, axes: list[str], k: int, limit: float) ->
 def _nearest_residents(
     visitors: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int
 ) -> pd.DataFrame:
-    """For each visitor of a region, its ``k`` nearest residents within reach."""
+    """For each visitor of a region, at least its ``k + 1`` nearest residents within reach."""
     blocks = _median_splits(residents, axes, _BLOCK_SIZE)
     members = dict(_cells_of(blocks, residents, axes))
     visitor_ids, visitor_at = visitors["id"].to_numpy(), visitors[axes].to_numpy()
@@ -187,5 +231,4 @@ def _nearest_residents(
         found.append((visitor_ids[rows[row]], neighbors, distances[row, member]))
     ids, neighbors, distances = map(np.concatenate, zip(*found))
     order = np.lexsort((neighbors, distances.round(_TIE_DECIMALS), ids))
-    pairs = pd.DataFrame({"id": ids, "neighbor_id": neighbors, "distance": distances}).iloc[order]
-    return pairs[pairs["id"] != pairs["neighbor_id"]].groupby("id").head(k)
+    return pd.DataFrame({"id": ids, "neighbor_id": neighbors, "distance": distances}).iloc[order]

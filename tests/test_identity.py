@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,10 +67,46 @@ def test_a_shared_name_alone_is_no_match(spark, tmp_path):
     folder = write_tables(tmp_path, {"institution": stored, "scorecard_rows": rows})
     answers = match_unkeyed_records(spark, folder).select("row_id", "status", "matched_opeid")
     assert tuples_of(answers) == [
-        (0, "unmatched", None),
+        (0, "review", 200),
         (1, "matched", 200),
         (2, "matched", 100),
         (3, "review", 300),
         (4, "unmatched", None),
         (5, "matched", 300),
     ]
+
+
+def test_near_namesakes_and_misspelt_names_are_told_apart(spark, large_scale, tmp_path):
+    # All campuses are made up. The 400 of one chain stand in pairs 1.1 km apart.
+    def place(pair, metres_north):
+        latitude = 30 + pair * Decimal("0.0731") + round(Decimal(metres_north) / 111_195, 8)
+        return {"latitude": latitude, "longitud": -100 + pair * Decimal("0.0417")}
+
+    stored = [
+        {"unitid": 2 * pair + twin, "instnm": "Chain College"} | place(pair, 1100 * twin)
+        for pair in range(200)
+        for twin in (0, 1)
+    ]
+    near = [
+        {"row_id": 2 * pair, "file_path": "hd.csv", "instnm": "Chain College"}
+        | {column: str(degrees) for column, degrees in place(pair, 30).items()}
+        for pair in range(200)
+    ]
+    spellings = {
+        500: ("Riverside Technical College", "Riverside Technical Colege"),
+        501: (
+            "Northern Lakeshore Institute of Maritime and Applied Sciences",
+            "Nothern Lakeshor Institut of Maritme and Aplied Sciences",
+        ),
+    }
+    town = {"zip": "11111", "city": "Elm"}
+    stored += [town | {"unitid": i, "instnm": name} for i, (name, _) in spellings.items()]
+    misspelt = [
+        town | {"row_id": i, "file_path": "a.csv", "instnm": name}
+        for i, (_, name) in spellings.items()
+    ]
+    tables = {"institution": stored, "directory_rows": near, "scorecard_rows": misspelt}
+    answers = match_unkeyed_records(spark, write_tables(tmp_path, tables))
+    assert tuples_of(answers.select("row_id", "status", "matched_unitid")) == [
+        (record["row_id"], "matched", record["row_id"]) for record in near + misspelt
+    ]

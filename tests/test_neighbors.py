@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quadrangle.operators.neighbors import nearest_neighbors
+from quadrangle.operators.neighbors import nearest_among, nearest_neighbors
 from tests.support.compare import assert_same_rows
 from tests.support.numeric import brute_force_neighbors
 
@@ -40,3 +40,19 @@ def test_few_points_have_all_others_as_neighbors(spark, count):
     ids, coordinates = np.arange(count), np.eye(3)[:count]
     found = nearest_neighbors(frame(spark, ids, coordinates), AXES, 5)
     assert_same_rows(found, brute_force_neighbors(ids, coordinates, 5))
+
+
+def test_the_nearest_of_other_points(spark):
+    chance = np.random.default_rng(3)
+    seekers, points = chance.normal(size=(150, 2)).round(1), chance.normal(size=(400, 2)).round(1)
+    frames = [
+        spark.createDataFrame([(i, *p) for i, p in enumerate(at.tolist())], ["id", "x", "y"])
+        for at in (seekers, points)
+    ]
+    expected = []
+    for own, seeker in enumerate(seekers):
+        distances = np.linalg.norm(points - seeker, axis=1).round(9)
+        nearest = np.argsort(distances, kind="stable")[:2].tolist()
+        expected += [{"id": own, "neighbor_id": i} for i in nearest if distances[i] <= 0.25]
+    found = nearest_among(*frames, ["x", "y"], 2, 0.25)
+    assert_same_rows(found.select("id", "neighbor_id"), expected)
