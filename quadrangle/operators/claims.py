@@ -1,8 +1,7 @@
 """First come, first served: which claims on two unique keys succeed when taken one by one."""
 
-from collections.abc import Iterator
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from quadrangle.operators.graphs import connected_components
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import with_position
 from quadrangle.operators.unions import stack
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 
 
 def grant_in_order(
@@ -20,26 +19,27 @@ def grant_in_order(
 
     A failed claim reserves nothing, so the fate of a claim can hang on a chain of earlier ones.
     Each pass grants the claims that are the earliest for both their keys, which settles nearly
-    all. If a pass leaves most claims open, they form long chains. The next pass then replays each
-    chain's earliest ``replay_size`` claims, which no later claim can influence. Both are exact.
+    all. If a pass leaves most claims open, they form long chains. Those are found and sorted once,
+    and replayed side by side, ``replay_size`` claims of each at a time. Both ways are exact.
     """
-    pending = materialize(claims.groupBy(*keys).agg(F.min(order).alias(order)))
-    granted, open_claims, is_stalled = [pending.limit(0)], pending.count(), False
-    while open_claims:
-        if is_stalled:
-            winners = _replay(_chain_heads(pending, keys, order, replay_size), keys, order)
-        else:
-            winners = _earliest_for_both(pending, keys, order)
-        winners = materialize(winners)
-        granted.append(winners)
-        for key in keys:
-            pending = lookup(pending, winners.select(key), key, "left_anti", row_key=order)
-        pending = materialize(pending)
-        open_before, open_claims = open_claims, pending.count()
-        is_stalled = open_claims > open_before / 2
+    pending, open_claims = materialize_counted(claims.groupBy(*keys).agg(F.min(order).alias(order)))
+    granted = [pending.limit(0)]
+    while open_before := open_claims:
+        granted.append(materialize(_earliest_for_both(pending, keys, order)))
+        pending, open_claims = materialize_counted(_still_free(pending, granted[-1], keys, order))
+        if open_claims > open_before / 2:
+            return stack([*granted, _replay_chains(pending, keys, order, replay_size)])
     return stack(granted)
 
 
+def _still_free(
+    claims: DataFrame, winners: DataFrame, keys: tuple[str, str], order: str
+) -> DataFrame:
+    for key in keys:
+        claims = lookup(claims, winners.select(key), key, "left_anti", row_key=order)
+    return claims
+
+
 def _earliest_for_both(claims: DataFrame, keys: tuple[str, str], order: str) -> DataFrame:
     left, right = keys
     by_left = claims.groupBy(left).agg(
@@ -49,8 +49,11 @@ def _earliest_for_both(claims: DataFrame, keys: tuple[str, str], order: str) ->
     return by_left.join(by_right.select(order), order, "left_semi")
 
 
-def _chain_heads(claims: DataFrame, keys: tuple[str, str], order: str, size: int) -> DataFrame:
-    """The earliest ``size`` claims of each ``chain``, a set that shared keys hold together."""
+def _in_turns(claims: DataFrame, keys: tuple[str, str], order: str, size: int) -> DataFrame:
+    """Cut each chain, a set that shared keys hold together, into turns of ``size`` claims.
+
+    A ``batch`` has the turns that begin within ``size`` places, so fewer than twice as many claims.
+    """
     links = []
     for key in keys:
         firsts = claims.groupBy(key).agg(F.min(order).alias("first"))
@@ -59,25 +62,25 @@ def _chain_heads(claims: DataFrame, keys: tuple[str, str], order: str, size: int
     chained = claims.join(chains, order, "left").withColumn("chain", F.coalesce("chain", order))
     ranked = with_position(chained, ["chain", order])
     starts = ranked.groupBy("chain").agg(F.min("position").alias("start"))
-    heads = lookup(ranked, starts, "chain", row_key=order).where(f"position - start < {size}")
-    return heads.select("chain", *keys, order)
-
+    return lookup(ranked, starts, "chain", row_key=order).selectExpr(
+        *keys, order, f"(position - start) DIV {size} AS turn", f"start DIV {size} AS batch"
+    )
 
-def _replay(heads: DataFrame, keys: tuple[str, str], order: str) -> DataFrame:
-    """Walk through the claims of each chain in order. Chains share no keys, so they run apart."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, taken_left, taken_right = None, set(), set()
-        for batch in batches:
-            winners = []
-            for index, (chain, left, right, _) in enumerate(batch.itertuples(index=False)):
-                if chain != current:
-                    current, taken_left, taken_right = chain, set(), set()
-                if left not in taken_left and right not in taken_right:
-                    taken_left.add(left)
-                    taken_right.add(right)
-                    winners.append(index)
-            yield batch.iloc[winners]
+def _replay_chains(claims: DataFrame, keys: tuple[str, str], order: str, size: int) -> DataFrame:
+    def walk(batch: pa.Table) -> pa.Table:
+        batch = batch.select([*keys, order]).sort_by(order)
+        lefts, rights = (np.unique_inverse(batch[key].to_numpy())[1].tolist() for key in keys)
+        taken_left, taken_right, wins = (bytearray(len(batch)) for _ in range(3))
+        for claim, (left, right) in enumerate(zip(lefts, rights)):
+            if not (taken_left[left] or taken_right[right]):
+                taken_left[left] = taken_right[right] = wins[claim] = True
+        return batch.filter(np.frombuffer(wins, bool))
 
-    in_order = heads.repartition("chain").sortWithinPartitions("chain", order)
-    return in_order.mapInPandas(walk, heads.schema).drop("chain")
+    turns = materialize(_in_turns(claims, keys, order, size))
+    granted = turns.select(*keys, order).limit(0)
+    for turn in range(turns.agg(F.max("turn")).first()[0] + 1):
+        due = _still_free(turns.where(F.col("turn") == turn), granted, keys, order)
+        winners = due.groupBy("batch").applyInArrow(walk, granted.schema)
+        granted = granted.union(materialize(winners))
+    return granted
