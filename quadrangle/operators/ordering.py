@@ -1,6 +1,7 @@
 """First rows, top lists, positions, ranks and medians that never gather a group in one task."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +49,7 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def with_total_before(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
-    """Add the sum of the integer column ``value`` over all earlier rows, under ``name``."""
+    """Add the sum of the whole numbers in ``value`` over all earlier rows, under ``name``."""
     ranges = _sorted_ranges(rows, order)
     in_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_slot")) - F.col(value)
     total = _total_of_earlier_ranges(ranges, F.col(value)) + in_range
@@ -65,7 +66,8 @@ def _total_of_earlier_ranges(ranges: DataFrame, value: Column) -> Column:
     """Fetches one number per shuffle partition."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    literals = (f"{start}{'BD' if isinstance(start, Decimal) else 'L'}" for start in starts)
+    return F.expr(f"array({', '.join(literals)})[_range]")
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,6 +1,13 @@
 import pytest
 
-from quadrangle.quality import audits, constraints, previews, profiles, redeliveries
+from quadrangle.quality import (
+    audits,
+    constraints,
+    drift,
+    previews,
+    profiles,
+    redeliveries,
+)
 from quadrangle.quality.store_rules import StoreRuleError, audit_store_rules, require_store_rules
 from quadrangle.sources.store import Store
 from tests.support.compare import assert_as_defined, tuples_of
@@ -18,6 +25,7 @@ CHECKS = [
     audits.fact_coverage_gaps,
     audits.load_reconciliation,
     previews.institution_change_preview,
+    drift.measure_drift,
     previews.opeid_change_impact,
     previews.source_disagreements,
     redeliveries.find_resent_files,
@@ -50,8 +58,14 @@ def test_gaps_are_found_over_the_longest_range_of_years(spark, tmp_path):
         (1972, 2029, False),
         (2031, 2031, True),
     ]
-    with pytest.raises(ValueError, match="62 years"):
-        audits.fact_coverage_gaps(spark, folder, 1970, 2032)
+    gaps = audits.fact_coverage_gaps(spark, folder, 1, 2**31 - 1).where("table_name = 'loan'")
+    assert tuples_of(gaps.select("first_year", "last_year", "present_elsewhere")) == [
+        (1, 1968, False),
+        (1970, 1970, False),
+        (1972, 2029, False),
+        (2031, 2031, True),
+        (2033, 2**31 - 1, False),
+    ]
 
 
 def test_a_resent_file_has_the_same_records_as_often_in_any_order(spark, large_scale, tmp_path):
