@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.sizing import shuffle_partitions
-from quadrangle.operators.unions import stack
 from quadrangle.sources.scratch import materialize
 
 _PART_SIZE = 1000
@@ -19,71 +18,76 @@ def mean_bands(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    row_key: str,
     *,
+    weight: str | None = None,
     level: float = 0.95,
     resamples: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
     """Per group: ``observations``, ``mean``, and the ``band_low`` and ``band_high`` of the mean.
 
-    Keys and values must not be null, and ``rows`` is read more than once. A lone value has no
-    band. A large group is dealt by hash into parts of about a thousand rows, which are resampled
-    apart and added up; as the parts are random, that matches resampling the whole group.
+    Keys and values must not be null. A row stands for ``weight`` observations, by default one, and
+    a lone observation has no band. A group's distinct values are dealt into parts of about a
+    thousand. Each part takes its binomial share of every resample, which for a single part is all
+    of it. Draws are seeded by group and part, so they are independent and repeatable.
     """
-    tails = [(1 - level) / 2, (1 + level) / 2]
-
-    @F.pandas_udf("array<double>")
-    def all_sums(values: pd.Series, part: pd.Series) -> pd.Series:
-        return pd.Series(list(_resampled_sums(values, part, resamples, seed)))
-
-    @F.pandas_udf("array<double>")
-    def tail_sums(values: pd.Series, part: pd.Series) -> pd.Series:
-        sums = _resampled_sums(values, part, resamples, seed)
-        return pd.Series(list(np.quantile(sums, tails, axis=1, method="nearest").T))
-
+    times = F.sum(weight or F.lit(1)).alias("times")
+    values = materialize(rows.groupBy(*keys, F.col(value).cast("double").alias("x")).agg(times))
     groups = materialize(
-        rows.groupBy(*keys).agg(F.count("*").alias("observations"), F.avg(value).alias("mean"))
+        values.groupBy(*keys).agg(
+            F.sum("times").alias("observations"),
+            (F.sum(F.col("x") * F.col("times")) / F.sum("times")).alias("mean"),
+            F.min("x").alias("lowest"),
+            F.max("x").alias("highest"),
+            F.ceil(F.count("*") / _PART_SIZE).alias("parts"),
+        )
     )
-    size = F.col("observations")
-    part = F.pmod(F.xxhash64(row_key), F.ceil(size / _PART_SIZE)).alias("part")
+    tail = (1 - level) / 2
 
-    def parts_of(chosen: DataFrame) -> DataFrame:
-        members = lookup(rows, chosen, keys, "inner", row_key=row_key)
-        values = F.sort_array(F.collect_list(F.col(value).cast("double")))
-        return members.groupBy(*groups.columns, part).agg(values.alias("values"))
+    @F.arrow_udf("array<struct<total: double, drawn: bigint>>")
+    def resample(parts: pa.Array) -> pa.Array:
+        results = [_resample(part.as_py(), resamples, tail) for part in parts]
+        totals, drawn = (np.concatenate(column) for column in zip(*results))
+        ends = np.cumsum([0, *(len(result[0]) for result in results)])
+        entries = pa.StructArray.from_arrays([totals, drawn], ["total", "drawn"])
+        return pa.ListArray.from_arrays(ends, entries)
 
-    small = parts_of(groups.where(size.between(2, _PART_SIZE))).select(
-        *groups.columns, tail_sums("values", "part").alias("tails")
-    )
-    large = (
-        parts_of(groups.where(size > _PART_SIZE))
+    part_seed = F.xxhash64(*keys, "part", F.lit(seed)).alias("seed")
+    means = (
+        lookup(values, groups.where("lowest < highest"), keys, "inner", row_key="x")
+        .withColumn("part", F.pmod(F.xxhash64("x"), "parts"))
         # Parts are few bytes but much work, so Spark must not pack them into tasks by size.
         .repartition(shuffle_partitions(rows.sparkSession), *keys, "part")
-        .select(*groups.columns, F.posexplode(all_sums("values", "part")))
-        .groupBy(*groups.columns, "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy(*groups.columns)
-        .agg(F.percentile_approx("total", tails).alias("tails"))
-    )
-    return stack([small, large, groups.where(size == 1)]).select(
-        *groups.columns,
-        (F.col("tails")[0] / size).alias("band_low"),
-        (F.col("tails")[1] / size).alias("band_high"),
+        .groupBy(*keys, "part", "observations")
+        .agg(F.sort_array(F.collect_list(F.struct("x", "times"))).alias("held"))
+        .withColumns({"x": F.col("held.x"), "times": F.col("held.times")})
+        .withColumn("drawn", resample(F.struct(part_seed, "observations", "x", "times")))
+        .select(*keys, F.posexplode_outer("drawn"))
+        .groupBy(*keys, "pos")
+        .agg(F.try_divide(F.sum("col.total"), F.sum("col.drawn")).alias("x"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("x")).alias("means"))
     )
 
+    def end(place: Column) -> Column:
+        # Rounding must not carry an end out of the values' range. Equal values have no resamples.
+        bounded = F.least(F.greatest(F.try_element_at("means", place), "lowest"), "highest")
+        return F.when(F.col("observations") > 1, bounded)
 
-def _resampled_sums(values: pd.Series, part: pd.Series, resamples: int, seed: int) -> np.ndarray:
-    """The sums of ``resamples`` draws with replacement from each list of values.
+    depth = (F.floor(F.size("means") * tail) + 1).cast("int")
+    return groups.join(means, list(keys), "left").select(
+        *keys, "observations", "mean", end(depth).alias("band_low"), end(-depth).alias("band_high")
+    )
 
-    Lists of equal length and part number share their draws, which makes it a matrix product.
-    """
-    sums = np.empty((len(values), resamples))
-    for (length, number), rows in values.groupby([values.map(len), part]).indices.items():
-        draws = np.random.default_rng([seed, length, number]).integers(
-            length, size=(resamples, length)
-        )
-        cells = (draws + length * np.arange(resamples)[:, None]).ravel()
-        times_drawn = np.bincount(cells, minlength=draws.size).reshape(draws.shape)
-        sums[rows] = np.stack(values.iloc[rows].tolist()) @ times_drawn.T
-    return sums
+
+def _resample(part: dict, resamples: int, tail: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each resample, the total and the number of the values that it draws from one part."""
+    random, times = np.random.default_rng(part["seed"] % 2**64), np.array(part["times"])
+    drawn = random.binomial(part["observations"], times.sum() / part["observations"], resamples)
+    totals = random.multinomial(drawn, times / times.sum()) @ np.array(part["x"])
+    if times.sum() < part["observations"]:
+        return totals, drawn
+    # No other part adds to these resamples, so only the two that end the band need to travel on.
+    depth = int(resamples * tail)
+    ends = np.argsort(totals)[[depth, -depth - 1]]
+    return totals[ends], drawn[ends]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.operators.bootstrap import mean_bands
 from quadrangle.operators.unions import stack
 from quadrangle.reports import faculty, institutions, maps, repayment, trends, tuition
 from quadrangle.reports.parameters import FEATURED_OPEIDS, LIST_LENGTH, SELECTABLE_YEARS
@@ -12,6 +13,8 @@ from quadrangle.sources.scratch import materialize
 from quadrangle.sources.store import Store, Table
 from quadrangle.sources.tables import Source, Tables, open_tables, target_store
 
+CHART_SERIES = "chart_series"
+
 _REPORT_YEAR = "report_year"
 
 
@@ -37,6 +40,8 @@ def dashboard_refresh(
         "tuition_repayment_trend": trends.tuition_repayment_trend(spark, tables),
         "most_expensive_trend": trends.most_expensive_trend(spark, tables),
         "faculty_salary_trend": faculty.faculty_salary_trend(spark, tables, opeids),
+        "most_expensive_series": trends.most_expensive_series(spark, tables),
+        "faculty_salary_series": faculty.faculty_salary_series(spark, tables, opeids),
     }
     reports = yearly | all_years
     partitioned = {name: Table.like(rows, _REPORT_YEAR) for name, rows in yearly.items()}
@@ -44,6 +49,32 @@ def dashboard_refresh(
     return _row_counts(draft.publish(), list(summaries), years)
 
 
+def publish_chart_series(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    k: int = LIST_LENGTH,
+    opeids: Sequence[str] = FEATURED_OPEIDS,
+) -> DataFrame:
+    """Write every point of the three line charts, with its 95% band, beside the other reports.
+
+    The charts show tuition and repayment of the ``k`` most expensive institutions, and faculty pay
+    of the listed ones. The report ``chart_series`` is partitioned by ``series`` and replaces the
+    previous one. Returns it as read back.
+    """
+    tables = open_tables(spark, source)
+    point = ["series", "institution_name", "year"]
+    salaries = faculty.salary_observations(tables, opeids).selectExpr(
+        "'faculty_salary' AS series", *point[1:], "double(avgfacsal) AS value", "1L AS weight"
+    )
+    observed = trends.most_expensive_observations(tables, k).unionByName(salaries)
+    bands = mean_bands(observed, point, "value", weight="weight")
+    bands = bands.withColumnRenamed("mean", "mean_value")
+    output = target_store(spark, target).drop([CHART_SERIES])
+    output = output.create({CHART_SERIES: Table.like(bands, "series")})
+    return output.write(replace={CHART_SERIES: bands}).publish()[CHART_SERIES]
+
+
 def read_report(
     spark: SparkSession, location: str, name: str, year: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quadrangle.operators.bootstrap import mean_bands
 from quadrangle.operators.joins import lookup
 from quadrangle.reports.parameters import FEATURED_OPEIDS, is_listed
-from quadrangle.sources.scratch import materialize
 from quadrangle.sources.tables import Source, Tables, open_tables
 
 _POINT = ("institution_name", "year")
@@ -24,6 +23,11 @@ def _listed_salaries(tables: Tables, opeids: Sequence[str]) -> DataFrame:
     return tables["faculty"].where(is_listed(opeids)).join(names, "opeid", "left")
 
 
+def salary_observations(tables: Tables, opeids: Sequence[str]) -> DataFrame:
+    """The salary rows that stand behind the points of the line chart."""
+    return _listed_salaries(tables, opeids).dropna(subset=[*_POINT, "avgfacsal"])
+
+
 def faculty_salary_trend(
     spark: SparkSession, source: Source, opeids: Sequence[str] = FEATURED_OPEIDS
 ) -> DataFrame:
@@ -40,8 +44,7 @@ def faculty_salary_series(
 ) -> DataFrame:
     """The points of the salary line chart: a mean per listed name and year. Zeros count."""
     return (
-        _listed_salaries(open_tables(spark, source), opeids)
-        .dropna(subset=[*_POINT, "avgfacsal"])
+        salary_observations(open_tables(spark, source), opeids)
         .groupBy(*_POINT)
         .agg(F.count("*").alias("observations"), F.avg("avgfacsal").alias("mean_salary"))
     )
@@ -53,6 +56,6 @@ def salary_confidence_bands(
     """Every institution's salary series, with the bootstrap band that a chart draws around it."""
     tables = open_tables(spark, source)
     salaries = tables["faculty"].where("year IS NOT NULL AND avgfacsal IS NOT NULL")
-    named = materialize(lookup(salaries, _names(tables), "opeid", "inner", row_key="faculty_id"))
-    bands = mean_bands(named, _POINT, "avgfacsal", "faculty_id", level=level, seed=seed)
+    named = lookup(salaries, _names(tables), "opeid", "inner", row_key="faculty_id")
+    bands = mean_bands(named, _POINT, "avgfacsal", level=level, seed=seed)
     return bands.withColumnRenamed("mean", "mean_salary")

@@ -39,4 +39,5 @@ def band_is_plausible(values, low: float, high: float) -> bool:
     draws = np.random.default_rng(1).multinomial(len(values), counts / len(values), 8000)
     means = draws @ distinct / len(values)
     a, b, c, d = np.quantile(means, [0.005, 0.06, 0.94, 0.995], method="inverted_cdf")
-    return a <= low <= b and c <= high <= d
+    rounding = 1e-12 * np.abs(distinct).max()
+    return a - rounding <= low <= b + rounding and c - rounding <= high <= d + rounding

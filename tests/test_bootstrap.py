@@ -13,11 +13,13 @@ def test_bands_of_tiny_skewed_and_huge_groups(spark):
         "constant": [5] * 2500,
         "one outlier": [10**9, *chance.integers(5000, 5100, 3500)],
         "lopsided": chance.exponential(30, 6000).astype(int),
+        "just one part": range(1000),
+        "many parts": [10**7, *range(2500)],
         "mostly zero": [0] * 40 + [8000],
     }
     pairs = [(name, int(value)) for name, values in groups.items() for value in values]
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id long, g string, v int")
-    bands = rows_of(mean_bands(rows, ["g"], "v", "id"))
+    bands = rows_of(mean_bands(rows, ["g"], "v"))
     assert {band["g"]: band["observations"] for band in bands} == {
         name: len(values) for name, values in groups.items()
     }
@@ -27,4 +29,15 @@ def test_bands_of_tiny_skewed_and_huge_groups(spark):
             assert ends == (None, None)
         else:
             assert band_is_plausible(groups[band["g"]], *ends), band
-    assert_same_rows(mean_bands(rows.repartition(7), ["g"], "v", "id"), bands)
+    assert_same_rows(mean_bands(rows.repartition(7), ["g"], "v"), bands)
+
+
+def test_weighted_rows_stand_for_repeats_and_equal_groups_get_their_own_draws(spark):
+    values, weights = np.arange(30) ** 2 / 7, np.arange(30) % 4 + 1
+    rows = [(g, float(v), int(w)) for g in range(5) for v, w in zip(values, weights)]
+    frame = spark.createDataFrame(rows, "g int, v double, w int")
+    bands = rows_of(mean_bands(frame, ["g"], "v", weight="w"))
+    assert len({band["band_low"] for band in bands}) == 5
+    for band in bands:
+        assert band["observations"] == weights.sum()
+        assert band_is_plausible(values.repeat(weights), band["band_low"], band["band_high"])
