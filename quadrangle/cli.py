@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrangle.extracts.scans import describe_files
 from quadrangle.jobs import all_jobs
 from quadrangle.plans import databases
+from quadrangle.plans.database_load import load_scorecard_into_database
 from quadrangle.plans.deliveries import release_quarantined
 from quadrangle.plans.directory_load import load_directory_files
 from quadrangle.plans.scorecard_load import load_scorecard_files
 from quadrangle.plans.staging import with_staged_files
 from quadrangle.plans.store_setup import create_store
-from quadrangle.schema import EXTRACTS
+from quadrangle.schema import EXTRACTS, WHOLE_MEASURES
 from quadrangle.session import build_session
 from quadrangle.sources.csv_files import read_csv_files
 from quadrangle.sources.jdbc import Database
@@ -32,6 +33,7 @@ ExtractName = Literal["scorecard", "directory"]
 # How a parameter is read from the command line, by its annotation. Others keep their defaults.
 _READERS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
@@ -67,9 +69,11 @@ def stage(spark: SparkSession, store: str, extract: ExtractName, paths: Sequence
     with_staged_files(Store.open(spark, store), delivered, EXTRACTS[extract]).publish()
 
 
-def load_scorecard(spark: SparkSession, store: str, paths: Sequence[str]) -> None:
+def load_scorecard(
+    spark: SparkSession, store: str, paths: Sequence[str], zero_fill: Sequence[str] = WHOLE_MEASURES
+) -> None:
     """Load scorecard CSV files, folders or glob patterns into a store."""
-    load_scorecard_files(spark, paths, store)
+    load_scorecard_files(spark, paths, store, zero_fill=zero_fill)
 
 
 def load_directory(
@@ -109,11 +113,30 @@ def export_database(
     properties_file: str | None = None,
     batch_size: int = databases.BATCH_SIZE,
 ) -> None:
-    """Replace the six tables of a relational database by those of a store."""
+    """Replace the rows of a database's six tables by those of a store, keeping its rules."""
     database = _database(url, properties_file)
     databases.export_tables(Store.open(spark, store), database, batch_size=batch_size)
 
 
+def init_database(spark: SparkSession, url: str, properties_file: str | None = None) -> None:
+    """Create the six tables in a relational database, empty and with their keys and checks."""
+    databases.create_keyed_tables(spark, _database(url, properties_file))
+
+
+def load_database(
+    spark: SparkSession,
+    url: str,
+    report: str,
+    paths: Sequence[str],
+    properties_file: str | None = None,
+) -> None:
+    """Load scorecard CSV files into the existing tables of a relational database.
+
+    What was added and what was left out is written to the new folder named by report.
+    """
+    load_scorecard_into_database(spark, paths, _database(url, properties_file), report)
+
+
 def _database(url: str, properties_file: str | None) -> Database:
     return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {})
 
@@ -132,8 +155,9 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
             command.add_argument(parameter.name, **reader)
         else:
             option = f"--{parameter.name.replace('_', '-')}"
-            default = {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(option, **default, **reader)
+            # Called from Python, jobs stamp a fixed date so that reruns agree. People expect today.
+            default = datetime.date.today() if parameter.name == "load_date" else parameter.default
+            command.add_argument(option, default=default, help="default: %(default)s", **reader)
     if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
@@ -144,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quadrangle", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     loads = (load_scorecard, load_directory, release, watch)
-    for function in (init, describe, stage, *loads, import_database, export_database):
+    exchanges = (init_database, load_database, import_database, export_database)
+    for function in (init, describe, stage, *loads, *exchanges):
         _add_command(commands, function)
 
     run = commands.add_parser("run", help="Run a report, check, analysis or maintenance job.")

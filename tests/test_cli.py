@@ -91,3 +91,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listing = capsys.readouterr().out
     assert {"load_scorecard", "tuition_cube"} <= all_jobs().keys()
     assert all(name.replace("_", "-") in listing for name in all_jobs())
+
+
+def test_jobs_stamp_today_and_loads_fill_only_the_chosen_measures(spark, tmp_path, target):
+    (tmp_path / "hd2020.csv").write_text("UNITID,OPEID,INSTNM\n1,100,Hall\n")
+    file = deliver_scorecard(tmp_path / "MERGED2018_19_PP.csv", None)
+    main(["init", target])
+    main(["load-scorecard", target, file, "--zero-fill", "tuitionfee_out"])
+    main(["stage", target, "directory", str(tmp_path / "hd2020.csv")])
+    before = datetime.date.today()
+    main(["run", "upsert-alternate-key", target, "--target", target])
+    store = Store.open(spark, target)
+    assert before <= store["institution"].first().updated_at <= datetime.date.today()
+    assert tuples_of(store["tuition"].select("tuitionfee_in", "tuitionfee_out")) == [(None, 0)]

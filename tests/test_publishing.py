@@ -1,18 +1,32 @@
+from collections import defaultdict
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from quadrangle.definitions import sql_definition
-from quadrangle.plans.dashboard import dashboard_refresh, read_report
-from quadrangle.plans.databases import jdbc_source_sink
+from quadrangle.plans.dashboard import dashboard_refresh, publish_chart_series, read_report
+from quadrangle.plans.database_load import load_scorecard_into_database
+from quadrangle.plans.databases import (
+    create_keyed_tables,
+    database_table,
+    export_tables,
+    jdbc_source_sink,
+)
+from quadrangle.schema import FACT_KEY, FACT_MEASURES, id_column
+from quadrangle.sources.archives import arrivals_of, unpack
 from quadrangle.sources.jdbc import embedded_database
 from quadrangle.sources.store import Store
-from tests.support.compare import assert_as_defined, assert_same_rows, run_sql, tuples_of
+from tests.support import model
+from tests.support.compare import assert_as_defined, assert_same_rows, rows_of, run_sql, tuples_of
+from tests.support.numeric import band_is_plausible
+from tests.support.odd_tables import odd_tables, write_tables
 
 
 def test_the_dashboard_holds_every_report(spark, data, target):
     assert_as_defined(dashboard_refresh(spark, data, target), data, "dashboard_refresh")
     names = list(Store.open(spark, target))
-    assert len(names) == 12
+    assert len(names) == 14
     for name in names:
         assert_as_defined(read_report(spark, target, name, 2019), data, name)
 
@@ -46,6 +60,66 @@ def test_rows_that_a_repeated_task_has_doubled_are_written_anew(spark, monkeypat
             write(writer, url, table, extra_modes.pop(), properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    with embedded_database(spark) as database, database.staged(spark.range(3), 2) as table:
+        assert tuples_of(database.read(spark, f"SELECT * FROM {table}", "id")) == [(0,), (1,), (2,)]
+
+
+def test_a_keyed_database_keeps_its_rules_and_is_changed_whole_or_not_at_all(
+    spark, tmp_path, odd_folder, target
+):
+    folder = write_tables(tmp_path, odd_tables(seed=1, orphans=False))
+    tables, (added, campuses, _) = Store.open(spark, folder), model.load_scorecard(folder)
+    files, arrivals = unpack(tables["scorecard_files"]), arrivals_of(tables["scorecard_files"])
+    last_id = max(row["tuition_id"] for row in model.read_table(folder, "tuition"))
     with embedded_database(spark) as database:
-        database.write(spark.range(3), "numbers", batch_size=2)
-        assert tuples_of(database.read(spark, "SELECT * FROM numbers", "id")) == [(0,), (1,), (2,)]
+        create_keyed_tables(spark, database)
+        export_tables(tables, database)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            export_tables(Store.open(spark, odd_folder), database)
+
+        # The last of the five appends is made to fail.
+        closed = f'CONSTRAINT closed CHECK ("tuition_id" <= {last_id})'
+        database.execute(spark, f"ALTER TABLE tuition ADD {closed}")
+        with pytest.raises(Py4JJavaError, match="CLOSED"):
+            load_scorecard_into_database(spark, files, database, None, arrivals)
+        database.execute(spark, "ALTER TABLE tuition DROP CONSTRAINT closed")
+
+        load_scorecard_into_database(spark, files, database, target, arrivals)
+        assert_same_rows(database_table(spark, database, "institution"), campuses)
+        for table, measures in FACT_MEASURES.items():
+            rows = [*model.read_table(folder, table), *added]
+            assert_same_rows(
+                database_table(spark, database, table).drop(id_column(table)),
+                [model.pick(row, (*FACT_KEY, *measures)) for row in rows],
+            )
+        for breach in (
+            f'tuition ("tuition_id") VALUES ({last_id})',
+            'loan ("loan_id", "opeid") VALUES (-9999, -9999)',
+            """institution ("unitid", "instnm", "control") VALUES (-9999, 'A', 4)""",
+        ):
+            with pytest.raises(Py4JJavaError, match="constraint"):
+                database.execute(spark, f"INSERT INTO {breach}")
+    assert not Store.open(spark, target)["scorecard_quarantine"].isEmpty()
+
+
+def test_chart_points_and_bands_are_published_beside_other_reports(spark, data, target):
+    Store.open(spark, target).write(
+        append={"other": spark.range(2), "chart_series": spark.range(2)}
+    ).publish()
+    values = defaultdict(list)
+    for report, series, column in (
+        ("most_expensive_trend", "in_state_tuition", "in_state_tuition"),
+        ("most_expensive_trend", "loan_repayment_rate", "loan_repayment_rate"),
+        ("faculty_salary_trend", "faculty_salary", "avg_faculty_salary"),
+    ):
+        for row in rows_of(run_sql(data, sql_definition(report))):
+            if None not in (row["institution_name"], row["year"], row[column]):
+                values[series, row["institution_name"], row["year"]].append(row[column])
+
+    points = tuples_of(publish_chart_series(spark, data, target))
+    assert [point[:3] for point in points] == sorted(values)
+    for *point, count, mean, low, high in points:
+        own = values[tuple(point)]
+        assert (count, mean) == (len(own), pytest.approx(sum(own) / len(own)))
+        assert band_is_plausible(own, low, high) if count > 1 else (low, high) == (None, None)
+    assert read_report(spark, target, "other").count() == 2
