@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup
+from quadrangle.operators.sizing import is_tiny
 from quadrangle.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -50,6 +51,11 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
 
 def with_total_before(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of the whole numbers in ``value`` over all earlier rows, under ``name``."""
+    if is_tiny(rows):
+        so_far = Window.partitionBy("_range").orderBy(*order)
+        total = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+        one_range = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return one_range.withColumn(name, total).drop("_range")
     ranges = _sorted_ranges(rows, order)
     in_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_slot")) - F.col(value)
     total = _total_of_earlier_ranges(ranges, F.col(value)) + in_range

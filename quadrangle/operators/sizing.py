@@ -36,6 +36,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """True if reading ``rows`` costs less than Spark reckons for just opening a file."""
+    opening = _bytes_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
+    return estimated_bytes(rows) < opening
+
+
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Read a tiny table in one task, which spares later steps their shuffles and small files."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

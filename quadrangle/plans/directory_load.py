@@ -15,6 +15,7 @@ from quadrangle.extracts.records import is_missing, is_valid, typed_records
 from quadrangle.functions.file_years import file_year
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.merge import merge, net_changes, with_owner
+from quadrangle.operators.sizing import gather_if_tiny
 from quadrangle.operators.unions import stack
 from quadrangle.plans.appends import writable_columns
 from quadrangle.plans.fact_ids import fact_ids
@@ -57,13 +58,15 @@ def load_directory_files(
     records, cleaned_records = _cleaned(read_csv_files(spark, paths, arrivals), DIRECTORY.columns)
     log.info("%d directory records are left after cleaning", cleaned_records)
 
-    updates = _judge_opeids(materialize(screening.directory_updates(records)), store)
+    stored = gather_if_tiny(store["institution"])
+    updates = gather_if_tiny(materialize(screening.directory_updates(records)))
+    updates = _judge_opeids(updates, stored, [store[table] for table in FACT_TABLES])
     invalid = records.where(~is_valid()).withColumn("verdict", F.lit("invalid"))
     accepted = updates.where("verdict = 'loadable'").withColumns(audit_dates(load_date))
     changes = net_changes(accepted, DIRECTORY_BY_UNITID)
     set_aside = screening.quarantined(stack([invalid, updates]), DIRECTORY, store)
     draft = store.write(
-        replace={"institution": merge(store["institution"], changes, DIRECTORY_BY_UNITID)},
+        replace={"institution": merge(stored, changes, DIRECTORY_BY_UNITID)},
         append={DIRECTORY.quarantine: set_aside},
     )
     return LoadResult(draft.publish(), cleaned_records, accepted)
@@ -71,14 +74,15 @@ def load_directory_files(
 
 def _cleaned(delivered: CsvFiles, columns: Sequence[str]) -> tuple[DataFrame, int]:
     records = typed_records(delivered.in_load_order().records(columns), DIRECTORY, columns)
-    return materialize_counted(records.where(~is_missing("unitid") & ~is_missing("opeid")))
+    kept, count = materialize_counted(records.where(~is_missing("unitid") & ~is_missing("opeid")))
+    return gather_if_tiny(kept), count
 
 
-def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
+def _judge_opeids(updates: DataFrame, stored: DataFrame, facts: list[DataFrame]) -> DataFrame:
     """Add a ``verdict`` that says whether each record may give its campus the opeid it names."""
-    claims = materialize(updates.groupBy(*IDS).agg(F.min("row_id").alias("row_id")))
-    in_use = _replaced_but_in_use(claims, store).selectExpr("unitid", "opeid AS in_use")
-    owned = with_owner(claims, store["institution"], "opeid", claimant="unitid", order="row_id")
+    claims = updates.groupBy(*IDS).agg(F.min("row_id").alias("row_id"))
+    in_use = _replaced_in_use(updates, stored, facts).selectExpr("unitid", "opeid AS in_use")
+    owned = with_owner(claims, stored, "opeid", claimant="unitid", order="row_id")
     refusal = """CASE
         WHEN owner <> unitid THEN 'opeid_taken'
         WHEN in_use <> opeid THEN 'would_orphan_facts'
@@ -88,19 +92,18 @@ def _judge_opeids(updates: DataFrame, store: Store) -> DataFrame:
     return lookup(updates, refused, IDS, row_key="row_id").na.fill({"verdict": "loadable"})
 
 
-def _replaced_but_in_use(claims: DataFrame, store: Store) -> DataFrame:
+def _replaced_in_use(updates: DataFrame, stored: DataFrame, facts: list[DataFrame]) -> DataFrame:
     """The stored ids of campuses that would get a new opeid, while facts use the old one.
 
     Few opeids change, so the facts can usually be filtered by those as they are scanned.
     """
-    proposed = claims.groupBy("unitid").agg(F.min("opeid"), F.max("opeid"))
+    proposed = updates.groupBy("unitid").agg(F.min("opeid"), F.max("opeid"))
     replaced = materialize(
-        store["institution"]
-        .join(proposed.toDF("unitid", "lowest", "highest"), "unitid")
+        stored.join(proposed.toDF("unitid", "lowest", "highest"), "unitid")
         .where("opeid <> lowest OR opeid <> highest")
         .select(*IDS)
     )
-    filed_under = stack(store[table].select("opeid") for table in FACT_TABLES).distinct()
+    filed_under = stack(rows.select("opeid") for rows in facts).distinct()
     return replaced.join(filed_under.join(replaced, "opeid", "left_semi"), "opeid", "left_semi")
 
 
