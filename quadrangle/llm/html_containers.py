@@ -1,44 +1,38 @@
 """Scoring the containers of one page by how much they look like its article."""
 
-import re
 from collections.abc import Sequence
-
-from quadrangle.llm.html_outline import BLOCK_TAGS, Element, Outline
-
-# Elements that can hold an article, and those of them that may turn out to be lists of links.
-_CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
-_LISTS = {"div", "section", "td", "ul", "ol", "dl", "table"}
-
-# Elements and ARIA roles that never hold the article.
-_FURNITURE_TAGS = set("aside button canvas dialog footer menu nav select svg template".split())
-_FURNITURE_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
-    search""".split()
+from dataclasses import dataclass
+
+from quadrangle.llm.html_outline import Element, Outline
+from quadrangle.llm.html_roles import (
+    CONTAINERS,
+    LISTS,
+    Role,
+    is_named_like_article,
+    path_step,
+    role_of,
 )
 
-# Words in a class or id that suggest page furniture, and words that suggest the article.
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-_ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
-
-# Class names such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
-_STATE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBER = re.compile(r"\d+")
-
 # A container passes on only this part of its text, so that mere wrappers lose to their content.
 _PASSED_ON = 0.5
+_IN_LINKS = 0.01
 _TAG_BONUS = {"article": 3.0, "main": 1.5}
 _NAME_BONUS = 1.25
+_UNDER_HEADLINE = 2.0
 _INSIDE_SUSPECT = 0.05
 
-_CONTENT, _SUSPECT, _FURNITURE = range(3)
+
+@dataclass(slots=True)
+class _Tally:
+    """What an element holds outside of furniture. ``own`` text lies in no inner container."""
+
+    role: Role
+    own: float = 0.0
+    passed_on: float = 0.0
+    plain: int = 0
+    linked: int = 0
+    links: int = 0
+    has_headline: bool = False
 
 
 class Page:
@@ -51,11 +45,11 @@ class Page:
     def __init__(self, html: str | None) -> None:
         outline = Outline(html or "")
         self._elements, self._blocks = outline.elements, outline.blocks
-        self._names = [_name_words(element) for element in self._elements]
-        self._kinds = [_kind(e, names) for e, names in zip(self._elements, self._names)]
+        self._tallies = {element: _Tally(role_of(element)) for element in self._elements}
         self.scores: dict[Element, float] = {}
         self.paths: dict[Element, str] = {}
-        self._score(self._prose())
+        self._add_up()
+        self._score()
 
     def best_path(self) -> tuple[str | None, float]:
         """The path and score of the best container, of equal ones the first; None without text."""
@@ -66,108 +60,73 @@ class Page:
         """The first of these paths that the page has, else its own best, and the text there."""
         present = set(self.paths.values())
         path = next((path for path in winning_paths if path in present), self.best_path()[0])
+        if path is None:
+            return None, ""
         matches = [element for element in self.paths if self.paths[element] == path]
-        # Containers of one class are parts of one article. Bare tags may be anything.
-        if matches and "." not in path.rpartition(">")[2] and matches[0].tag != "section":
-            matches = [max(matches, key=self.scores.get)]
-        return path, self._text(set(matches))
-
-    def _prose(self) -> list[float]:
-        """The characters outside links that each element gathers. Marks lists of links as menus."""
-        count = len(self._elements)
-        prose, plain, linked, links = [0.0] * count, [0] * count, [0] * count, [0] * count
+        best = max(matches, key=self.scores.get)
+        # Sections, and containers of the very same class, are parts of one article.
+        name = best.attributes.get("class")
+        is_divided = name or best.tag == "section"
+        parts = [e for e in matches if e.attributes.get("class") == name] if is_divided else [best]
+        return path, self._text({*parts, *self._headline_before(parts[0])})
+
+    def _add_up(self) -> None:
+        """Gather the text from the leaves up, and on the way mark lists of links as menus."""
         for block in self._blocks:
             for element, text in block:
-                plain[element.number] += len(text.strip())
-        prose[:] = plain
+                tally = self._tallies[element]
+                tally.own = tally.plain = tally.plain + len(text.strip())
         for element in reversed(self._elements[1:]):
-            at, up = element.number, element.parent.number
+            tally, above = self._tallies[element], self._tallies[element.parent]
             if element.tag == "a" and "href" in element.attributes:
-                linked[at], links[at] = linked[at] + plain[at], 1
-                prose[at], plain[at] = prose[at] / 100, 0
-            elif element.tag in _LISTS and links[at] >= 3 and linked[at] > 4 * plain[at]:
-                self._kinds[at] = max(self._kinds[at], _SUSPECT)
-            if self._kinds[at] == _CONTENT:
-                prose[up] += prose[at] * (_PASSED_ON if element.tag in _CONTAINERS else 1)
-                plain[up] += plain[at]
-                linked[up] += linked[at]
-                links[up] += links[at]
-        return prose
-
-    def _score(self, prose: list[float]) -> None:
+                tally.linked, tally.plain, tally.links = tally.linked + tally.plain, 0, 1
+                tally.own *= _IN_LINKS
+            elif element.tag in LISTS and tally.links >= 3 and tally.linked > 4 * tally.plain:
+                tally.role = max(tally.role, Role.SUSPECT)
+            if tally.role is not Role.CONTENT:
+                continue
+            above.plain += tally.plain
+            above.linked += tally.linked
+            above.links += tally.links
+            if element.tag in CONTAINERS:
+                above.passed_on += _PASSED_ON * (tally.own + tally.passed_on)
+            else:
+                above.own += tally.own
+                above.passed_on += tally.passed_on
+                above.has_headline |= tally.has_headline or element.tag == "h1"
+
+    def _score(self) -> None:
         """Inside a suspect element, such as a form around the page, only a clear article counts."""
-        body = self._elements[0]
-        self.scores[body], self.paths[body] = prose[0], body.tag
-        paths, surroundings = [body.tag], [_CONTENT]
-        for element in self._elements[1:]:
-            at, up = element.number, element.parent.number
-            surroundings.append(max(self._kinds[at], surroundings[up]))
-            is_container = element.tag in _CONTAINERS
-            paths.append(f"{paths[up]}>{_step(element)}" if is_container else paths[up])
-            if not is_container or self._kinds[at] != _CONTENT:
+        paths, surroundings = {None: ""}, {None: Role.CONTENT}
+        for element, tally in self._tallies.items():
+            surroundings[element] = within = max(tally.role, surroundings[element.parent])
+            paths[element] = paths[element.parent]
+            if element.tag not in CONTAINERS:
                 continue
-            named = _NAME_BONUS if self._names[at] & _ARTICLE_WORDS else 1.0
+            paths[element] += f">{path_step(element)}"
+            named = _NAME_BONUS if is_named_like_article(element) else 1.0
             weight = _TAG_BONUS.get(element.tag, named)
-            if surroundings[at] == _SUSPECT and weight > 1:
-                weight *= _INSIDE_SUSPECT
-            elif surroundings[at] != _CONTENT:
+            if tally.role is not Role.CONTENT or within is Role.FURNITURE:
                 continue
-            self.scores[element], self.paths[element] = weight * prose[at], paths[at]
+            if within is Role.SUSPECT and not tally.has_headline:
+                if weight == 1:
+                    continue
+                weight *= _INSIDE_SUSPECT
+            own = tally.own * (_UNDER_HEADLINE if tally.has_headline else 1)
+            self.scores[element] = weight * (own + tally.passed_on)
+            self.paths[element] = paths[element][1:]
+
+    def _headline_before(self, container: Element) -> list[Element]:
+        """The headline beside the container, if their parent is named like an article."""
+        parent = container.parent
+        if not parent or not (parent.tag in _TAG_BONUS or is_named_like_article(parent)):
+            return []
+        between = self._elements[parent.number : container.number]
+        return [element for element in between if element.tag == "h1" and element.parent is parent]
 
     def _text(self, inside: set[Element]) -> str:
-        for element, kind in zip(self._elements, self._kinds):
-            if kind == _CONTENT and element.parent in inside:
+        for element, tally in self._tallies.items():
+            if tally.role is Role.CONTENT and element.parent in inside:
                 inside.add(element)
         texts = ("".join(t for element, t in block if element in inside) for block in self._blocks)
         return "\n".join(filter(None, (" ".join(text.split()) for text in texts)))
-
-
-def _name_words(element: Element) -> set[str]:
-    attributes = element.attributes
-    if "class" not in attributes and "id" not in attributes:
-        return set()
-    # The id of a heading or a paragraph is an anchor made of its own words.
-    is_layout = element.tag in _CONTAINERS or element.tag in _LISTS
-    names = f"{attributes.get('class', '')} {attributes.get('id', '') if is_layout else ''}"
-    return {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
-
-
-def _kind(element: Element, names: set[str]) -> int:
-    tag, attributes = element.tag, element.attributes
-    if tag in _FURNITURE_TAGS or (attributes and _is_set_aside(attributes)):
-        return _FURNITURE
-    hints = names & _FURNITURE_WORDS
-    if tag == "header" or hints == {"header"}:
-        return _CONTENT if hints <= {"header"} and _heads_article(element) else _SUSPECT
-    if tag not in BLOCK_TAGS and _has_ancestor(element, ("pre", "code")):
-        return _CONTENT
-    return _SUSPECT if tag == "form" or (hints and tag != "main") else _CONTENT
-
-
-def _is_set_aside(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
-    )
-
-
-def _heads_article(element: Element) -> bool:
-    return element.tag in ("h1", "h2", "h3") or _has_ancestor(element, ("article",))
-
-
-def _has_ancestor(element: Element, tags: tuple[str, ...]) -> bool:
-    while element := element.parent:
-        if element.tag in tags:
-            return True
-    return False
-
-
-def _step(element: Element) -> str:
-    """A tag with its classes, or else its id, without what changes from page to page."""
-    names = element.attributes.get("class") or element.attributes.get("id")
-    if not names:
-        return element.tag
-    general = _NUMBER.sub("#", _STATE_NAME.sub("", names.lower().replace(">", " ")))
-    return ".".join([element.tag, *sorted(set(general.split()))])

@@ -51,6 +51,13 @@ class Element:
     attributes: dict[str, str]
     parent: "Element | None" = field(repr=False)
 
+    def closest(self, tags: set[str]) -> "Element | None":
+        """The nearest ancestor with one of these tags."""
+        ancestor = self.parent
+        while ancestor and ancestor.tag not in tags:
+            ancestor = ancestor.parent
+        return ancestor
+
 
 # Some text, and the element that holds it directly. A block is a list of such runs.
 Run = tuple[Element, str]

@@ -36,6 +36,8 @@ def test_pages_give_the_blocks_of_their_article_element(spark, corpus):
         f"<div class='has-sidebar'><div id=content>{STORY}</div><div id=sideBar>{CHATTER}</div>",
         f"<article>{STORY}<section class=comments><article>{CHATTER}</article></section></article>",
         f"<article><div class='ad-slot'>Buy</div>{STORY}<form>Name<input></form><div>{LINKS}</div>",
+        f"<article class=comments-open>{STORY}<ol class=commentlist>{CHATTER}</ol></article>",
+        f"<div class=c1>Imprint</div><div class=c2>{STORY}</div><div class=c3>Terms</div>",
         f"<form><div class=post>{STORY}</div></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<TITLE>T</TITLE><SCRIPT>a='</p><p>b'</SCRIPT><!-- <p>c --><p hidden>d</p>{STORY}<p x='",
@@ -56,6 +58,18 @@ def test_all_that_belongs_to_the_article_stays():
     assert Page(f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>").extract([]) == (None, "")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=post><h1>Title</h1><div>{STORY}</div></div>",
+        f"<div class=sidebar-left><div><h1>Title</h1>{STORY}</div></div><div>Imprint</div>",
+        f"<div><h1>Title</h1>{STORY}</div>" + "<div>Some words that are no part of it.</div>" * 3,
+    ],
+)
+def test_a_headline_marks_the_article(page):
+    assert Page(page).extract([])[1] == f"Title\n{TEXT}"
+
+
 def test_the_host_outvotes_a_page_whose_comments_are_longer(spark, large_scale):
     def page(number, comments):
         return f"<div class='x{number} q'>{STORY}</div><div class=z>{comments}</div>"
