@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from quadrangle.llm.columns import text_or_empty
 from quadrangle.llm.fragments import (
     SPLIT_PATTERN,
     FragmentEncoder,
@@ -22,7 +23,7 @@ from quadrangle.llm.fragments import (
 )
 from quadrangle.llm.merge_replay import Merges, replay_merges
 from quadrangle.llm.sharing import broadcast
-from quadrangle.llm.texts import blocks, offsets_of, text_or_empty
+from quadrangle.llm.texts import blocks, offsets_of
 
 _IDS_PER_BATCH = 2**19
 

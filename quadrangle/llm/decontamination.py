@@ -12,7 +12,7 @@ Only DataFrame operations are used.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrangle.llm.texts import having, identified, text_hash, text_or_empty, words_of
+from quadrangle.llm.columns import having, identified, text_hash, text_or_empty, words_of
 from quadrangle.sources.folders import write_table
 from quadrangle.sources.scratch import materialize
 

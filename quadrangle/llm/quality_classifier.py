@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.llm import attention
+from quadrangle.llm.columns import WORD, text_hash
 from quadrangle.llm.passages import N_FEATURES, N_STYLE_FEATURES, passage_batches
-from quadrangle.llm.texts import WORD, offsets_of, runs, text_hash
+from quadrangle.llm.texts import offsets_of, runs
 
 MIN_SCORE = 0.7
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.texts import WORD, let, text_or_empty, words_of
+from quadrangle.llm.columns import WORD, let, text_or_empty, words_of
 
 
 @dataclass(frozen=True)

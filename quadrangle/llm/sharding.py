@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.texts import WORD, text_or_empty
+from quadrangle.llm.columns import WORD, text_or_empty
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import first_per_key, with_position
 from quadrangle.sources.scratch import materialize

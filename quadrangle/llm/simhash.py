@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quadrangle.llm.texts import cut_between_words, identified, text_hash
+from quadrangle.llm.columns import identified, text_hash
+from quadrangle.llm.texts import cut_between_words
 from quadrangle.operators.graphs import connected_components, join_sets
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import first_per_key

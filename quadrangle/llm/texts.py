@@ -1,15 +1,10 @@
-"""What the operators share: words, row identity, and long texts in slices of bounded size."""
+"""Helpers for the work inside a task: long texts in bounded slices, and ranges of arrays."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# In Spark's patterns, white space is the space and the characters from tab to carriage return.
-WORD = r"\S+"
 
 # Few enough characters for the arrays made from them to stay in the processor's cache.
 SLICE_CHARS = 2**17
@@ -17,41 +12,6 @@ SLICE_CHARS = 2**17
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 
 
-def text_or_empty(text: Column | str = "text") -> Column:
-    """The text, with null as the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """The matches of ``pattern``; by default what stands between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if a lambda inside ``body`` reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def text_hash() -> Column:
-    """Tells apart the documents whose ``doc_id`` is the same or null."""
-    return F.xxhash64("text").alias("text_hash")
-
-
-def identified(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text_hash`` beside the whole ``row``, whatever its columns are called."""
-    return docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
-
-
-def having(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that equal one of ``others`` in all of its columns; for ``left_anti`` the rest.
-
-    Null equals null.
-    """
-    renamed = others.toDF(*(f"other_{name}" for name in others.columns))
-    equal = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in others.columns]
-    return rows.join(renamed, equal, how)
-
-
 def cut_between_words(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     """The whole text in pieces that end at the first white space after ``size`` characters."""
     start = 0

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from quadrangle.llm.columns import text_hash, text_or_empty
 from quadrangle.llm.fragments import FragmentEncoder, text_blocks, utf8_bytes
 from quadrangle.llm.sharing import broadcast
-from quadrangle.llm.texts import blocks, offsets_of, runs, text_hash, text_or_empty
+from quadrangle.llm.texts import blocks, offsets_of, runs
 from quadrangle.llm.token_files import (
     ENTRY,
     MANIFEST,
