@@ -6,6 +6,8 @@ The first four return rows of ``docs`` unchanged, whatever further columns they
 table passes through all five.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.llm.decontamination import BenchmarkSearch
@@ -14,6 +16,7 @@ from quadrangle.llm.quality_classifier import fit_quality_model, keep_good
 from quadrangle.llm.queries import encoded_with_digests, is_held_out, read_table
 from quadrangle.llm.simhash import drop_near_duplicates
 from quadrangle.operators.sizing import spread_if_small
+from quadrangle.session import build_session
 from quadrangle.sources.scratch import materialize
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
