@@ -145,7 +145,8 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     """Offer a function as a command. Parameters with a default become options."""
     about, signature = inspect.getdoc(function), inspect.signature(function)
     name = function.__name__.replace("_", "-")
-    command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+    summary = about.partition("\n")[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=about)
     command.set_defaults(function=function)
     for parameter in signature.parameters.values():
         reader = _READERS.get(parameter.annotation)
