@@ -141,7 +141,8 @@ def test_marks_and_open_quotes_read_alike_at_every_size(spark, configured, tmp_p
         "open-fed.csv": ("1", "open\nand so on\nend\r\n"),
     }
     packed = {f"{name}.gz": gzip.compress(content) for name, content in plain.items()}
-    with configured({"spark.sql.files.maxPartitionBytes": block_bytes}):
+    few_tasks = {"spark.sql.files.maxPartitionNum": 4}
+    with configured(few_tasks | {"spark.sql.files.maxPartitionBytes": block_bytes}):
         records = scan(spark, tmp_path, plain | packed).records(["a", "b"])
     expected = [(name, *cells[name.removesuffix(".gz")]) for name in plain | packed]
     assert named(records, "a", "b") == sorted(expected)
@@ -153,3 +154,17 @@ def test_a_plain_large_file_is_read_in_place_and_without_python(spark, configure
         records = scan(spark, tmp_path, {"large.csv": content}).records(["a", "b", "c"])
     assert named(records, "record_no", "a", "b", "c") == expected_records({"large.csv": content})
     assert not any(step in physical_plan(records) for step in ("Python", "Pandas", "SortMergeJoin"))
+
+
+def test_a_few_cells_of_wide_and_ragged_records(spark, tmp_path):
+    chance, wanted = random.Random(0), [299, 0, 150, 7, 8]
+    lines = [[f"é{n}" * chance.randint(0, 1) for n in range(length)] for length in range(2, 310, 3)]
+    for cells in lines[::2]:
+        cells[chance.choice([0, len(cells) - 1, min(7, len(cells) - 1)])] = 'a,"b'
+    content = csv_bytes([[f"C{n}" for n in range(300)], *lines], style=1)
+    columns = [f"c{n}" for n in wanted]
+    records = scan(spark, tmp_path, {"wide.csv": content}).records([*columns, "absent"])
+    assert tuples_of(records.drop("file_path")) == [
+        (number, *(cells[n] or None if n < len(cells) else None for n in wanted), None)
+        for number, cells in enumerate(lines, start=1)
+    ]
