@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus.
 
 Each task gathers the distinct words of its part of the corpus, megabytes at a time, and replays the
-merges over all of them together. Only the vocabulary is broadcast, and nothing is shuffled.
+merges over all new ones together. Only the vocabulary is broadcast, and nothing is shuffled.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,8 @@ from quadrangle.llm.merge_replay import Merges, replay_merges
 from quadrangle.llm.sharing import broadcast
 from quadrangle.llm.texts import blocks, offsets_of
 
-_IDS_PER_BATCH = 2**19
+_BLOCK_BYTES = 2**21
+_IDS_PER_BATCH = 2**18
 
 
 def encode_texts(docs: DataFrame, merges: Merges, round_trip: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def encode_texts(docs: DataFrame, merges: Merges, round_trip: bool = False) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = FragmentEncoder(partial(_encode_fragments, shared.value))
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": encoder(block["text"])})
             for batch in _small_batches(encoded):
                 yield _with_decoded(batch, shared.value) if round_trip else batch

@@ -17,7 +17,6 @@ from quadrangle.llm.texts import blocks
 # How the byte-level vocabularies of the GPT-2 family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 2**23
 _REMEMBERED_BYTES = 2**23
 
 
@@ -26,10 +25,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows without null ``text``, in blocks of a few megabytes plus at most one longer text."""
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows without null ``text``, in blocks of ``size`` bytes plus at most one longer text."""
     for batch in batches:
-        for rows in blocks(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
+        for rows in blocks(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
 
 

@@ -36,6 +36,7 @@ from quadrangle.sources.scratch import materialize
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
+_BLOCK_BYTES = 2**23
 _KEYS_PER_BUCKET = 2**20
 _IDS_PER_BATCH = 2**21
 _FRAGMENTS_PER_CALL = 500
@@ -161,7 +162,7 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
     with whole_file(uri, shard_name(shard)) as file:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             ids = encode(block["text"])
             lengths = ids.value_lengths().to_numpy()
             payload = ids.flatten().to_numpy().astype(id_type)
