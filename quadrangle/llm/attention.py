@@ -10,7 +10,7 @@ Learning" (2018). For the instances x of a bag:
 Bags lie end to end in one matrix, and ``sizes`` gives the number of instances in each, at least 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -36,15 +36,23 @@ def classify(
     return _sigmoid(pooled @ weights["c"] + weights["b"]), attention
 
 
-def fit(bags: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Weights:
-    """Lower the cross-entropy by Adam, over a fixed number of small random batches."""
+def fit(
+    bags: Sequence[np.ndarray],
+    labels: np.ndarray,
+    prepare: Callable[[np.ndarray], np.ndarray],
+    seed: int = 0,
+) -> Weights:
+    """Lower the cross-entropy by Adam, over a fixed number of small random batches.
+
+    Instances go through ``prepare`` a batch at a time, so the bags are never copied.
+    """
     random = np.random.default_rng(seed)
     weights = initial_weights(bags[0].shape[1], random)
     momentum, energy = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     sizes = np.array([len(bag) for bag in bags])
     for step in range(1, _STEPS + 1):
         drawn = random.choice(len(bags), min(_BAGS_PER_STEP, len(bags)), replace=False)
-        instances = np.concatenate([bags[i] for i in drawn])
+        instances = prepare(np.concatenate([bags[i] for i in drawn]))
         rate = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
         for name, slope in gradients(weights, instances, sizes[drawn], labels[drawn]).items():
             slope = slope + _WEIGHT_DECAY * weights[name]

@@ -87,10 +87,11 @@ def fit_quality_model(
         .mapInArrow(_bags, "total long, target double, vectors binary")
         .dropDuplicates(["total"])
         .toArrow()
-        .sort_by("total")
     )
-    bags = [np.frombuffer(v.as_buffer(), np.float16) for v in examples["vectors"]]
-    return _fit([bag.reshape(-1, N_FEATURES) for bag in bags], examples["target"].to_numpy())
+    in_order = examples["total"].to_numpy().argsort()
+    buffers = (examples["vectors"][i].as_buffer() for i in in_order)
+    bags = [np.frombuffer(buffer, np.float16).reshape(-1, N_FEATURES) for buffer in buffers]
+    return _fit(bags, examples["target"].to_numpy()[in_order])
 
 
 def quality_of(model: QualityModel, text: Column | str = "text") -> Column:
@@ -133,9 +134,8 @@ def _fit(bags: list[np.ndarray], targets: np.ndarray) -> QualityModel:
     center, spread = np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32)
     if not bags:
         return QualityModel(center, spread, None)
-    passages = np.concatenate(bags)
-    center[:] = passages.mean(axis=0, dtype=float)
-    style_spread = passages[:, :N_STYLE_FEATURES].std(axis=0, dtype=float)
-    spread[:N_STYLE_FEATURES] = np.maximum(style_spread, _LEAST_SPREAD)
-    standardized = [(bag - center) / spread for bag in bags]
-    return QualityModel(center, spread, attention.fit(standardized, targets))
+    center[:] = sum(bag.sum(axis=0, dtype=float) for bag in bags) / sum(map(len, bags))
+    styles = np.concatenate([bag[:, :N_STYLE_FEATURES] for bag in bags], dtype=np.float32)
+    spread[:N_STYLE_FEATURES] = np.maximum(styles.std(axis=0), _LEAST_SPREAD)
+    weights = attention.fit(bags, targets, lambda vectors: (vectors - center) / spread)
+    return QualityModel(center, spread, weights)
