@@ -161,7 +161,8 @@ def test_a_few_cells_of_wide_and_ragged_records(spark, tmp_path):
     lines = [[f"é{n}" * chance.randint(0, 1) for n in range(length)] for length in range(2, 310, 3)]
     for cells in lines[::2]:
         cells[chance.choice([0, len(cells) - 1, min(7, len(cells) - 1)])] = 'a,"b'
-    content = csv_bytes([[f"C{n}" for n in range(300)], *lines], style=1)
+    content = csv_bytes([[f"C{n}" for n in range(300)], *lines], style=1) + b'"left, open'
+    lines.append(["left, open"])
     columns = [f"c{n}" for n in wanted]
     records = scan(spark, tmp_path, {"wide.csv": content}).records([*columns, "absent"])
     assert tuples_of(records.drop("file_path")) == [
