@@ -56,13 +56,12 @@ def drop_near_duplicates(
 
     Of rows that share this id, too, exactly one stays.
     """
-    identity = ["doc_id", "text_hash"]
     rows = _rooted(docs, shingle_words, max_distance)
     leaders = first_per_key(rows, ["root"], [F.asc_nulls_last("doc_id"), "text_hash"])
-    # As one struct, null ids match each other, and the texts are shuffled once for both steps.
-    key = F.struct(*identity).alias("key")
-    distinct = first_per_key(identified(docs).select(key, "row"), ["key"], ["key"])
-    return distinct.join(leaders.select(key), "key", "left_semi").select("row.*")
+    # Under one key, null ids match each other, and the texts are shuffled once for both steps.
+    key = F.concat_ws(":", "text_hash", "doc_id").alias("key")
+    kept = identified(docs).select(key, "row").join(leaders.select(key), "key")
+    return first_per_key(kept, ["key"], ["key"]).select("row.*")
 
 
 def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -9,7 +9,7 @@ from quadrangle.llm.queries import near_duplicates, read_table
 from quadrangle.llm.simhash import block_masks, close_fingerprints, drop_near_duplicates
 from quadrangle.operators.graphs import connected_components
 from tests.llm.corpus import texts_of
-from tests.support.compare import tuples_of
+from tests.support.compare import physical_plan, tuples_of
 
 
 def fingerprint(text):
@@ -46,6 +46,7 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, odd_texts):
     kept = drop_near_duplicates(docs)
     group = groups_of({fingerprint(text) for _, text in texts_of(odd_texts)})
     assert kept.columns == docs.columns
+    assert "Exchange" not in physical_plan(kept).partition("SortMergeJoin")[0]
     kept_groups = [group[fingerprint(row.text)] for row in kept.collect()]
     assert sorted(kept_groups) == sorted(set(group.values()))
 
