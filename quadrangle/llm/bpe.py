@@ -28,6 +28,17 @@ from quadrangle.llm.texts import blocks, offsets_of
 _BLOCK_BYTES = 2**21
 _IDS_PER_BATCH = 2**18
 
+# The letters and digits that Unicode added after version 16, as code points. The tokenizer
+# libraries take them for symbols, while ``regex`` already knows them.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 
 def encode_texts(docs: DataFrame, merges: Merges, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's whole ``text``, without special tokens.
@@ -35,10 +46,10 @@ def encode_texts(docs: DataFrame, merges: Merges, round_trip: bool = False) -> D
     With ``round_trip``, the same pass also turns the ids back into ``decoded`` bytes. A null text
     counts as empty and has no ids. Rows with null or repeated ids are encoded like any other.
     """
-    shared = broadcast(docs.sparkSession, merges)
+    shared, pattern = broadcast(docs.sparkSession, merges), word_pattern()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(partial(_encode_fragments, shared.value))
+        encoder = FragmentEncoder(partial(_encode_fragments, shared.value, pattern))
         for block in text_blocks(batches, _BLOCK_BYTES):
             encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": encoder(block["text"])})
             for batch in _small_batches(encoded):
@@ -63,13 +74,21 @@ def decode_ids(encoded: DataFrame, merges: Merges) -> DataFrame:
     return ids.mapInArrow(decode, _schema(encoded, decoded=True))
 
 
+def word_pattern() -> str:
+    """``SPLIT_PATTERN`` for the ``regex`` package, with the letters and digits of Unicode 16."""
+    escaped = regex.sub(r"\w+", lambda code: rf"\U{code[0]:0>8}", _AFTER_UNICODE_16)
+    newer = "".join(escaped.split())
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
+    return f"(?V1){narrowed}"
+
+
 def _schema(rows: DataFrame, decoded: bool) -> str:
     [(_, id_type)] = rows.select("doc_id").dtypes
     return f"doc_id {id_type}, ids array<int>" + (", decoded binary" if decoded else "")
 
 
-def _encode_fragments(merges: Merges, fragments: pa.StringArray) -> pa.ListArray:
-    matches = map(regex.compile(SPLIT_PATTERN).findall, fragments.to_pylist())
+def _encode_fragments(merges: Merges, pattern: str, fragments: pa.StringArray) -> pa.ListArray:
+    matches = map(regex.compile(pattern).findall, fragments.to_pylist())
     words = pa.array(matches, pa.list_(pa.string()))
     distinct = words.values.dictionary_encode()
     ids = replay_merges(merges, *utf8_bytes(distinct.dictionary))

@@ -50,6 +50,15 @@ def test_tricky_spacing_and_every_token_of_the_vocabulary(spark, library):
     assert tuples_of(encoded) == list(enumerate(map(library.encode_ordinary, texts)))
 
 
+def test_every_letter_and_digit_splits_as_in_the_library(spark, library):
+    # A symbol takes the apostrophe behind it into its own word; a letter or digit leaves it.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s ".join(characters[at : at + 5000]) for at in range(0, len(characters), 4999)]
+    encoded = encode_texts(documents(spark, texts), Merges.read(vocabulary_file(RANK_FILE)))
+    differing = [i for i, ids in tuples_of(encoded) if ids != library.encode_ordinary(texts[i])]
+    assert differing == []
+
+
 def test_fragments_never_cut_a_match_and_forgetting_them_changes_nothing(monkeypatch):
     def match_lengths(texts):
         matches = (regex.findall(SPLIT_PATTERN, text) for text in texts.to_pylist())
