@@ -169,3 +169,14 @@ def test_a_few_cells_of_wide_and_ragged_records(spark, tmp_path):
         (number, *(cells[n] or None if n < len(cells) else None for n in wanted), None)
         for number, cells in enumerate(lines, start=1)
     ]
+
+
+def test_far_apart_cells_of_every_length_in_a_split_file(spark, configured, tmp_path):
+    wanted = [0, 1, 40, 99]
+    lines = [[f"{n}" + "語" * width for n in range(100)] for width in range(70)]
+    content = csv_bytes([[f"C{n}" for n in range(100)], *lines])
+    with configured({"spark.sql.files.maxPartitionBytes": 2**18}):
+        records = scan(spark, tmp_path, {"wide.csv": content}).records([f"c{n}" for n in wanted])
+    assert tuples_of(records.drop("file_path")) == [
+        (number, *(cells[n] for n in wanted)) for number, cells in enumerate(lines, start=1)
+    ]
