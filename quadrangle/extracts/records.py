@@ -62,7 +62,9 @@ def _problems(cleaned: Mapping[str, str]) -> str:
         )
         entries.append(f"CASE {branches} END")
     any_broken = f"array_contains({array_of(conditions)}, true)"
-    return f"map_from_entries(if({any_broken}, array_compact({array_of(entries)}), array()))"
+    # array_compact() is a lambda inside, which would keep all casts out of whole-stage codegen.
+    found = f"array_except({array_of(entries)}, array(NULL))"
+    return f"map_from_entries(if({any_broken}, {found}, array()))"
 
 
 def read_records(
