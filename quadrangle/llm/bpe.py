@@ -88,7 +88,9 @@ def _schema(rows: DataFrame, decoded: bool) -> str:
 
 
 def _encode_fragments(merges: Merges, pattern: str, fragments: pa.StringArray) -> pa.ListArray:
-    matches = map(regex.compile(pattern).findall, fragments.to_pylist())
+    # On ASCII the two patterns agree, and the plain one is twice as fast.
+    plain, narrowed = regex.compile(SPLIT_PATTERN).findall, regex.compile(pattern).findall
+    matches = (plain(text) if text.isascii() else narrowed(text) for text in fragments.to_pylist())
     words = pa.array(matches, pa.list_(pa.string()))
     distinct = words.values.dictionary_encode()
     ids = replay_merges(merges, *utf8_bytes(distinct.dictionary))

@@ -2,7 +2,8 @@
 
 All words lie end to end in one linked list of tokens. An inverted index gives the positions of each
 pair that has a merge. A merge rewrites just those positions, and indexes the pairs that the new
-tokens form with their neighbors. No word is ever searched for its best pair.
+tokens form with their neighbors. No word is ever searched for its best pair. Successive merges that
+cannot affect each other are applied in one step, with the same result as one by one.
 """
 
 import base64
@@ -21,11 +22,15 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class Merges:
-    """A vocabulary in which a token's id is also the rank of the merge that makes it."""
+    """A vocabulary in which a token's id is also the rank of the merge that makes it.
+
+    A token has two ``parts``, and its ``first_use`` is the lowest rank that it is a part of.
+    """
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
     parts: np.ndarray
+    first_use: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
 
@@ -45,9 +50,11 @@ class Merges:
             if len(token) > 1:
                 parts[rank] = _last_merge(token, ranks)
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        first_use, merged = np.full(size, size), np.flatnonzero(parts[:, 0] != _NONE)
+        np.minimum.at(first_use, parts[merged].ravel(), merged.repeat(2))
         keys = parts[:, 0] * size + parts[:, 1]
         order = np.argsort(keys).astype(np.int32)
-        return cls(pa.array(tokens, pa.binary()), byte_ids, parts, keys[order], order)
+        return cls(pa.array(tokens, pa.binary()), byte_ids, parts, first_use, keys[order], order)
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair, or -1 if it has none."""
@@ -88,7 +95,7 @@ class _Replay:
 
     def run(self) -> pa.ListArray:
         while self._pending:
-            self._merge(heapq.heappop(self._pending))
+            self._merge(self._independent_ranks())
         alive = np.flatnonzero(self._token != _NONE)
         return pa.ListArray.from_arrays(np.searchsorted(alive, self._offsets), self._token[alive])
 
@@ -100,30 +107,47 @@ class _Replay:
         order = mergeable[np.argsort(ranks[mergeable])]
         at, ranks = at[order], ranks[order]
         for run in runs(ranks):
-            rank = int(ranks[run.start])
+            rank = ranks.item(run.start)
             if rank not in self._positions:
                 heapq.heappush(self._pending, rank)
             self._positions.setdefault(rank, []).append(at[run])
 
-    def _merge(self, rank: int) -> None:
-        left, right = self._merges.parts[rank].tolist()
-        at = np.concatenate(self._positions.pop(rank))
+    def _independent_ranks(self) -> list[int]:
+        """The lowest pending ranks, short of one that may overlap them or build on their tokens."""
+        ranks, lefts, rights, limit = [], set(), set(), len(self._merges.tokens)
+        while self._pending and (rank := self._pending[0]) < limit:
+            left, right = self._merges.parts[rank].tolist()
+            if left in rights or right in lefts:
+                break
+            ranks.append(heapq.heappop(self._pending))
+            lefts.add(left)
+            rights.add(right)
+            limit = min(limit, self._merges.first_use.item(rank))
+        return ranks
+
+    def _merge(self, ranks: list[int]) -> None:
+        filed = [np.concatenate(self._positions.pop(rank)) for rank in ranks]
+        at, made = np.concatenate(filed), np.array(ranks).repeat(list(map(len, filed)))
+        left, right = self._merges.parts[made].T
         # An entry is stale if an earlier merge has taken either of its tokens.
-        at = at[(self._token[at] == left) & (self._token[self._next[at]] == right)]
-        if not len(at):
+        live = np.flatnonzero((self._token[at] == left) & (self._token[self._next[at]] == right))
+        if not len(live):
             return
-        if left == right:
-            at = self._without_overlaps(np.sort(at))
+        if (left == right).any():
+            live = live[np.argsort(at[live])]
+            live = live[self._wins_overlap(at[live])]
+        at, made = at[live], made[live]
         absorbed = self._next[at]
         following = self._next[absorbed]
-        self._token[at], self._token[absorbed] = rank, _NONE
-        self._next[at], self._previous[following] = following, at
+        self._token[at], self._token[absorbed] = made, _NONE
+        # A neighbor that was just absorbed belongs to a new token, which is filed anyway.
         before = self._previous[at]
-        self._index(np.concatenate([at, before[(before != _NONE) & (self._token[before] != rank)]]))
+        self._next[at], self._previous[following] = following, at
+        self._index(np.concatenate([at, before[self._token[before] != _NONE]]))
 
-    def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
+    def _wins_overlap(self, at: np.ndarray) -> np.ndarray:
         """In a run of one token the pairs overlap; every other one merges, from the left."""
         steps = np.arange(len(at))
         overlaps = np.append(False, self._next[at[:-1]] == at[1:])
         run_start = np.maximum.accumulate(np.where(overlaps, 0, steps))
-        return at[(steps - run_start) % 2 == 0]
+        return (steps - run_start) % 2 == 0

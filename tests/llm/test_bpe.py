@@ -11,8 +11,8 @@ import tiktoken
 
 from quadrangle.llm import fragments
 from quadrangle.llm.bpe import decode_ids, encode_texts
-from quadrangle.llm.fragments import SPLIT_PATTERN, FragmentEncoder, vocabulary_file
-from quadrangle.llm.merge_replay import Merges
+from quadrangle.llm.fragments import SPLIT_PATTERN, FragmentEncoder, utf8_bytes, vocabulary_file
+from quadrangle.llm.merge_replay import Merges, replay_merges
 from quadrangle.llm.queries import RANK_FILE, bpe_round_trip
 from tests.llm.corpus import documents, texts_of
 from tests.support.compare import tuples_of
@@ -59,6 +59,27 @@ def test_every_letter_and_digit_splits_as_in_the_library(spark, library):
     assert differing == []
 
 
+def test_merges_that_overlap_and_build_on_each_other_keep_their_order():
+    def by_best_pair(word, ranks):
+        parts = [bytes([byte]) for byte in word]
+        while found := [
+            (ranks[left + right], at)
+            for at, (left, right) in enumerate(zip(parts, parts[1:]))
+            if left + right in ranks
+        ]:
+            at = min(found)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    for chance in map(random.Random, range(100)):
+        letters, ranks = b"abcdefgh"[: chance.randint(1, 8)], dict(BYTES)
+        words = [bytes(chance.choices(letters, k=chance.randint(1, 16))) for _ in range(120)]
+        for word in words[:60]:
+            ranks.setdefault(b"".join(by_best_pair(word, ranks)[:2]), len(ranks))
+        ids = replay_merges(Merges.from_ranks(ranks), *utf8_bytes(pa.array(words))).to_pylist()
+        assert ids == [[ranks[part] for part in by_best_pair(word, ranks)] for word in words]
+
+
 def test_fragments_never_cut_a_match_and_forgetting_them_changes_nothing(monkeypatch):
     def match_lengths(texts):
         matches = (regex.findall(SPLIT_PATTERN, text) for text in texts.to_pylist())
