@@ -1,5 +1,7 @@
 """Finding the stored institution behind a record that lacks an id."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ _BLOCKING_KEYS = (
 )
 _SPOT_KM = 0.05
 _NEARBY_KM = 3
+# A cube is wider than the box of all that is near a place, so the cubes at its corners cover it.
+_CUBE_KM = 2 * _NEARBY_KM + 1
 _LETTERS_PER_EDIT = 10
 _GRAM = _LETTERS_PER_EDIT // 2
 # Of institutions that are alike in some respect, two are enough to show that it decides nothing.
@@ -70,11 +74,11 @@ def match_unkeyed_records(spark: SparkSession, source: Source) -> DataFrame:
 def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
     """Match typed records, keyed by ``source`` and ``row_id``, by name, address, place and any id.
 
-    Candidates are nominated by equal traits, by names that are spelled nearly alike within a town,
-    and by being nearest, so the work per record does not grow with the campuses that share a name
-    or a building. The best is returned with its ``score`` and the ``evidence`` for it. ``status``
-    is ``matched`` if that is convincing and beats all others, ``review`` if weak or tied, else
-    ``unmatched``.
+    Candidates are nominated by equal traits, by names that are spelled nearly alike within a town
+    or nearby, and by being nearest, so the work per record does not grow with the campuses that
+    share a name or a building. The best is returned with its ``score`` and the ``evidence`` for it.
+    ``status`` is ``matched`` if that is convincing and beats all others, ``review`` if weak or
+    tied, else ``unmatched``.
     """
     origin = ["source", "row_id"]
     records = materialize(records.select(*origin, *IDS, "instnm", _traits().alias("record")))
@@ -89,8 +93,9 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
             _traits().alias("stored"),
         )
     )
-    nominated = _by_equal_traits(_with_respellings(profiles, stored), stored)
-    nominated = materialize(nominated.union(_by_place(profiles, stored)).distinct())
+    spelled = _with_respellings(profiles, stored)
+    nominated = _by_equal_traits(spelled, stored)
+    nominated = materialize(nominated.union(_by_place(spelled, stored)).distinct())
     candidates = nominated.join(profiles, "profile")
     compared = lookup(candidates, stored, "matched_unitid", "inner", row_key="profile")
 
@@ -150,29 +155,28 @@ def _blocking_key(traits: str) -> Column:
 
 
 def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each profile as it is, and again under every similar name that its town has.
+    """Each profile as it is, and again under every similar name in one of its scopes.
 
     An edit spoils only one of the grams that a name is cut into. So of any one more grams than
     there may be edits, one survives, and a name needs to be found only by that many of its rarest.
     """
 
-    def in_towns(rows: DataFrame, traits: str) -> DataFrame:
-        towns = f"explode(array('zip ' || {traits}.zip, 'city ' || {traits}.city)) AS town"
-        return rows.selectExpr("*", f"{traits}.name", towns)
+    def in_scopes(rows: DataFrame, traits: str) -> DataFrame:
+        return rows.select("*", f"{traits}.name", _scope(traits))
 
     def grams(rows: DataFrame, traits: str, step: int) -> DataFrame:
         starts = f"explode(sequence(1, length(name) - {_GRAM - 1}, {step})) AS at"
         return (
-            in_towns(rows, traits)
-            .select("name", "town")
-            .where(f"town IS NOT NULL AND length(name) >= {_GRAM}")
+            in_scopes(rows, traits)
+            .select("name", "scope")
+            .where(f"length(name) >= {_GRAM}")
             .distinct()
             .selectExpr("*", starts)
             .selectExpr("*", f"substr(name, at, {_GRAM}) AS gram")
         )
 
-    block, known = ["town", "gram"], materialize(grams(stored, "stored", _GRAM))
-    rarity = F.row_number().over(Window.partitionBy("town", "name").orderBy("count", "at"))
+    block, known = ["scope", "gram"], materialize(grams(stored, "stored", _GRAM))
+    rarity = F.row_number().over(Window.partitionBy("scope", "name").orderBy("count", "at"))
     rarest = (
         lookup(known, known.groupBy(*block).count(), block, row_key="name")
         .withColumn("rarity", rarity)
@@ -183,17 +187,27 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     spellings = (
         join_facts(written, materialize(rarest), block, "inner", row_keys=("name", "spelling"))
         .where(f"name <> spelling AND {_is_similar('name', 'spelling')}")
-        .select("name", "town", "spelling")
+        .select("name", "scope", "spelling")
         .distinct()
     )
     respelled = join_facts(
-        in_towns(profiles, "record"),
+        in_scopes(profiles, "record"),
         materialize(spellings),
-        ["name", "town"],
+        ["name", "scope"],
         "inner",
         row_keys=("profile", "spelling"),
     ).select(F.col("record").withField("name", F.col("spelling")), "profile")
-    return materialize(profiles.union(respelled))
+    return materialize(profiles.union(respelled.distinct()))
+
+
+def _scope(traits: str) -> Column:
+    """One row per group within which names are compared: the town, and the cubes of a grid."""
+    scopes = [f"'{part} ' || {traits}.{part}" for part in ("zip", "city")]
+    offsets = (-_NEARBY_KM, _NEARBY_KM) if traits == "record" else (0,)
+    for corner in product(offsets, repeat=3):
+        cube = (f"floor(({traits}.place[{i}] + {km}) / {_CUBE_KM})" for i, km in enumerate(corner))
+        scopes.append(" || ' ' || ".join(["'cube'", *cube]))
+    return F.expr(f"explode(array_distinct(array_compact(array({', '.join(scopes)})))) AS scope")
 
 
 def _is_similar(name: str, stored_name: str) -> str:
@@ -203,7 +217,7 @@ def _is_similar(name: str, stored_name: str) -> str:
 
 
 def _by_place(profiles: DataFrame, stored: DataFrame) -> DataFrame:
-    """The nearest institutions of any name, and the nearest of the profile's own name."""
+    """The nearest institutions of any name, and the nearest of each of a profile's spellings."""
 
     def points(rows: DataFrame, traits: str, key: str) -> DataFrame:
         # On a fourth axis, different names lie too far apart to be each other's neighbors.
@@ -213,7 +227,7 @@ def _by_place(profiles: DataFrame, stored: DataFrame) -> DataFrame:
             *(f"{traits}.place[{i}] AS {axis}" for i, axis in enumerate("xyz")),
             f"explode(array(0D, {own_name})) AS name",
         )
-        return materialize(placed.withColumn("id", F.xxhash64(key, "name")))
+        return materialize(placed.distinct().withColumn("id", F.xxhash64(key, "name")))
 
     seekers = points(profiles, "record", "profile")
     sites = points(stored, "stored", "matched_unitid")

@@ -1,10 +1,11 @@
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quadrangle.identity import history, links
-from quadrangle.identity.matching import match_unkeyed_records
+from quadrangle.identity.matching import _scored, _traits, match_records, match_unkeyed_records
 from quadrangle.schema import DIRECTORY, IDS, SCORECARD
 from quadrangle.sources.store import Store
 from tests.support import model
@@ -110,3 +111,45 @@ def test_near_namesakes_and_misspelt_names_are_told_apart(spark, large_scale, tm
     assert tuples_of(answers.select("row_id", "status", "matched_unitid")) == [
         (record["row_id"], "matched", record["row_id"]) for record in near + misspelt
     ]
+
+
+CAMPUS = """unitid long, opeid long, instnm string, addr string, zip string, city string,
+    latitude double, longitud double"""
+
+
+def matched_as_by_all_pairs(spark, records, campuses):
+    """Each record's status and institution, checked against the scores of all institutions."""
+    rows = [record | {"source": "test", "row_id": i} for i, record in enumerate(records)]
+    rows = spark.createDataFrame(rows, f"source string, row_id long, {CAMPUS}")
+    institution = spark.createDataFrame(campuses, CAMPUS)
+    pairs = rows.select("row_id", _traits().alias("record")).crossJoin(
+        institution.select("unitid", _traits().alias("stored"))
+    )
+    scores = defaultdict(dict)
+    for pair in _scored(pairs).where("score > 0").select("row_id", "unitid", "score").collect():
+        scores[pair.row_id][pair.unitid] = pair.score
+
+    def is_right(answer):
+        own = scores[answer.row_id]
+        best, second, *_ = *sorted(own.values(), reverse=True), 0, 0
+        status = "matched" if best >= 3 and best > second else "review" if best else "unmatched"
+        found = answer.status, answer.score or 0, own.get(answer.matched_unitid, 0)
+        return found == (status, best, best)
+
+    answers = match_records(rows, institution).orderBy("row_id").collect()
+    wrong = [answer for answer in answers if not is_right(answer)]
+    assert (len(answers), len(wrong)) == (len(records), 0), wrong[:3]
+    return [(answer.status, answer.matched_unitid) for answer in answers]
+
+
+def test_a_misspelt_name_finds_its_campus_in_a_shared_building(spark, large_scale):
+    # The campuses and misspellings are made up. Records lie 0 m, 30 m or 2.9 km from the building.
+    campuses, records = [], []
+    for building in range(12):
+        latitude, longitude = 30 + 0.731 * building, -100 + 0.417 * building
+        beside = {"latitude": latitude + (0, 0.00027, 0.026)[building % 3], "longitud": longitude}
+        for subject in ("Nursing", "Aviation", "Culinary", "Maritime", "Theology"):
+            campus = {"unitid": len(campuses), "instnm": f"{subject} College"}
+            campuses.append(campus | {"latitude": latitude, "longitud": longitude})
+            records.append(beside | {"instnm": f"{subject} Colege"})
+    assert matched_as_by_all_pairs(spark, records, campuses) == [("matched", i) for i in range(60)]
