@@ -10,7 +10,7 @@ from quadrangle.functions import geo
 from quadrangle.functions.nulls import has
 from quadrangle.operators.joins import join_facts, lookup
 from quadrangle.operators.neighbors import nearest_among
-from quadrangle.operators.ordering import top_per_group
+from quadrangle.operators.ordering import top_per_group, with_position
 from quadrangle.operators.unions import stack
 from quadrangle.schema import DIRECTORY, IDS, SCORECARD
 from quadrangle.sources.scratch import materialize
@@ -18,19 +18,13 @@ from quadrangle.sources.tables import Source, open_tables
 
 MATCHED_COLUMNS = (*IDS, "instnm", "addr", "zip", "city", "latitude", "longitud")
 
-# Combinations of traits. The longer ones split up the blocks that many institutions share.
-_BLOCKING_KEYS = (
-    ("unitid",),
-    ("opeid",),
-    ("name",),
-    ("name", "zip"),
-    ("name", "city"),
-    ("name", "address"),
-    ("name", "address", "zip"),
-    ("name", "address", "city"),
-    ("address", "zip"),
-    ("address", "city"),
-)
+# Every combination of traits whose agreement adds to a score, the empty one included.
+_BLOCKING_KEYS = [("unitid",)] + [
+    tuple(filter(None, parts))
+    for parts in product(("", "opeid"), ("", "name"), ("", "address"), ("", "zip", "city"))
+]
+# The traits that can speak against a candidate only where it has them, each with a bit of its own.
+_KNOWN_BITS = {"zip": 1, "city": 2, "place": 4}
 _SPOT_KM = 0.05
 _NEARBY_KM = 3
 # A cube is wider than the box of all that is near a place, so the cubes at its corners cover it.
@@ -74,11 +68,11 @@ def match_unkeyed_records(spark: SparkSession, source: Source) -> DataFrame:
 def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
     """Match typed records, keyed by ``source`` and ``row_id``, by name, address, place and any id.
 
-    Candidates are nominated by equal traits, by names that are spelled nearly alike within a town
-    or nearby, and by being nearest, so the work per record does not grow with the campuses that
-    share a name or a building. The best is returned with its ``score`` and the ``evidence`` for it.
-    ``status`` is ``matched`` if that is convincing and beats all others, ``review`` if weak or
-    tied, else ``unmatched``.
+    The best institution is returned with its ``score`` and the ``evidence`` for it. ``status`` is
+    ``matched`` if that is convincing and beats all others, ``review`` if weak or tied, else
+    ``unmatched``. Status and score are those that comparing with every institution would give; of
+    tied institutions, one is named. Yet the work per record does not grow with the campuses that
+    share a name or a building.
     """
     origin = ["source", "row_id"]
     records = materialize(records.select(*origin, *IDS, "instnm", _traits().alias("record")))
@@ -93,9 +87,7 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
             _traits().alias("stored"),
         )
     )
-    spelled = _with_respellings(profiles, stored)
-    nominated = _by_equal_traits(spelled, stored)
-    nominated = materialize(nominated.union(_by_place(spelled, stored)).distinct())
+    nominated = materialize(_nominate(_with_respellings(profiles, stored), stored))
     candidates = nominated.join(profiles, "profile")
     compared = lookup(candidates, stored, "matched_unitid", "inner", row_key="profile")
 
@@ -134,26 +126,55 @@ def _traits() -> Column:
     )
 
 
-def _by_equal_traits(profiles: DataFrame, stored: DataFrame) -> DataFrame:
-    blocks = stored.select("matched_unitid", _blocking_key("stored"))
-    rivals = (
-        top_per_group(blocks, ["key"], ["matched_unitid"], _RIVALS)
-        .groupBy("key")
-        .agg(F.collect_list("matched_unitid").alias("rivals"))
+def _nominate(profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pairs of ``profile`` and ``matched_unitid`` that include each profile's two best scores.
+
+    A block holds the institutions that share a blocking key and have the same traits known. Take
+    the block of all that an institution agrees on with a record: another member can score less only
+    by lying farther away. So any two members and the two nearest stand for the whole block.
+    """
+
+    def keyed(rows: DataFrame, traits: str, *columns: Column | str) -> DataFrame:
+        axes = (F.col(f"{traits}.place")[i].alias(axis) for i, axis in enumerate("xyz"))
+        return rows.select(*columns, *axes, _blocking_key(traits))
+
+    sought = materialize(keyed(profiles, "record", "profile").distinct())
+    keys = materialize(sought.select("key").distinct())
+    members = keyed(stored, "stored", "matched_unitid", F.expr(_known("stored")).alias("known"))
+    members = materialize(lookup(members, keys, "key", "left_semi", row_key="matched_unitid"))
+
+    block = ["key", "known"]
+    is_crowded = F.count("x") > _RIVALS
+    blocks = materialize(
+        top_per_group(members, block, [F.desc("matched_unitid")], _RIVALS + 1)
+        .groupBy(*block)
+        .agg(F.collect_list("matched_unitid").alias("rivals"), is_crowded.alias("is_crowded"))
+        # On a fourth axis, different blocks lie too far apart to be each other's neighbors.
+        .withColumn("layer", F.monotonically_increasing_id() * (_NEARBY_KM + 1.0))
     )
-    keyed = profiles.select("profile", _blocking_key("record"))
-    found = lookup(keyed, rivals, "key", "inner", row_key="profile")
-    return found.select("profile", F.explode("rivals").alias("matched_unitid"))
+    found = join_facts(sought, blocks, ["key"], "inner", row_keys=("profile", "known"))
+    found = materialize(found.drop(*block).withColumn("id", F.monotonically_increasing_id()))
+    nominated = found.select("profile", F.explode("rivals").alias("matched_unitid"))
+
+    seekers = found.where("is_crowded AND x IS NOT NULL")
+    sites = lookup(members, blocks.where("is_crowded"), block, "inner", row_key="matched_unitid")
+    return nominated.union(_by_place(seekers, sites)).distinct()
 
 
 def _blocking_key(traits: str) -> Column:
     """One row per blocking key for which the traits are known."""
     keys = (
-        " || ".join(f"'|{part}=' || {traits}.{part}" for part in parts) for parts in _BLOCKING_KEYS
+        " || ".join(f"'|{part}=' || {traits}.{part}" for part in parts) or "''"
+        for parts in _BLOCKING_KEYS
     )
     return F.expr(f"explode(array_compact(array({', '.join(keys)}))) AS key")
 
 
+def _known(traits: str) -> str:
+    bits = (f"if({traits}.{part} IS NULL, 0, {bit})" for part, bit in _KNOWN_BITS.items())
+    return f"({' + '.join(bits)})"
+
+
 def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     """Each profile as it is, and again under every similar name in one of its scopes.
 
@@ -164,18 +185,21 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     def in_scopes(rows: DataFrame, traits: str) -> DataFrame:
         return rows.select("*", f"{traits}.name", _scope(traits))
 
-    def grams(rows: DataFrame, traits: str, step: int) -> DataFrame:
+    def grams(names: DataFrame, step: int) -> DataFrame:
         starts = f"explode(sequence(1, length(name) - {_GRAM - 1}, {step})) AS at"
         return (
-            in_scopes(rows, traits)
-            .select("name", "scope")
+            names.select("name", "scope")
             .where(f"length(name) >= {_GRAM}")
             .distinct()
             .selectExpr("*", starts)
             .selectExpr("*", f"substr(name, at, {_GRAM}) AS gram")
         )
 
-    block, known = ["scope", "gram"], materialize(grams(stored, "stored", _GRAM))
+    seekers = materialize(in_scopes(profiles, "record"))
+    sought = seekers.select("scope").distinct()
+    listed = in_scopes(stored, "stored")
+    listed = lookup(listed, sought, "scope", "left_semi", row_key="matched_unitid")
+    block, known = ["scope", "gram"], materialize(grams(listed, _GRAM))
     rarity = F.row_number().over(Window.partitionBy("scope", "name").orderBy("count", "at"))
     rarest = (
         lookup(known, known.groupBy(*block).count(), block, row_key="name")
@@ -183,7 +207,7 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
         .where(f"rarity <= length(name) DIV {_LETTERS_PER_EDIT} + 1")
         .selectExpr(*block, "name AS spelling")
     )
-    written = grams(profiles, "record", 1)
+    written = grams(seekers, 1)
     spellings = (
         join_facts(written, materialize(rarest), block, "inner", row_keys=("name", "spelling"))
         .where(f"name <> spelling AND {_is_similar('name', 'spelling')}")
@@ -191,7 +215,7 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
         .distinct()
     )
     respelled = join_facts(
-        in_scopes(profiles, "record"),
+        seekers,
         materialize(spellings),
         ["name", "scope"],
         "inner",
@@ -201,8 +225,15 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _scope(traits: str) -> Column:
-    """One row per group within which names are compared: the town, and the cubes of a grid."""
-    scopes = [f"'{part} ' || {traits}.{part}" for part in ("zip", "city")]
+    """One row per group within which names are compared.
+
+    A similar name leaves a positive score only beside an equal trait, nearby, or where the two
+    sides have no trait in common that could speak against it.
+    """
+    scopes = [f"'{part} ' || {traits}.{part}" for part in ("opeid", "address", "zip", "city")]
+    for bits in range(2 ** len(_KNOWN_BITS)):
+        applies = f"& {bits} = 0" if traits == "record" else f"= {bits}"
+        scopes.append(f"if({_known(traits)} {applies}, 'known {bits}', NULL)")
     offsets = (-_NEARBY_KM, _NEARBY_KM) if traits == "record" else (0,)
     for corner in product(offsets, repeat=3):
         cube = (f"floor(({traits}.place[{i}] + {km}) / {_CUBE_KM})" for i, km in enumerate(corner))
@@ -216,23 +247,15 @@ def _is_similar(name: str, stored_name: str) -> str:
         AND levenshtein({name}, {stored_name}) <= {allowed})"""
 
 
-def _by_place(profiles: DataFrame, stored: DataFrame) -> DataFrame:
-    """The nearest institutions of any name, and the nearest of each of a profile's spellings."""
-
-    def points(rows: DataFrame, traits: str, key: str) -> DataFrame:
-        # On a fourth axis, different names lie too far apart to be each other's neighbors.
-        own_name = f"{2 * _NEARBY_KM}D * (1 + pmod(xxhash64({traits}.name), {2**48}))"
-        placed = rows.where(f"{traits}.place IS NOT NULL").selectExpr(
-            key,
-            *(f"{traits}.place[{i}] AS {axis}" for i, axis in enumerate("xyz")),
-            f"explode(array(0D, {own_name})) AS name",
-        )
-        return materialize(placed.distinct().withColumn("id", F.xxhash64(key, "name")))
-
-    seekers = points(profiles, "record", "profile")
-    sites = points(stored, "stored", "matched_unitid")
+def _by_place(seekers: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each profile, the nearest institutions of every block that it seeks in."""
+    axes = [*"xyz", "layer"]
+    # At one spot, the highest unitids come first, as they do among equal scores.
+    order = [F.desc("matched_unitid"), "layer"]
+    numbered = with_position(sites.select("matched_unitid", *axes), order)
+    sites = numbered.withColumnRenamed("position", "id")
     return (
-        nearest_among(seekers, sites, [*"xyz", "name"], _RIVALS, _NEARBY_KM)
+        nearest_among(seekers, sites, axes, _RIVALS, _NEARBY_KM)
         .join(seekers.select("id", "profile"), "id")
         .join(sites.selectExpr("id AS neighbor_id", "matched_unitid"), "neighbor_id")
         .select("profile", "matched_unitid")

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -153,3 +154,36 @@ def test_a_misspelt_name_finds_its_campus_in_a_shared_building(spark, large_scal
             campuses.append(campus | {"latitude": latitude, "longitud": longitude})
             records.append(beside | {"instnm": f"{subject} Colege"})
     assert matched_as_by_all_pairs(spark, records, campuses) == [("matched", i) for i in range(60)]
+
+
+def test_no_campus_of_a_large_chain_is_overlooked(spark, large_scale):
+    # All campuses and misspellings are made up. Of the first nine, one has no zip and one no place.
+    chain = {"instnm": "Harbor Academy", "addr": "9 Pier Rd", "city": "Bay"}
+    campuses = [
+        chain | {"unitid": i, "zip": f"9000{i}", "latitude": 10.0 + i, "longitud": 0.0}
+        for i in range(9)
+    ]
+    campuses[4]["zip"] = campuses[5]["latitude"] = None
+    records = [
+        chain | {"addr": None, "zip": "99999"},
+        chain | {"city": None, "latitude": 50.0, "longitud": 0.0},
+    ]
+    choices = {
+        "opeid": range(1, 9),
+        "instnm": ["Chain College", "Chain Colege", "Chain Colleges", "Lone Institute"],
+        "addr": [f"{number} Elm St" for number in range(6)],
+        "zip": [f"1111{number}" for number in range(6)],
+        "city": ["Elm", "Oak", "Ash"],
+        "latitude": [40.0, 40.0002, 40.0006, 40.02, 40.03, 41.0],
+    }
+    unheard_of = {"instnm": "Lone Institut", "addr": "7 Fir St", "zip": "77777", "latitude": 45.0}
+    rng = random.Random(0)
+
+    def drawn(others):
+        picks = {c: rng.choice([*values, others.get(c)]) for c, values in choices.items()}
+        return {c: pick for c, pick in picks.items() if rng.random() < 0.7} | {"longitud": -90.0}
+
+    campuses += [drawn({}) | {"unitid": i} for i in range(9, 300)]
+    records += [drawn(unheard_of) for _ in range(598)]
+    answers = matched_as_by_all_pairs(spark, records, campuses)
+    assert answers[:2] == [("matched", 4), ("matched", 5)]
