@@ -20,6 +20,8 @@ _TAG_BONUS = {"article": 3.0, "main": 1.5}
 _NAME_BONUS = 1.25
 _UNDER_HEADLINE = 2.0
 _INSIDE_SUSPECT = 0.05
+# With less than this share of its page's best score, a container looks like a teaser.
+FAIR_SHARE = 0.2
 
 
 @dataclass(slots=True)
@@ -51,15 +53,26 @@ class Page:
         self._add_up()
         self._score()
 
+    def candidates(self) -> dict[str, float]:
+        """Each path that holds text with its best score, best first; of equal ones, the first."""
+        found: dict[str, float] = {}
+        for element in sorted(self.scores, key=self.scores.get, reverse=True):
+            if self.scores[element] > 0:
+                found.setdefault(self.paths[element], self.scores[element])
+        return found
+
     def best_path(self) -> tuple[str | None, float]:
         """The path and score of the best container, of equal ones the first; None without text."""
         best = max(self.scores, key=self.scores.get)
         return (self.paths[best], self.scores[best]) if self.scores[best] > 0 else (None, 0.0)
 
-    def extract(self, winning_paths: Sequence[str]) -> tuple[str | None, str]:
-        """The first of these paths that the page has, else its own best, and the text there."""
-        present = set(self.paths.values())
-        path = next((path for path in winning_paths if path in present), self.best_path()[0])
+    def extract(
+        self, winning_paths: Sequence[str], min_share: float = FAIR_SHARE
+    ) -> tuple[str | None, str]:
+        """Path and text of the first winner with ``min_share`` of the top score, else the best."""
+        own, top = self.best_path()
+        fair = {path for path, score in self.candidates().items() if score >= min_share * top}
+        path = next((path for path in winning_paths if path in fair), own)
         if path is None:
             return None, ""
         matches = [element for element in self.paths if self.paths[element] == path]

@@ -2,21 +2,23 @@
 
 A single page can mislead: its comments may be longer than its article. So every page votes for the
 path of its best container, the votes are counted per host, and the pages are extracted again along
-their host's winning paths. Votes are added up before they are shuffled, and a host with a large
-share of the pages is split over tasks when the winners are joined back.
+their host's winning paths. Each page's candidates are looked up in the whole tally, so a host may
+have any number of templates. Only the choices that overrule a page's own are joined back to it.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.html_containers import Page
+from quadrangle.llm.html_containers import FAIR_SHARE, Page
 from quadrangle.operators.joins import lookup
-from quadrangle.operators.ordering import top_per_group
+from quadrangle.operators.ordering import first_per_key
 from quadrangle.sources.scratch import materialize
 
 # What follows an optional scheme and user name, up to a port, path, query or fragment.
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+# With this share of what its path's voters score there, a container is an article beside any other.
+_USUAL_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -26,57 +28,87 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     Character references are decoded, white space in a block becomes one space, and a line feed
     separates blocks. ``winners`` come from ``winning_paths``, by default of these very pages.
 
-    A page with no host, or with none of its host's winning paths, goes by its own best container.
+    A page takes its host's most voted path among those where it has more than a teaser: a fair
+    share of its own best score or, with the default winners, of the usual score at that path.
+    A page with no host, or with no such path, goes by its own best container.
     Null html and a page without an article give an empty text. Repeated rows each give a row.
     """
+    ballots = materialize(_ballots(pages))
     if winners is None:
-        winners = materialize(winning_paths(pages))
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
+        ranks = _tally(ballots)
+    else:
+        ranks = winners.selectExpr(
+            "host", "posexplode(paths) AS (rank, path)", "double(NULL) AS usual"
+        )
+    overruled = materialize(_overruled(ballots, materialize(ranks)))
 
     @F.arrow_udf("path string, text string")
     def extract(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [Page(html.as_py()).extract(p.as_py() or ()) for html, p in zip(htmls, paths)]
+        found = [Page(h.as_py()).extract([p.as_py()], min_share=0) for h, p in zip(htmls, paths)]
         return pa.array(found, pa.struct({"path": pa.string(), "text": pa.string()}))
 
+    keyed = pages.select("page_id", "url", "html", _page_key())
     return (
-        lookup(hosted, winners, "host", row_key="page_id")
-        .select("page_id", "url", extract("html", "paths").alias("found"))
+        lookup(keyed, overruled, "page", row_key="page_id")
+        .select("page_id", "url", extract("html", "path").alias("found"))
         .select("page_id", "url", "found.text", "found.path")
     )
 
 
-def winning_paths(pages: DataFrame, templates: int = 8, min_share: float = 0.05) -> DataFrame:
-    """For each ``host``, the ``paths`` that most of its pages vote for, best first.
+def winning_paths(pages: DataFrame) -> DataFrame:
+    """For each ``host``, all ``paths`` that its pages vote for, those with the most votes first.
 
-    A host may use several ``templates``. A path needs ``min_share`` of the first one's votes. Ties
-    go to the higher total score, then to the first path by name.
+    Ties go to the higher total score, then to the first path by name.
     """
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))
+    return _tally(_ballots(pages)).groupBy("host").agg(in_order["path"].alias("paths"))
 
-    @F.arrow_udf("path string, score long")
-    def vote(htmls: pa.Array) -> pa.Array:
-        choices = (Page(html.as_py()).best_path() for html in htmls)
-        ballots = [(path, round(score)) for path, score in choices]
-        return pa.array(ballots, pa.struct({"path": pa.string(), "score": pa.int64()}))
 
-    # Blank ballots are dropped after counting; a filter before would parse every page twice.
-    tally = (
-        pages.select(host_of("url").alias("host"), "html")
+def host_of(url: Column | str) -> Column:
+    """The host name in lower case; empty if the url is null or has none."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
+
+
+def _page_key() -> Column:
+    """Ids may repeat or be null, so a page is known by all that decides its text."""
+    return F.unhex(F.sha1(F.concat(host_of("url"), F.lit("/"), "html"))).alias("page")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each page's ``host`` and its ``candidates``. It votes for the first of them."""
+
+    @F.arrow_udf("array<struct<path: string, score: double>>")
+    def candidates(htmls: pa.Array) -> pa.Array:
+        found = [list(Page(html.as_py()).candidates().items()) for html in htmls]
+        return pa.array(found, pa.list_(pa.struct({"path": pa.string(), "score": pa.float64()})))
+
+    return (
+        pages.select(_page_key(), host_of("url").alias("host"), "html")
         .where("host <> ''")
-        .select("host", vote("html").alias("ballot"))
-        .select("host", "ballot.*")
-        .groupBy("host", "path")
-        .agg(F.count("path").alias("votes"), F.sum("score").alias("score"))
-        .where("votes > 0")
+        .select("page", "host", candidates("html").alias("candidates"))
     )
-    leading = top_per_group(tally, ["host"], [F.desc("votes"), F.desc("score"), "path"], templates)
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    """For each ``host`` and ``path``, its voters' ``usual`` score and a ``rank``, best lowest."""
+    # Blank ballots are dropped after counting; a filter before would parse every page twice.
     return (
-        leading.withColumn("most", F.max("votes").over(Window.partitionBy("host")))
-        .where(F.col("votes") >= min_share * F.col("most"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        ballots.select("host", F.get("candidates", 0).alias("vote"))
+        .select("host", "vote.*")
+        .groupBy("host", "path")
+        .agg(F.count("path").alias("votes"), F.sum(F.bround("score").cast("long")).alias("total"))
+        .where("votes > 0")
+        .selectExpr("host", "path", "total / votes AS usual", "array(-votes, -total) AS rank")
     )
 
 
-def host_of(url: Column | str) -> Column:
-    """The host name in lower case; empty if the url is null or has none."""
-    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
+def _overruled(ballots: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``path`` for each ``page`` whose host prefers another than the page's own best."""
+    offers = ballots.selectExpr(
+        "page", "host", "get(candidates, 0) AS own", "inline(candidates)"
+    ).selectExpr("page", "host", "path", "score", "own.score AS top", "path = own.path AS is_own")
+    enough = F.least(FAIR_SHARE * F.col("top"), _USUAL_SHARE * F.col("usual"))
+    ranked = lookup(offers, ranks, ["host", "path"], "inner", row_key="page")
+    fair = ranked.where(F.col("score") >= enough)
+    chosen = first_per_key(fair, ["page"], ["rank", "path"])
+    return chosen.where("NOT is_own").select("page", "path")

@@ -85,6 +85,38 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(spark, large_scale):
     assert [row[2] == TEXT for row in tuples_of(extract_main_text(pages))] == [True] * 5 + [False]
 
 
+def texts_of_one_host(spark, htmls):
+    rows = [(n, f"https://site.example/{n}", page) for n, page in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, ["page_id", "url", "html"])
+    return Counter(row.text for row in extract_main_text(pages).collect())
+
+
+def test_every_template_of_a_host_gets_its_consensus(spark, large_scale):
+    def page(template, comments):
+        return f"<div class=q{template}>{STORY}</div><div class=z{template}>{comments}</div>"
+
+    htmls = [page("a", "Nice")] * 100 + [page("a", CHATTER * 50)]
+    for template in "abcdefghijkl":
+        htmls += [page(template, "Nice")] * 3 + [page(template, CHATTER)]
+    assert texts_of_one_host(spark, htmls)[TEXT] == len(htmls)
+
+
+def test_an_empty_container_or_a_teaser_does_not_replace_the_article(spark, large_scale):
+    usual = f"<div class=q>{STORY * 5}</div>"
+    others = [f"<div class=q>{teaser}</div><div>{STORY * 5}</div>" for teaser in ("", "Read on")]
+    text = "\n".join([TEXT] * 5)
+    assert texts_of_one_host(spark, [usual] * 5 + others)[text] == 7
+    assert [Page(page).extract(["body>div.q"])[1] for page in others] == [text] * 2
+
+
+def test_winners_from_other_pages_are_followed(spark):
+    voters, pages = (
+        spark.createDataFrame([(1, "//site.example", page)], ["page_id", "url", "html"])
+        for page in (f"<div class=q>{STORY}", f"<div class=q>{STORY}</div><div>{CHATTER}</div>")
+    )
+    assert extract_main_text(pages, winning_paths(voters)).first().text == TEXT
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<a b='", "<!--", "<b><li>", "</p>", "<", "&#1", "1"])
 def test_hostile_markup_is_read_in_bounded_time(piece):
     started = time.process_time()
