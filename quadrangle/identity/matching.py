@@ -1,5 +1,6 @@
 """Finding the stored institution behind a record that lacks an id."""
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from quadrangle.extracts.records import read_records
 from quadrangle.functions import geo
 from quadrangle.functions.nulls import has
-from quadrangle.operators.joins import join_facts, lookup
+from quadrangle.operators.joins import join_facts, lookup, shuffled
 from quadrangle.operators.neighbors import nearest_among
 from quadrangle.operators.ordering import top_per_group, with_position
 from quadrangle.operators.unions import stack
@@ -49,6 +50,11 @@ _EVIDENCE = {
 }
 _MATCH_SCORE = 3
 
+# Keys, grams and candidates repeat so much that millions of them fit in files small enough for
+# Spark to broadcast. Unpacked, they would fill the heap, so every join here is shuffled.
+_lookup = partial(lookup, may_broadcast=False)
+_join_facts = partial(join_facts, may_broadcast=False)
+
 
 def match_unkeyed_records(spark: SparkSession, source: Source) -> DataFrame:
     """The stored institution behind each record that loads leave out for want of a readable id.
@@ -88,8 +94,8 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
         )
     )
     nominated = materialize(_nominate(_with_respellings(profiles, stored), stored))
-    candidates = nominated.join(profiles, "profile")
-    compared = lookup(candidates, stored, "matched_unitid", "inner", row_key="profile")
+    candidates = nominated.join(shuffled(profiles), "profile")
+    compared = _lookup(candidates, stored, "matched_unitid", "inner", row_key="profile")
 
     best = F.struct("score", "matched_unitid", "matched_opeid", "matched_instnm", "evidence")
     rankings = (
@@ -104,7 +110,7 @@ def match_records(records: DataFrame, institution: DataFrame) -> DataFrame:
         WHEN best.score >= {_MATCH_SCORE} AND best.score IS DISTINCT FROM runner_up THEN 'matched'
         ELSE 'review'
     END AS status"""
-    answered = lookup(records, materialize(rankings), "record", row_key="row_id")
+    answered = _lookup(records, materialize(rankings), "record", row_key="row_id")
     return answered.selectExpr(*origin, *IDS, "instnm", status, "best.*")
 
 
@@ -141,7 +147,7 @@ def _nominate(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     sought = materialize(keyed(profiles, "record", "profile").distinct())
     keys = materialize(sought.select("key").distinct())
     members = keyed(stored, "stored", "matched_unitid", F.expr(_known("stored")).alias("known"))
-    members = materialize(lookup(members, keys, "key", "left_semi", row_key="matched_unitid"))
+    members = materialize(_lookup(members, keys, "key", "left_semi", row_key="matched_unitid"))
 
     block = ["key", "known"]
     is_crowded = F.count("x") > _RIVALS
@@ -152,12 +158,12 @@ def _nominate(profiles: DataFrame, stored: DataFrame) -> DataFrame:
         # On a fourth axis, different blocks lie too far apart to be each other's neighbors.
         .withColumn("layer", F.monotonically_increasing_id() * (_NEARBY_KM + 1.0))
     )
-    found = join_facts(sought, blocks, ["key"], "inner", row_keys=("profile", "known"))
+    found = _join_facts(sought, blocks, ["key"], "inner", row_keys=("profile", "known"))
     found = materialize(found.drop(*block).withColumn("id", F.monotonically_increasing_id()))
     nominated = found.select("profile", F.explode("rivals").alias("matched_unitid"))
 
     seekers = found.where("is_crowded AND x IS NOT NULL")
-    sites = lookup(members, blocks.where("is_crowded"), block, "inner", row_key="matched_unitid")
+    sites = _lookup(members, blocks.where("is_crowded"), block, "inner", row_key="matched_unitid")
     return nominated.union(_by_place(seekers, sites)).distinct()
 
 
@@ -198,23 +204,23 @@ def _with_respellings(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     seekers = materialize(in_scopes(profiles, "record"))
     sought = seekers.select("scope").distinct()
     listed = in_scopes(stored, "stored")
-    listed = lookup(listed, sought, "scope", "left_semi", row_key="matched_unitid")
+    listed = _lookup(listed, sought, "scope", "left_semi", row_key="matched_unitid")
     block, known = ["scope", "gram"], materialize(grams(listed, _GRAM))
     rarity = F.row_number().over(Window.partitionBy("scope", "name").orderBy("count", "at"))
     rarest = (
-        lookup(known, known.groupBy(*block).count(), block, row_key="name")
+        _lookup(known, known.groupBy(*block).count(), block, row_key="name")
         .withColumn("rarity", rarity)
         .where(f"rarity <= length(name) DIV {_LETTERS_PER_EDIT} + 1")
         .selectExpr(*block, "name AS spelling")
     )
     written = grams(seekers, 1)
     spellings = (
-        join_facts(written, materialize(rarest), block, "inner", row_keys=("name", "spelling"))
+        _join_facts(written, materialize(rarest), block, "inner", row_keys=("name", "spelling"))
         .where(f"name <> spelling AND {_is_similar('name', 'spelling')}")
         .select("name", "scope", "spelling")
         .distinct()
     )
-    respelled = join_facts(
+    respelled = _join_facts(
         seekers,
         materialize(spellings),
         ["name", "scope"],
@@ -256,8 +262,8 @@ def _by_place(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     sites = numbered.withColumnRenamed("position", "id")
     return (
         nearest_among(seekers, sites, axes, _RIVALS, _NEARBY_KM)
-        .join(seekers.select("id", "profile"), "id")
-        .join(sites.selectExpr("id AS neighbor_id", "matched_unitid"), "neighbor_id")
+        .join(shuffled(seekers.select("id", "profile")), "id")
+        .join(shuffled(sites.selectExpr("id AS neighbor_id", "matched_unitid")), "neighbor_id")
         .select("profile", "matched_unitid")
     )
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup
+from quadrangle.operators.joins import lookup, shuffled
 from quadrangle.operators.ordering import top_per_group
 from quadrangle.sources.scratch import materialize
 
@@ -57,17 +57,19 @@ def nearest_among(
     candidates = materialize(top_per_group(points, axes, ["id"], k).drop("place"))
     to_regions = _router(candidates, axes, k)
     residents = materialize(to_regions(candidates))
+    # Only tables with one row per region are broadcast; the sample bounds their size.
+    inhabited = F.broadcast(residents.select("region").distinct())
 
     def match(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         return _nearest_residents(visitors, hosts, axes, k).groupby("id").head(k)
 
     def visit(visitors: DataFrame) -> DataFrame:
         """Seekers may crowd into a region, so they visit it in parties of bounded size."""
-        visitors = materialize(visitors.join(residents, "region", "left_semi"))
+        visitors = materialize(visitors.join(inhabited, "region", "left_semi"))
         parties = visitors.groupBy("region").agg(F.ceil(F.count("*") / _REGION_SIZE).alias("n"))
         own, every = F.expr("pmod(xxhash64(id), n)"), F.expr("explode(sequence(0L, n - 1))")
         guests, hosts = (
-            rows.join(parties, "region").select(*rows.columns, party.alias("party"))
+            rows.join(F.broadcast(parties), "region").select(*rows.columns, party.alias("party"))
             for rows, party in ((visitors, own), (residents, every))
         )
         meetings = guests.groupBy("region", "party").cogroup(hosts.groupBy("region", "party"))
@@ -75,7 +77,7 @@ def nearest_among(
 
     at_home = visit(to_regions(seekers).withColumn("reach", F.lit(float(max_distance))))
     enough = F.when(F.count("*") == k, F.max("distance") + _TIE_MARGIN).alias("reach")
-    reaching = seekers.join(at_home.groupBy("id").agg(enough), "id", "left")
+    reaching = seekers.join(shuffled(at_home.groupBy("id").agg(enough)), "id", "left")
     reaching = reaching.withColumn("reach", F.least("reach", F.lit(float(max_distance))))
     return _closest(visit(to_regions(reaching)), k)
 

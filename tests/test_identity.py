@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from quadrangle.identity import history, links
 from quadrangle.identity.matching import _scored, _traits, match_records, match_unkeyed_records
 from quadrangle.schema import DIRECTORY, IDS, SCORECARD
+from quadrangle.sources import scratch
 from quadrangle.sources.store import Store
 from tests.support import model
-from tests.support.compare import assert_as_defined, tuples_of
+from tests.support.compare import assert_as_defined, physical_plan, tuples_of
 from tests.support.odd_tables import write_tables
 
 
@@ -187,3 +189,20 @@ def test_no_campus_of_a_large_chain_is_overlooked(spark, large_scale):
     records += [drawn(unheard_of) for _ in range(598)]
     answers = matched_as_by_all_pairs(spark, records, campuses)
     assert answers[:2] == [("matched", 4), ("matched", 5)]
+
+
+def test_matching_broadcasts_no_table_that_grows_with_the_input(spark, monkeypatch):
+    write_table, plans = scratch.write_table, []
+
+    def write_and_note_plan(rows, location):
+        plans.append(physical_plan(rows))
+        return write_table(rows, location)
+
+    monkeypatch.setattr(scratch, "write_table", write_and_note_plan)
+    # The campuses and the misspelling are made up.
+    places = [{"latitude": 10.0 + i, "longitud": 0.0} for i in range(5)]
+    campuses = [place | {"unitid": i, "instnm": "Chain College"} for i, place in enumerate(places)]
+    records = [place | {"instnm": "Chain Colege"} for place in places]
+    assert matched_as_by_all_pairs(spark, records, campuses) == [("matched", i) for i in range(5)]
+    joins = re.findall(r"Broadcast\w+Join .*", "\n".join(plans))
+    assert joins and [join for join in joins if not re.search(r"\[(region|_hot_key)#", join)] == []
