@@ -1,11 +1,13 @@
 """Replaying stored tables as arriving files, to backfill a streaming job or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quadrangle.session import LISTING_TASKS, RECOMMENDED_SETTINGS
 from quadrangle.sources.archives import unpack
 from quadrangle.sources.folders import Folder
 from quadrangle.sources.scratch import scratch_location
@@ -47,7 +49,8 @@ class Replay:
             for feed in self._feeds:
                 if feed.contains(f"waiting/part={part}"):
                     feed.rename(f"waiting/part={part}", f"inbox/{part}")
-            start().awaitTermination()
+            with _few_listing_tasks(self._spark):
+                start().awaitTermination()
         return Store.open(self._spark, self.location)
 
     def _installment(self, key: str) -> Column:
@@ -59,3 +62,16 @@ class Replay:
         self._feeds.append(feed)
         inbox = Folder(context, f"{feed.location}/inbox").create()
         return f"{feed.location}/waiting", inbox.location
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List files with the recommended number of tasks, unless the session has set its own."""
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, RECOMMENDED_SETTINGS[LISTING_TASKS])
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.extracts import screening
 from quadrangle.functions.file_years import file_year
+from quadrangle.operators.joins import shuffled
+from quadrangle.operators.sizing import shuffle_partitions
 from quadrangle.plans.fact_ids import fact_ids
 from quadrangle.schema import FACT_TABLES, SCORECARD
 from quadrangle.sources.archives import arrivals_of
@@ -53,7 +55,7 @@ def start_file_loads(
     """
 
     def load(store: Store, arrived: DataFrame) -> Store:
-        empty = _new_empty_files(store, inbox)
+        arrived, empty = _bundled(arrived), _new_empty_files(store, inbox)
         delivered = parse_csv_files(arrived, large_paths(arrived), empty, arrivals)
         records = materialize(screening.accepted_file_records(delivered))
         known = store["institution"] if institution is None else institution
@@ -76,11 +78,21 @@ def start_file_loads(
     return start_updates(stream, store_location, FILE_LOG, load, tables=tables, interval=interval)
 
 
+def _bundled(files: DataFrame) -> DataFrame:
+    """Read files in no more tasks than a shuffle has, or than there are cores.
+
+    Left alone, many small files make many tasks, and each writes small files of its own.
+    """
+    spark = files.sparkSession
+    return files.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _new_empty_files(store: Store, inbox: str) -> DataFrame:
     """Files without bytes start a batch but give no row in it, so they are found by listing."""
     scan = scan_files(store.spark, inbox)
-    others = store[FILE_LOG].select("location").union(scan.select("_metadata.file_path"))
-    return listed_files(scan).join(others, "location", "left_anti")
+    with_bytes = _bundled(scan.select("_metadata.file_path"))
+    others = store[FILE_LOG].select("location").union(with_bytes)
+    return listed_files(scan).join(shuffled(others), "location", "left_anti")
 
 
 def _file_log(files: DataFrame, judged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quadrangle.extracts.screening import with_opeid_known
 from quadrangle.schema import FACT_KEY, FACT_MEASURES, SCORECARD, id_column
 from quadrangle.sources.store import Store, Table
 from quadrangle.streaming import directory_records, live_reports, scorecard_files, scorecard_records
@@ -63,6 +64,45 @@ def test_each_arriving_file_is_appended_once(spark, data, target):
         assert store["scorecard_quarantine"].count() == sum(f["quarantined_rows"] for f in log)
 
 
+def test_many_small_files_are_loaded_by_few_tasks(spark, tmp_path, target, monkeypatch):
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session = spark.newSession()
+    session.conf.unset(listing_tasks)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    start, queries = scorecard_files.start_file_loads, []
+
+    def start_and_note(*args, **options):
+        queries.append(start(*args, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(scorecard_files, "start_file_loads", start_and_note)
+    # The campus and its files are made up.
+    campus = {"unitid": 1, "opeid": 100, "instnm": "A"}
+    content = csv_bytes([[column.upper() for column in SCORECARD.columns], campus.values()])
+    files = [{"file_path": f"{i}/MERGED2018_19_PP.csv", "content": content} for i in range(120)]
+    folder = write_tables(tmp_path, {"institution": [campus], "scorecard_files": files})
+    log = scorecard_files.stream_scorecard_files(session, folder, target)
+    assert tuples_of(log.select("status", "appended_rows")) == [("loaded", 1)] * 120
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [job for query in queries for job in tracker.getJobIdsForGroup(query.runId)]
+    stages = [tracker.getStageInfo(i) for job in jobs for i in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 32
+    assert session.conf.get(listing_tasks, None) is None
+
+
+def test_the_writes_of_a_batch_do_not_each_fetch_all_institutions(spark, configured, tmp_path):
+    path = str(tmp_path / "institution")
+    spark.range(10_000).toDF("opeid").write.parquet(path)
+    institution = spark.read.parquet(path)
+    records = spark.createDataFrame([(1, 7), (2, 10_000), (3, None)], "row_id long, opeid long")
+    with configured({"spark.sql.files.openCostInBytes": "16k"}):
+        judged = with_opeid_known(records, institution)
+    flags = tuples_of(judged.select("row_id", "opeid_known"))
+    assert flags == [(1, True), (2, False), (3, False)]
+    assert set(judged.inputFiles()).isdisjoint(institution.inputFiles())
+
+
 def test_a_running_stream_takes_packed_empty_and_old_files(spark, tmp_path, target):
     # The campus and its files are made up.
     campus = {"unitid": 1, "opeid": 100, "instnm": "A"}
